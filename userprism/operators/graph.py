@@ -24,8 +24,13 @@ def star_edges(memberships: DataFrame, node: str, value: str) -> DataFrame:
     """Edges (src, dst) from every member of a value to its least member, both ways."""
     hub = memberships.groupBy(value).agg(F.min(node).alias("_hub"))
     star = memberships.join(hub, value).where(F.col(node) != F.col("_hub"))
-    one = star.select(F.col(node).alias("src"), F.col("_hub").alias("dst"))
-    return one.unionByName(one.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    both = F.explode(
+        F.array(
+            F.struct(F.col(node).alias("src"), F.col("_hub").alias("dst")),
+            F.struct(F.col("_hub").alias("src"), F.col(node).alias("dst")),
+        )
+    )
+    return star.select(both.alias("_e")).select("_e.src", "_e.dst")
 
 
 def connected_components(
@@ -39,14 +44,16 @@ def connected_components(
     ``nodes`` has the column ``node``; ``edges`` has ``src`` and ``dst`` of its type.
     Each round's labels are checkpointed to the shared checkpoint folder.
     """
-    edges = edges.where(F.col("src") != F.col("dst")).distinct()
-    labels = nodes.select(F.col(node).alias("node"), F.col(node).alias("label")).distinct()
+    loops = nodes.select(F.col(node).alias("src"), F.col(node).alias("dst"))
+    edges = edges.where(F.col("src") != F.col("dst")).unionByName(loops).distinct().checkpoint()
+    labels = loops.select(F.col("src").alias("node"), F.col("dst").alias("label")).distinct()
     labels = labels.checkpoint()
     for _ in range(max_rounds):
+        # Self-loops make every node offer its own label as well as its neighbours'.
         offered = edges.join(labels, edges["dst"] == labels["node"]).select(
             edges["src"].alias("node"), labels["label"].alias("label")
         )
-        best = labels.unionByName(offered).groupBy("node").agg(F.min("label").alias("label"))
+        best = offered.groupBy("node").agg(F.min("label").alias("label"))
         parent = best.select(F.col("node").alias("_p"), F.col("label").alias("_pl"))
         jumped = best.join(parent, best["label"] == parent["_p"], "left").select(
             "node", F.least(F.col("label"), F.coalesce(F.col("_pl"), F.col("label"))).alias("label")

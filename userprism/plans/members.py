@@ -203,3 +203,21 @@ PREVIEW_FEATURES_SQL = f"""
 SELECT * FROM {_MEMBERSHIP.replace('@WHERE@', '')} m ORDER BY id NULLS FIRST, app_id NULLS FIRST, user_id NULLS FIRST
 LIMIT 10
 """
+
+_USER_REST = [c for c in EXPORT_SCHEMAS["app_users"].names if c not in ("id", "app_id", "user_id", "statdate")]
+USER_ATTRIBUTES_LATEST_SQL = f"""
+WITH cur AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY app_id, user_id ORDER BY
+        coalesce({_ms('updated_at')}, 0) DESC, statdate DESC NULLS LAST, id DESC NULLS LAST,
+        {', '.join(f'{c} DESC NULLS LAST' for c in _USER_REST)}) AS rn
+    FROM app_users) WHERE rn = 1)
+SELECT app_id, user_id, phone, phone_bak AS collection_phone, wx_nickname AS nick_name,
+       wx_name AS real_name, created_at AS user_created_at, extraInt AS user_from,
+       is_seal AS user_identity, wx_account AS wx_id, wx_gender AS gender, age,
+       year(try_strptime(birth, '%Y-%m-%d'))::INT AS birth_year,
+       month(try_strptime(birth, '%Y-%m-%d'))::INT AS birth_month,
+       day(try_strptime(birth, '%Y-%m-%d'))::INT AS birth_day, wx_country AS country,
+       wx_province AS province, wx_city AS city, wx_email, industry, company, job
+FROM cur
+"""
