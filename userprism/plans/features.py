@@ -212,10 +212,15 @@ FEATURES: tuple[Feature, ...] = (
 FEATURES_BY_NAME = {f.name: f for f in FEATURES}
 
 
+def aggregate_feature(prepared: DataFrame, feature: Feature) -> DataFrame:
+    """One feature table from rows already projected by ``feature.prepare``."""
+    grouped = prepared.groupBy(*KEY).agg(*feature.aggregates(None))
+    return grouped.select(*KEY, user_key().alias("id"), *feature.outputs)
+
+
 def compute_feature(raw: DataFrame, feature: Feature) -> DataFrame:
     """One feature table from its (possibly pre-filtered) export."""
-    grouped = feature.prepare(raw).groupBy(*KEY).agg(*feature.aggregates(None))
-    return grouped.select(*KEY, user_key().alias("id"), *feature.outputs)
+    return aggregate_feature(feature.prepare(raw), feature)
 
 
 def wide_profile(sources: dict[str, DataFrame], features: tuple[Feature, ...] = FEATURES) -> DataFrame:
