@@ -30,6 +30,7 @@ CASES = [
     (J.exercises_incremental, J.EXERCISES_INCREMENTAL_SQL),
     (J.communities_incremental, J.COMMUNITIES_INCREMENTAL_SQL),
     (J.user_attributes_incremental, J.USER_ATTRIBUTES_INCREMENTAL_SQL),
+    (J.wide_user_profile, J.WIDE_USER_PROFILE_SQL),
 ]
 
 

@@ -563,3 +563,28 @@ USER_ATTRIBUTES_FULL_SQL = _user_attributes_sql()
 USER_ATTRIBUTES_INCREMENTAL_SQL = _user_attributes_sql(
     f"coalesce({_ms('updated_at')} > 1575158400000, false) OR coalesce({_ms('created_at')} > 1575158400000, false)"
 )
+
+
+def _wide_sql() -> str:
+    parts = {
+        "m": (MEMBERSHIP_FULL_SQL, ["svip_expire_at"]),
+        "o": (ORDER_PROFILE_FULL_SQL, list(ORDER_PROFILE_COLUMNS)),
+        "v": (VISIT_ACTIVITY_FULL_SQL, ["latest_days_visited_at", "latest_visited_at"]),
+        "vp": (VISITED_PRODUCTS_FULL_SQL, ["visited_products"]),
+        "f": (FAVORITES_FULL_SQL, ["favorites_products"]),
+        "c": (CHECKINS_FULL_SQL, ["clock_records"]),
+        "e": (EXAMS_FULL_SQL, ["examination_records"]),
+        "x": (EXERCISES_FULL_SQL, ["exercise_id"]),
+        "cm": (COMMUNITIES_FULL_SQL, ["community_records"]),
+    }
+    keys = " UNION ".join(f"SELECT app_id, user_id FROM ({sql}) {a}" for a, (sql, _) in parts.items())
+    cols = ", ".join(f"{a}.{c}" for a, (_, cs) in parts.items() for c in cs)
+    joins = "\n".join(
+        f"LEFT JOIN ({sql}) {a} ON k.app_id IS NOT DISTINCT FROM {a}.app_id "
+        f"AND k.user_id IS NOT DISTINCT FROM {a}.user_id"
+        for a, (sql, _) in parts.items()
+    )
+    return f"SELECT k.app_id, k.user_id, concat_ws('|', k.app_id, k.user_id) AS id, {cols}\nFROM ({keys}) k\n{joins}"
+
+
+WIDE_USER_PROFILE_SQL = _wide_sql()
