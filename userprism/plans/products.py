@@ -130,3 +130,29 @@ SELECT app_id, user_id, make_timestamp(min(ms) * 1000) AS session_start,
        count(DISTINCT product_id) AS distinct_products
 FROM n GROUP BY app_id, user_id, sid
 """
+
+
+def related_products(
+    spark: SparkSession, root: str, k: int = 5, max_products_per_user: int = 50
+) -> DataFrame:
+    """Per product, the ``k`` products most often viewed by the same users (ties kept)."""
+    from userprism.operators.coviews import top_co_occurring
+
+    views = read_export(spark, root, "product_views").where(
+        F.col("app_id").isNotNull() & F.col("user_id").isNotNull() & F.col("product_id").isNotNull()
+    )
+    top = top_co_occurring(views, "app_id", "user_id", "product_id", k, max_products_per_user)
+    return top.select(
+        "app_id", "product_id", "related_product_id", F.col("co").alias("co_viewers"), "rank"
+    )
+
+
+RELATED_PRODUCTS_SQL = """
+WITH d AS (SELECT DISTINCT app_id, user_id, product_id FROM product_views
+           WHERE app_id IS NOT NULL AND user_id IS NOT NULL AND product_id IS NOT NULL),
+p AS (SELECT a.app_id, a.product_id, b.product_id AS related_product_id, count(*) AS co_viewers
+      FROM d a JOIN d b ON a.app_id = b.app_id AND a.user_id = b.user_id AND a.product_id <> b.product_id
+      GROUP BY ALL)
+SELECT * FROM (SELECT *, (rank() OVER (PARTITION BY app_id, product_id ORDER BY co_viewers DESC))::INT AS rank FROM p)
+WHERE rank <= 5
+"""
