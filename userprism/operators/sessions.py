@@ -14,7 +14,8 @@ one task. Instead events are cut into fixed time chunks (default one hour):
    by (key, chunk), so only the summary moves.
 
 Every event ends up with the start moment of its session; the result is exact for
-any chunk size.
+any chunk size. Key parts must be non-null (filter such rows first): the summary joins
+back on plain equality, so the chunk-partitioned events are not shuffled again.
 """
 
 from __future__ import annotations
@@ -65,7 +66,7 @@ def assign_sessions(
         F.coalesce("_first_start", "_carried").alias("_chunk_first_session"),
     )
 
-    cond = [F.col(k).eqNullSafe(F.col(f"_key{i}")) for i, k in enumerate(key)]
+    cond = [F.col(k) == F.col(f"_key{i}") for i, k in enumerate(key)]
     cond.append(F.col("_chunk") == F.col("_key_chunk"))
     joined = marked.join(summary, cond, "inner")
     return joined.select(
