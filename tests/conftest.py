@@ -1,5 +1,5 @@
 """Shared fixtures: one local Spark session, the test dataset folders, and a
-comparison of a Spark result with reference SQL run by DuckDB."""
+comparison of a Spark result with expected-result SQL run by DuckDB."""
 
 from __future__ import annotations
 
@@ -84,7 +84,7 @@ def duck(root: str, sql: str) -> tuple[list[str], list[tuple]]:
 
 
 def assert_matches_sql(df: DataFrame, root: str, sql: str) -> int:
-    """The Spark result equals the reference SQL's rows as a multiset, column by column."""
+    """The Spark result equals the expected-result SQL's rows as a multiset, column by column."""
     cols, expected = duck(root, sql)
     assert df.columns == cols, (df.columns, cols)
     got = Counter(tuple(_norm(v) for v in r) for r in df.collect())

@@ -1,4 +1,4 @@
-"""Feature jobs against reference SQL, at the smallest scale and on the odd rows."""
+"""Feature jobs against expected-result SQL, at the smallest scale and on the odd rows."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Order, product, activity, membership and quality jobs against reference SQL."""
+"""Order, product, activity, membership and quality jobs against expected-result SQL."""
 
 from __future__ import annotations
 

@@ -96,7 +96,7 @@ def parse_cutoff_ms(value: str | _dt.datetime | _dt.date) -> int:
 
 
 def duckdb_epoch_ms(expr: str) -> str:
-    """DuckDB expression equal to ``epoch_ms`` for reference SQL used in tests."""
+    """DuckDB expression equal to ``epoch_ms`` for expected-result SQL used in tests."""
     return (
         "epoch_ms(try_strptime(regexp_extract(" + expr + ", "
         "'^\\s*(\\d{4}-\\d{1,2}-\\d{1,2} \\d{1,2}:\\d{1,2}:\\d{1,2})', 1), "

@@ -254,7 +254,7 @@ def multi_source_user_counts(spark: SparkSession, root: str) -> DataFrame:
     return per_source.unionByName(overall)
 
 
-# -- reference SQL (DuckDB) for tests ----------------------------------------------
+# -- expected results as DuckDB SQL, used by the tests ----------------------------------------------
 
 _VISITS = f"(SELECT *, {_ms('visited_at')} AS ms FROM page_visits) v"
 

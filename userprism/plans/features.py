@@ -420,7 +420,7 @@ def wide_user_profile(spark: SparkSession, root: str, target: str | None = None)
     return _publish(spark, df, "wide_user_profile", target)
 
 
-# -- reference SQL (DuckDB) for tests ----------------------------------------------
+# -- expected results as DuckDB SQL, used by the tests ----------------------------------------------
 # Each constant states what one job returns, over views named like the exports.
 
 def _ms(expr: str) -> str:

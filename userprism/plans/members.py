@@ -157,7 +157,7 @@ def preview_features(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
     ).limit(n)
 
 
-# -- reference SQL (DuckDB) for tests ----------------------------------------------
+# -- expected results as DuckDB SQL, used by the tests ----------------------------------------------
 
 _MEMBERSHIP = f"""(SELECT app_id, user_id, concat_ws('|', app_id, user_id) AS id,
        first(expire_at ORDER BY coalesce({_ms('updated_at')}, 0) DESC, expire_at DESC NULLS LAST) AS svip_expire_at

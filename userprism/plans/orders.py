@@ -159,7 +159,7 @@ def approx_order_price_quantiles(spark: SparkSession, root: str, accuracy: int =
     )
 
 
-# -- reference SQL (DuckDB) for tests ----------------------------------------------
+# -- expected results as DuckDB SQL, used by the tests ----------------------------------------------
 
 _PAID = (
     "(coalesce(order_state,0)=1 AND (coalesce(settle_status,0)=2 OR "

@@ -95,7 +95,7 @@ def approx_distinct_product_viewers(spark: SparkSession, root: str, rsd: float =
     )
 
 
-# -- reference SQL (DuckDB) for tests ----------------------------------------------
+# -- expected results as DuckDB SQL, used by the tests ----------------------------------------------
 
 TOP_VIEWED_PRODUCTS_PER_TENANT_SQL = """
 SELECT * FROM (

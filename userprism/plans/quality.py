@@ -130,7 +130,7 @@ def quarantine_invalid_views(spark: SparkSession, root: str, target: str | None
     )
 
 
-# -- reference SQL (DuckDB) for tests ----------------------------------------------
+# -- expected results as DuckDB SQL, used by the tests ----------------------------------------------
 
 def _class_sql(c: str) -> str:
     return (

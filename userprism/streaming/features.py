@@ -151,7 +151,7 @@ def stream_paid_orders_sink(
     return append_paid_orders(spark, landing_path(root, "shop_orders"), target, checkpoint)
 
 
-# -- reference SQL (DuckDB) for tests ----------------------------------------------
+# -- expected results as DuckDB SQL, used by the tests ----------------------------------------------
 
 HOURLY_PRODUCT_VIEWS_SQL = f"""
 SELECT app_id, make_timestamp((ms // 3600000) * 3600000 * 1000) AS hour_start, count(*) AS views,
