@@ -1,4 +1,4 @@
-"""Related products equal the all-pairs reference, however owners split light/heavy."""
+"""Related products equal an all-pairs count in SQL, however owners split light/heavy."""
 
 from __future__ import annotations
 

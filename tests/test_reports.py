@@ -45,7 +45,7 @@ CASES = [
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_report_matches_reference(spark, data_root, folder, job, sql):
+def test_report_matches_expected_sql(spark, data_root, folder, job, sql):
     root = os.path.join(data_root, folder)
     assert_matches_sql(job(spark, root), root, sql)
 
