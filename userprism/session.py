@@ -40,3 +40,26 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, run-unique folder below the scratch root, for default targets."""
     run = spark.sparkContext.applicationId
     return f"{checkpoint_root(spark)}/userprism/{run}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def scale_settings(input_bytes: int, partition_bytes: int = 256 << 20) -> dict[str, str]:
+    """Session settings sized for jobs reading about ``input_bytes``.
+
+    Shuffles start with enough partitions for ``partition_bytes`` each and adaptive
+    execution coalesces small ones and splits skewed join partitions; scans read
+    splits of the same size; streaming state lives in RocksDB rather than the JVM
+    heap. Apply with ``SparkSession.builder.config(map=...)``.
+    """
+    shuffle = max(200, min(200_000, input_bytes // partition_bytes))
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.shuffle.partitions": str(shuffle),
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.streaming.stateStore.providerClass": ROCKSDB_STATE_STORE,
+    }
