@@ -88,9 +88,23 @@ def export_path(root: str, table: str) -> str:
     return f"{root.rstrip('/')}/{table}.parquet"
 
 
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Spread a scan with fewer splits than half the cores over all cores.
+
+    A small export (one file, one row group) is read by one task, leaving the
+    per-row parsing and partial aggregation to a single core. Large inputs have
+    far more splits than cores and are returned unchanged, so this adds no shuffle
+    at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() * 2 <= cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_export(spark: SparkSession, root: str, table: str) -> DataFrame:
     """Read one raw export with its declared schema."""
-    return spark.read.schema(EXPORT_SCHEMAS[table]).parquet(export_path(root, table))
+    return spread_small_input(spark.read.schema(EXPORT_SCHEMAS[table]).parquet(export_path(root, table)))
 
 
 def read_export_stream(
