@@ -6,12 +6,13 @@ its size, which for one very active user is unbounded. Owners are split:
 
 * **light** owners (at most ``max_items`` items) contribute explicit pairs, at most
   ``max_items ** 2`` per owner, built from their item list with higher-order
-  functions (no join);
+  functions (no join); heavy owners' items are never collected into one row;
 * **heavy** owners contribute through each item's *signature*, the sorted list of
   heavy owners holding it. ``co(P, Q) = light(P, Q) + |sig(P) ∩ sig(Q)|``, so every
   item Q of a signature class that is not light-linked to P has the same count
   ``|sig(P) ∩ class|``. A class is ranked as one candidate with a multiplicity and is
-  expanded to its items only when its count makes the top k.
+  expanded to its items only when its count makes the top k. A signature is at most
+  as long as the number of heavy owners, which ``max_items`` keeps small.
 
 Ranks are competition ranks (``1 + number of candidates with a strictly greater
 count``), so ties at the boundary keep every tied item.
@@ -36,11 +37,14 @@ def top_co_occurring(
     ``holdings`` has one row per (tenant, owner, item), all non-null; repeats allowed.
     """
     held = holdings.select(tenant, owner, item).distinct()
-    per_owner = held.groupBy(tenant, owner).agg(F.collect_list(item).alias("_items"))
-    per_owner = per_owner.withColumn("_heavy", F.size("_items") > max_items)
+    sizes = held.groupBy(tenant, owner).agg((F.count("*") > max_items).alias("_heavy"))
+    flagged = held.join(sizes, [tenant, owner])
 
-    # Explicit pairs of light owners.
-    light_pairs = per_owner.where(~F.col("_heavy")).select(
+    # Explicit pairs of light owners; only their (bounded) item lists are collected.
+    light_lists = flagged.where(~F.col("_heavy")).groupBy(tenant, owner).agg(
+        F.collect_list(item).alias("_items")
+    )
+    light_pairs = light_lists.select(
         tenant,
         F.explode(
             F.flatten(
@@ -57,9 +61,7 @@ def top_co_occurring(
     light = light_pairs.groupBy(tenant, "p", "q").agg(F.count("*").alias("light"))
 
     # Heavy-owner signature of every item (empty when no heavy owner holds it).
-    heavy_held = per_owner.where(F.col("_heavy")).select(
-        tenant, owner, F.explode("_items").alias(item)
-    )
+    heavy_held = flagged.where(F.col("_heavy")).select(tenant, owner, item)
     sig = heavy_held.groupBy(tenant, item).agg(F.sort_array(F.collect_list(owner)).alias("sig"))
     items = held.select(tenant, item).distinct().join(sig, [tenant, item], "left").select(
         tenant,

@@ -214,7 +214,7 @@ def interactions(spark: SparkSession, root: str) -> DataFrame:
     return rows.groupBy(*KEY, "item").agg(F.max("w").alias("weight"), F.max("is_product").alias("is_product"))
 
 
-def recommend_from_interactions(held: DataFrame, k_related: int = 10, n: int = 10, max_items: int = 50) -> DataFrame:
+def recommend_from_interactions(held: DataFrame, k_related: int = 10, n: int = 10, max_items: int = 1000) -> DataFrame:
     """Item-based collaborative filtering: score(u, q) = sum over the user's items p of
     weight(u, p) * co(p, q), over q among the ``k_related`` items most co-held with p;
     items the user already holds are excluded; the top ``n`` products per user."""

@@ -133,7 +133,7 @@ FROM n GROUP BY app_id, user_id, sid
 
 
 def related_products(
-    spark: SparkSession, root: str, k: int = 5, max_products_per_user: int = 50
+    spark: SparkSession, root: str, k: int = 5, max_products_per_user: int = 1000
 ) -> DataFrame:
     """Per product, the ``k`` products most often viewed by the same users (ties kept)."""
     from userprism.operators.coviews import top_co_occurring
