@@ -14,6 +14,9 @@ its size, which for one very active user is unbounded. Owners are split:
   expanded to its items only when its count makes the top k. A signature is at most
   as long as the number of heavy owners, which ``max_items`` keeps small.
 
+The per-item table and the explicit candidates are written once to the shared
+scratch folder, since several branches read them.
+
 Ranks are competition ranks (``1 + number of candidates with a strictly greater
 count``), so ties at the boundary keep every tied item.
 """
@@ -23,6 +26,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from userprism.session import materialize
+
 
 def top_co_occurring(
     holdings: DataFrame,
@@ -68,6 +73,9 @@ def top_co_occurring(
         item,
         F.coalesce("sig", F.array().cast(sig.schema["sig"].dataType)).alias("sig"),
     ).withColumn("sig_id", F.to_json("sig"))
+    # ``items`` and ``explicit`` feed several branches; materialising them once in the
+    # shared scratch folder keeps the plan small and cuts the lineage.
+    items = materialize(items, "co-occurrence-items")
 
     # Explicit candidates: light pairs plus the heavy overlap of the two items.
     sp = items.select(tenant, F.col(item).alias("p"), F.col("sig").alias("sig_p"))
@@ -76,6 +84,7 @@ def top_co_occurring(
         tenant, "p", "q", "sig_id_q",
         (F.col("light") + F.size(F.array_intersect("sig_p", "sig_q"))).alias("co"),
     )
+    explicit = materialize(explicit, "co-occurrence-pairs")
 
     # Class candidates: per item P and signature class sharing a heavy owner with it.
     classes = items.where(F.size("sig") > 0).groupBy(tenant, "sig_id", "sig").agg(

@@ -14,7 +14,6 @@ cut the lineage, so a lost executor recomputes one round, not all of them.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from userprism.functions.orders import is_paid, numeric_price
 from userprism.functions.times import MS_PER_DAY, epoch_ms, parse_cutoff_ms
 from userprism.operators.coviews import top_co_occurring
-from userprism.session import checkpoint_root
+from userprism.session import materialize
 from userprism.sources.exports import read_export
 
 KEY = ("app_id", "user_id")
@@ -125,9 +125,8 @@ def purchase_propensity(
     model trained on earlier monthly cutoffs. ``label`` holds the observed outcome."""
     rows = propensity_features(behaviour_events(spark, root), (*train_cutoffs, score_cutoff))
     # Training passes over the rows several times; materialise them once in the
-    # shared checkpoint folder instead of recomputing the feature pass each time.
-    checkpoint_root(spark)
-    rows = rows.checkpoint()
+    # shared scratch folder instead of recomputing the feature pass each time.
+    rows = materialize(rows, "propensity-features")
     score_day = F.lit(score_cutoff)
     model = propensity_pipeline().fit(rows.where(F.col("as_of") < score_day))
     scored = model.transform(rows.where(F.col("as_of") == score_day))

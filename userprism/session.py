@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
@@ -63,3 +63,17 @@ def scale_settings(input_bytes: int, partition_bytes: int = 256 << 20) -> dict[s
         "spark.sql.files.maxPartitionBytes": str(partition_bytes),
         "spark.sql.streaming.stateStore.providerClass": ROCKSDB_STATE_STORE,
     }
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as a Parquet table below the shared scratch root and read it back.
+
+    Used where a result feeds several later branches or rounds: it is computed once
+    (one job, unlike a reliable RDD checkpoint, which recomputes its input), the
+    lineage is cut so a lost executor does not replay earlier work, and adaptive
+    execution sees the stored size.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
