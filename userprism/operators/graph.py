@@ -8,8 +8,9 @@ that many edges, not their square.
 
 Components are found by min-label propagation with pointer jumping: every round each
 node takes the least label among itself and its neighbours, then the label of its
-label. Rounds stop when no label changes. Every round's labels are checkpointed to
-cut the lineage, so a lost executor recomputes one round, not all of them.
+label. Rounds stop when no label changes. Every round's labels are checkpointed
+(computed once) to the shared checkpoint folder, which cuts the lineage: a lost
+executor recomputes one round, not all of them.
 """
 
 from __future__ import annotations
@@ -18,6 +19,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from userprism.session import cut_lineage
+
 
 def star_edges(memberships: DataFrame, node: str, value: str) -> DataFrame:
     """Edges (src, dst) from every member of a value to its least member, both ways."""
@@ -44,9 +47,8 @@ def connected_components(
     Each round's labels are checkpointed to the shared checkpoint folder.
     """
     loops = nodes.select(F.col(node).alias("src"), F.col(node).alias("dst"))
-    edges = edges.where(F.col("src") != F.col("dst")).unionByName(loops).distinct().checkpoint()
-    labels = loops.select(F.col("src").alias("node"), F.col("dst").alias("label")).distinct()
-    labels = labels.checkpoint()
+    edges = cut_lineage(edges.where(F.col("src") != F.col("dst")).unionByName(loops).distinct())
+    labels = cut_lineage(loops.select(F.col("src").alias("node"), F.col("dst").alias("label")).distinct())
     for _ in range(max_rounds):
         # Self-loops make every node offer its own label as well as its neighbours'.
         offered = edges.join(labels, edges["dst"] == labels["node"]).select(
@@ -57,7 +59,7 @@ def connected_components(
         jumped = best.join(parent, best["label"] == parent["_p"], "left").select(
             "node", F.least(F.col("label"), F.coalesce(F.col("_pl"), F.col("label"))).alias("label")
         )
-        new_labels = jumped.checkpoint()
+        new_labels = cut_lineage(jumped)
         changed = (
             new_labels.join(labels.withColumnRenamed("label", "_old"), "node")
             .where(F.col("label") != F.col("_old"))
