@@ -33,20 +33,27 @@ def top_viewed_products_per_tenant(spark: SparkSession, root: str, k: int = 10)
 
 
 def product_funnel(spark: SparkSession, root: str) -> DataFrame:
-    """Per tenant product: views, viewers, paid buyers, paid orders and conversion."""
+    """Per tenant product found in the view log or the order export: views, viewers,
+    paid buyers, paid orders (current versions) and conversion."""
+    both = F.col("app_id").isNotNull() & F.col("product_id").isNotNull()
+    raw_orders = read_export(spark, root, "shop_orders")
     views = (
         read_export(spark, root, "product_views")
-        .where(F.col("app_id").isNotNull() & F.col("product_id").isNotNull())
+        .where(both)
         .groupBy("app_id", "product_id")
         .agg(F.count("*").alias("views"), F.countDistinct("user_id").alias("viewers"))
     )
     buys = (
-        paid_current_orders(read_export(spark, root, "shop_orders"))
-        .where(F.col("app_id").isNotNull() & F.col("product_id").isNotNull())
+        paid_current_orders(raw_orders)
+        .where(both)
         .groupBy("app_id", "product_id")
         .agg(F.countDistinct("user_id").alias("buyers"), F.count("*").alias("paid_orders"))
     )
-    joined = views.join(buys, ["app_id", "product_id"], "full_outer")
+    ordered = raw_orders.where(both).select("app_id", "product_id").distinct()
+    joined = (
+        views.join(buys, ["app_id", "product_id"], "full_outer")
+        .join(ordered, ["app_id", "product_id"], "full_outer")
+    )
     zero = F.lit(0).cast("bigint")
     viewers = F.coalesce("viewers", zero)
     return joined.select(
@@ -111,12 +118,15 @@ WITH v AS (SELECT app_id, product_id, count(*) AS views, count(DISTINCT user_id)
            FROM product_views WHERE app_id IS NOT NULL AND product_id IS NOT NULL GROUP BY ALL),
      b AS (SELECT app_id, product_id, count(DISTINCT user_id) AS buyers, count(*) AS paid_orders
            FROM {_CURRENT} c WHERE {_PAID} AND app_id IS NOT NULL AND product_id IS NOT NULL
-           GROUP BY ALL)
-SELECT coalesce(v.app_id, b.app_id) AS app_id, coalesce(v.product_id, b.product_id) AS product_id,
-       coalesce(views, 0) AS views, coalesce(viewers, 0) AS viewers,
+           GROUP BY ALL),
+     k AS (SELECT app_id, product_id FROM product_views WHERE app_id IS NOT NULL AND product_id IS NOT NULL
+           UNION
+           SELECT app_id, product_id FROM shop_orders WHERE app_id IS NOT NULL AND product_id IS NOT NULL)
+SELECT k.app_id, k.product_id, coalesce(views, 0) AS views, coalesce(viewers, 0) AS viewers,
        coalesce(buyers, 0) AS buyers, coalesce(paid_orders, 0) AS paid_orders,
        CASE WHEN coalesce(viewers, 0) > 0 THEN coalesce(buyers, 0) / viewers END::DOUBLE AS conversion
-FROM v FULL OUTER JOIN b ON v.app_id = b.app_id AND v.product_id = b.product_id
+FROM k LEFT JOIN v ON k.app_id = v.app_id AND k.product_id = v.product_id
+       LEFT JOIN b ON k.app_id = b.app_id AND k.product_id = b.product_id
 """
 
 PRODUCT_VIEW_SESSIONS_SQL = f"""
