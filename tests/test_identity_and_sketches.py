@@ -65,6 +65,7 @@ def test_identity_groups_brute_force(spark, data_root, folder):
     }
     assert got == want
     assert any(size > 1 for _, size in want.values())
+    assert_matches_sql(members.cross_tenant_identity_groups(spark, root), root, members.CROSS_TENANT_IDENTITY_GROUPS_SQL)
 
 
 def _within(estimate, exact):

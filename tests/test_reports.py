@@ -30,6 +30,7 @@ CASES = [
     (activity.user_last_activity, activity.USER_LAST_ACTIVITY_SQL),
     (activity.inactive_users, activity.INACTIVE_USERS_SQL),
     (activity.multi_source_user_counts, activity.MULTI_SOURCE_USER_COUNTS_SQL),
+    (activity.exercise_answer_lengths, activity.EXERCISE_ANSWER_LENGTHS_SQL),
     (members.active_members_by_tenant, members.ACTIVE_MEMBERS_BY_TENANT_SQL),
     (members.membership_expiry_changes, members.MEMBERSHIP_EXPIRY_CHANGES_SQL),
     (members.favorite_current_state, members.FAVORITE_CURRENT_STATE_SQL),
@@ -51,7 +52,7 @@ def test_report_matches_expected_sql(spark, data_root, folder, job, sql):
 
 
 def _blank(s):
-    return s is None or s == "NULL" or not s.strip()
+    return s is None or s == "NULL" or not s.strip(activity.WHITE_SPACE_CHARS)
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
@@ -66,7 +67,7 @@ def test_exercise_answer_lengths_brute_force(spark, data_root, folder):
         if _blank(content):
             w[1] += 1
         else:
-            w[2].append(len(unicodedata.normalize("NFC", content).strip()))
+            w[2].append(len(unicodedata.normalize("NFC", content).strip(activity.WHITE_SPACE_CHARS)))
     got = {
         (r.app_id, r.exercise_id): r for r in activity.exercise_answer_lengths(spark, root).collect()
     }

@@ -47,3 +47,4 @@ def test_sql_over_views_matches_dataframe(spark, sf):
              "latest_visited_at", "svip_expire_at")
     assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
     assert got.count() > 0
+    assert_matches_sql(got, sf, S.RECENT_VISITS_WITH_MEMBERSHIP_EXPECTED_SQL)

@@ -152,6 +152,17 @@ def checkin_streaks(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+# Code points with the Unicode White_Space property (tab to carriage return, space,
+# next line, no-break space, ogham space, en quad to hair space, line and paragraph
+# separators, narrow no-break space, medium mathematical space, ideographic space).
+WHITE_SPACE = (
+    [0x09, 0x0A, 0x0B, 0x0C, 0x0D, 0x20, 0x85, 0xA0, 0x1680]
+    + list(range(0x2000, 0x200B))
+    + [0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
+)
+WHITE_SPACE_CHARS = "".join(map(chr, WHITE_SPACE))
+
+
 def _nfc_trimmed_length(text: pd.Series) -> pd.Series:
     """Code points after NFC normalisation and trimming Unicode white space; null
     for a blank answer (null, exactly ``NULL`` or only white space)."""
@@ -160,7 +171,7 @@ def _nfc_trimmed_length(text: pd.Series) -> pd.Series:
     def one(s):
         if s is None or s == "NULL":
             return None
-        t = unicodedata.normalize("NFC", s).strip()
+        t = unicodedata.normalize("NFC", s).strip(WHITE_SPACE_CHARS)
         return len(t) if t else None
 
     return text.map(one).astype("Int32")
@@ -345,3 +356,14 @@ SELECT app_id, 'all', count(*), count(*) FILTER (WHERE n >= 2)
 FROM (SELECT app_id, user_id, count(*) AS n FROM d GROUP BY ALL) GROUP BY app_id
 """
 
+
+_WS_SQL = " || ".join(f"chr({c})" for c in WHITE_SPACE)
+EXERCISE_ANSWER_LENGTHS_SQL = f"""
+SELECT app_id, exercise_id, count(*) AS answers, count(*) FILTER (WHERE len IS NULL) AS blank_answers,
+       avg(len)::DOUBLE AS avg_length, max(len)::INT AS max_length
+FROM (SELECT app_id, exercise_id,
+             CASE WHEN content IS NULL OR content = 'NULL' THEN NULL
+                  ELSE nullif(length(trim(nfc_normalize(content), {_WS_SQL})), 0) END AS len
+      FROM exercise_answers WHERE app_id IS NOT NULL AND exercise_id IS NOT NULL)
+GROUP BY ALL
+"""

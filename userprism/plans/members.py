@@ -221,3 +221,22 @@ SELECT app_id, user_id, phone, phone_bak AS collection_phone, wx_nickname AS nic
        wx_province AS province, wx_city AS city, wx_email, industry, company, job
 FROM cur
 """
+
+# Nodes linked through a shared phone or account (all pairs are fine at test sizes),
+# closed transitively; each node takes the least node it reaches.
+CROSS_TENANT_IDENTITY_GROUPS_SQL = """
+WITH RECURSIVE nodes AS (
+  SELECT DISTINCT {'a': app_id, 'u': user_id} AS n FROM app_users WHERE app_id IS NOT NULL AND user_id IS NOT NULL),
+vals AS (
+  SELECT DISTINCT {'a': app_id, 'u': user_id} AS n, 'p' AS k, phone AS v FROM app_users
+  WHERE app_id IS NOT NULL AND user_id IS NOT NULL AND phone IS NOT NULL AND phone <> ''
+  UNION
+  SELECT DISTINCT {'a': app_id, 'u': user_id}, 'a', wx_account FROM app_users
+  WHERE app_id IS NOT NULL AND user_id IS NOT NULL AND wx_account IS NOT NULL AND wx_account <> ''),
+edges AS (SELECT DISTINCT x.n AS s, y.n AS d FROM vals x JOIN vals y ON x.k = y.k AND x.v = y.v AND x.n <> y.n),
+reach(n, r) AS (SELECT n, n FROM nodes UNION SELECT e.d, reach.r FROM reach JOIN edges e ON reach.n = e.s),
+lab AS (SELECT n, min(r) AS g FROM reach GROUP BY n),
+sz AS (SELECT g, count(*) AS c FROM lab GROUP BY g)
+SELECT lab.n.a AS app_id, lab.n.u AS user_id, lab.g.a AS group_app_id, lab.g.u AS group_user_id, sz.c AS group_size
+FROM lab JOIN sz ON lab.g = sz.g
+"""

@@ -126,3 +126,22 @@ def sql_feature_functions(spark: SparkSession, root: str) -> DataFrame:
     register_feature_functions(spark)
     register_views(spark, root, ("product_views",))
     return spark.sql(VISITED_PRODUCTS_IN_SQL)
+
+
+# -- expected results as DuckDB SQL, used by the tests ----------------------------------
+
+def _recent_visits_sql() -> str:
+    from userprism.functions.times import duckdb_epoch_ms as _ms
+
+    return f"""
+WITH m AS (SELECT app_id, user_id,
+                  first(expire_at ORDER BY coalesce({_ms('updated_at')}, 0) DESC, expire_at DESC NULLS LAST) AS svip_expire_at
+           FROM member_purchases GROUP BY ALL),
+v AS (SELECT app_id, user_id, count(*) AS visits_since, max(ms) AS latest_visit_ms
+      FROM (SELECT *, {_ms('visited_at')} AS ms FROM page_visits) WHERE ms > 1575158400000 GROUP BY ALL)
+SELECT v.app_id, v.user_id, v.visits_since, v.latest_visit_ms, m.svip_expire_at
+FROM v LEFT JOIN m ON v.app_id IS NOT DISTINCT FROM m.app_id AND v.user_id IS NOT DISTINCT FROM m.user_id
+"""
+
+
+RECENT_VISITS_WITH_MEMBERSHIP_EXPECTED_SQL = _recent_visits_sql()
