@@ -112,3 +112,33 @@ def test_overwrite_table_aligns_by_name(spark, sf, scratch):
 
 def test_pack_days():
     assert refresh.pack_days([("b", 5), ("a", 5), ("c", 20), ("d", 1)], 10) == [["a", "b"], ["c"], ["d"]]
+
+
+def test_quarantine_and_clean_sides_rebuild_the_input(spark, data_root, scratch):
+    from userprism.plans import quality
+
+    root = os.path.join(data_root, "odd")
+    target = os.path.join(scratch, "split")
+    bad = quality.quarantine_invalid_views(spark, root, target)
+    clean = spark.read.parquet(os.path.join(target, "side=clean"))
+    views = read_export(spark, root, "product_views")
+    assert bad.count() > 0 and clean.where("reason IS NOT NULL").count() == 0
+    back = clean.drop("reason").unionByName(bad.drop("reason"))
+    assert back.exceptAll(views).count() == 0 and views.exceptAll(back).count() == 0
+
+
+def test_partition_overwrite_into_a_catalog_table(spark, sf):
+    table = "userprism_test_snapshots"
+    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    try:
+        first = refresh.membership_daily_snapshot(spark, sf, target=table)
+        assert_matches_sql(first, sf, refresh.MEMBERSHIP_DAILY_SNAPSHOT_SQL)
+        day = first.first()["statdate"]
+        other = duck(sf, f"SELECT min(statdate) FROM member_purchases WHERE statdate <> '{day}'")[1][0][0]
+        refresh.membership_daily_snapshot(spark, sf, statdate=other, target=table)
+        again = refresh.membership_daily_snapshot(spark, sf, statdate=day, target=table)
+        assert_matches_sql(again, sf, refresh.MEMBERSHIP_DAILY_SNAPSHOT_SQL)
+        days = {r.statdate for r in spark.table(table).select("statdate").distinct().collect()}
+        assert days == {day, other}
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {table}")
