@@ -142,3 +142,15 @@ def test_partition_overwrite_into_a_catalog_table(spark, sf):
         assert days == {day, other}
     finally:
         spark.sql(f"DROP TABLE IF EXISTS {table}")
+
+
+def test_refresh_changed_features_equals_full_tables(spark, sf, scratch):
+    root_out = os.path.join(scratch, "tables")
+    for feature in features.FEATURES:
+        old = read_export(spark, sf, feature.source).where(F.col("statdate") <= "20191201")
+        merge_by_key(spark, os.path.join(root_out, feature.name), features.compute_feature(old, feature))
+    refresh.refresh_changed_features(spark, sf, root_out, "20191201")
+    stored = spark.read.parquet(os.path.join(root_out, "exercises"))
+    assert_matches_sql(stored.select("app_id", "user_id", "id", "exercise_id"), sf, features.EXERCISES_FULL_SQL)
+    stored = spark.read.parquet(os.path.join(root_out, "membership"))
+    assert_matches_sql(stored.select("app_id", "user_id", "id", "svip_expire_at"), sf, features.MEMBERSHIP_FULL_SQL)

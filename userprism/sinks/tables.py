@@ -155,11 +155,18 @@ def merge_by_key(
         kept = old.join(upd.select(*keys), cond, "left_anti")
         merged = kept.select(*columns, BUCKET_COLUMN).unionByName(upd.select(*columns, BUCKET_COLUMN))
     else:
-        merged = upd.select(*columns, BUCKET_COLUMN)
+        # Nothing to read back from: write the new table directly.
+        upd.select(*columns, BUCKET_COLUMN).repartition(BUCKET_COLUMN).write.partitionBy(
+            BUCKET_COLUMN
+        ).parquet(target)
+        return spark.read.parquet(target).select(*columns)
     staging = scratch_path(spark, "merge-staging")
-    merged.write.mode("overwrite").partitionBy(BUCKET_COLUMN).parquet(staging)
+    # Clustering by bucket before the partitioned writes gives one file per touched
+    # bucket instead of one per bucket and task.
+    merged.repartition(BUCKET_COLUMN).write.mode("overwrite").partitionBy(BUCKET_COLUMN).parquet(staging)
     (
         spark.read.parquet(staging)
+        .repartition(BUCKET_COLUMN)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(BUCKET_COLUMN)
