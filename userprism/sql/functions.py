@@ -104,7 +104,7 @@ def sql_over_views(
     """Run a parameterised feature query over exports and a cached membership result."""
     register_feature_functions(spark)
     members = compute_feature(read_export(spark, root, "member_purchases"), MEMBERSHIP)
-    register_views(spark, root, ("page_visits",), {"membership": members})
+    register_views(spark, root, ("page_visits",), {"membership": members}, cache_results=False)
     return spark.sql(RECENT_VISITS_WITH_MEMBERSHIP_SQL, args={"since": since})
 
 
