@@ -68,3 +68,26 @@ def test_hourly_views_and_visited_products_streams(spark, data_root, scratch):
     assert_matches_sql(got, root, S.HOURLY_PRODUCT_VIEWS_SQL)
     vp = S.stream_visited_products(spark, root, os.path.join(scratch, "v"), os.path.join(scratch, "vc"))
     assert_matches_sql(vp, root, features.VISITED_PRODUCTS_FULL_SQL)
+
+
+def test_long_running_stream_picks_up_new_files(spark, sf, scratch):
+    paths = _land(spark, sf, "page_visits", scratch, 2)
+    folder = _stage(paths, scratch, 1)
+    target, ckpt = os.path.join(scratch, "live"), os.path.join(scratch, "live-ckpt")
+    query = S.start_feature_stream(spark, folder, features.VISIT_ACTIVITY, target, ckpt, "1 second")
+    try:
+        query.processAllAvailable()
+        folder = _stage(paths, scratch, 2)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    stored = spark.read.parquet(target).select("app_id", "user_id", "id", "latest_days_visited_at", "latest_visited_at")
+    assert_matches_sql(stored, sf, features.VISIT_ACTIVITY_FULL_SQL)
+
+
+def test_command_line_refresh(spark, sf, scratch, capsys):
+    from userprism.__main__ import main
+
+    assert main(["refresh-all", "--root", sf, "--target", os.path.join(scratch, "cli")]) == 0
+    out = capsys.readouterr().out
+    assert "membership:" in out and "user keys" in out

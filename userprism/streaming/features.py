@@ -159,3 +159,26 @@ SELECT app_id, make_timestamp((ms // 3600000) * 3600000 * 1000) AS hour_start, c
 FROM (SELECT app_id, user_id, {_ms('visited_at')} AS ms FROM product_views)
 WHERE app_id IS NOT NULL AND ms IS NOT NULL GROUP BY ALL
 """
+
+
+def start_feature_stream(
+    spark: SparkSession,
+    source: str,
+    feature: Feature,
+    target: str,
+    checkpoint: str,
+    interval: str = "1 minute",
+):
+    """Start a long-running stream that keeps ``feature`` at ``target`` current,
+    processing new files every ``interval``. Returns the ``StreamingQuery``; stop it
+    with ``query.stop()`` and restart with the same checkpoint to resume."""
+    stream = read_export_stream(spark, source, feature.source)
+    agg = aggregate_feature(feature.prepare(stream), feature)
+    return (
+        agg.writeStream.outputMode("update")
+        .foreachBatch(_merge_batches(target, KEY))
+        .option("checkpointLocation", checkpoint)
+        .trigger(processingTime=interval)
+        .queryName(f"userprism-{feature.name}")
+        .start()
+    )
