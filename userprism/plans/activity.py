@@ -254,15 +254,16 @@ def multi_source_user_counts(spark: SparkSession, root: str) -> DataFrame:
         F.col("app_id").isNotNull() & F.col("user_id").isNotNull()
     )
     per_user = events.groupBy("app_id", "user_id").agg(F.collect_set("src").alias("srcs"))
-    per_source = per_user.select("app_id", F.explode("srcs").alias("source")).groupBy(
-        "app_id", "source"
-    ).agg(F.count("*").alias("users"), F.lit(None).cast("bigint").alias("multi_source_users"))
-    overall = per_user.groupBy("app_id").agg(
-        F.lit("all").alias("source"),
+    # Each user counts once under every export it appears in and once under "all".
+    per_source = per_user.select(
+        "app_id",
+        F.explode(F.concat("srcs", F.array(F.lit("all")))).alias("source"),
+        (F.size("srcs") >= 2).alias("multi"),
+    )
+    return per_source.groupBy("app_id", "source").agg(
         F.count("*").alias("users"),
-        F.count(F.when(F.size("srcs") >= 2, 1)).alias("multi_source_users"),
+        F.when(F.col("source") == "all", F.count(F.when(F.col("multi"), 1))).alias("multi_source_users"),
     )
-    return per_source.unionByName(overall)
 
 
 # -- expected results as DuckDB SQL, used by the tests ----------------------------------------------

@@ -34,17 +34,21 @@ def _time_quality(df: DataFrame, table: str) -> DataFrame:
     aggs = [F.count("*").alias("total_rows")] + [
         F.count(F.when(F.col(c) == k, 1)).alias(f"{c}__{k}") for c in cols for k in CLASSES
     ]
-    counts = classified.agg(*aggs)
-    per_col = [
-        counts.select(
-            F.lit(table).alias("table_name"),
-            F.lit(c).alias("column_name"),
-            "total_rows",
-            *[F.col(f"{c}__{k}").alias(f"{k}_count") for k in CLASSES],
+    # One aggregate row for the table, turned into one row per time column.
+    per_col = F.explode(
+        F.array(
+            *[
+                F.struct(
+                    F.lit(c).alias("column_name"),
+                    *[F.col(f"{c}__{k}").alias(f"{k}_count") for k in CLASSES],
+                )
+                for c in cols
+            ]
         )
-        for c in cols
-    ]
-    return reduce(DataFrame.unionByName, per_col)
+    )
+    return classified.agg(*aggs).select(
+        F.lit(table).alias("table_name"), "total_rows", per_col.alias("_c")
+    ).select("table_name", "_c.column_name", "total_rows", *[f"_c.{k}_count" for k in CLASSES])
 
 
 def export_quality_report(spark: SparkSession, root: str) -> DataFrame:
