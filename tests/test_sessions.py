@@ -6,7 +6,7 @@ import random
 
 import pytest
 
-from userprism.operators.sessions import SESSION_START, assign_sessions
+from userprism.operators.sessions import SESSION_START, assign_sessions, session_summaries
 
 
 def _brute(events, gap):
@@ -42,3 +42,26 @@ def test_sessions_match_sequential_scan(spark, chunk):
     assert len(got) == len(events)
     for r in got:
         assert want[(r.k, r.ts)] == {r[SESSION_START]}
+
+
+@pytest.mark.parametrize("chunk", [7, 100, 10**9])
+def test_session_summaries_match_sequential_scan(spark, chunk):
+    rng = random.Random(chunk + 1)
+    gap = 30
+    events = []
+    for user in range(12):
+        t = rng.randint(0, 500)
+        for _ in range(rng.randint(1, 80)):
+            t += rng.choice([0, 1, 5, 29, 30, 30, 31, 200, 1000])
+            item = rng.choice(["a", "b", "c", None])
+            events.append((f"u{user % 5}" if user < 10 else "hot", t, item))
+    df = spark.createDataFrame(events, "k string, ts long, item string")
+    got = {(r.k, r[SESSION_START]): (r.session_end_ms, r.events, r.distinct_items)
+           for r in session_summaries(df, ["k"], "ts", "item", gap, chunk_ms=chunk).collect()}
+    starts = _brute([(k, t) for k, t, _ in events], gap)
+    want = {}
+    for k, t, item in events:
+        (start,) = starts[(k, t)]
+        end, n, items = want.get((k, start), (t, 0, set()))
+        want[(k, start)] = (max(end, t), n + 1, items | ({item} if item else set()))
+    assert got == {k: (e, n, len(i)) for k, (e, n, i) in want.items()}

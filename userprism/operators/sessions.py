@@ -73,3 +73,59 @@ def assign_sessions(
         *events.columns,
         F.coalesce("_run_start", "_chunk_first_session").alias(SESSION_START),
     )
+
+
+def session_summaries(
+    events: DataFrame,
+    key: Sequence[str],
+    ts_ms: str,
+    item: str,
+    gap_ms: int,
+    chunk_ms: int = 3_600_000,
+) -> DataFrame:
+    """One row per session: key, ``session_start_ms``, ``session_end_ms``, ``events``
+    and ``distinct_items`` (distinct non-null ``item``), in one pass over the events.
+
+    1. Events are shuffled once by (key, chunk); a window marks gaps inside a chunk
+       and the rows collapse, in the same stage, to *local sessions* (first and last
+       moment, event count, the set of items seen in that stretch of the chunk).
+    2. Local sessions are disjoint in time, so a session starts at a local session
+       whose first moment is more than ``gap_ms`` after the previous local session's
+       last. That window runs over local sessions: at most a few per active chunk of a
+       key, however many events the key has.
+    3. Item sets are exploded and counted distinct per session, so no session's items
+       are gathered into one row.
+    Key parts must be non-null.
+    """
+    key = list(key)
+    ts = F.col(ts_ms)
+    chunked = events.withColumn("_chunk", F.floor(ts / F.lit(chunk_ms)))
+    in_chunk = Window.partitionBy(*key, "_chunk").orderBy(ts_ms)
+    breaks = F.when(ts - F.lag(ts_ms).over(in_chunk) > F.lit(gap_ms), 1).otherwise(0)
+    running = in_chunk.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = (
+        chunked.withColumn("_brk", breaks)
+        .withColumn("_local", F.sum("_brk").over(running))
+        .groupBy(*key, "_chunk", "_local")
+        .agg(
+            F.min(ts_ms).alias("_lmin"),
+            F.max(ts_ms).alias("_lmax"),
+            F.count("*").alias("_n"),
+            F.collect_set(item).alias("_items"),
+        )
+    )
+    by_time = Window.partitionBy(*key).orderBy("_lmin")
+    prev_end = F.lag("_lmax").over(by_time)
+    starts = F.when(prev_end.isNull() | (F.col("_lmin") - prev_end > F.lit(gap_ms)), F.col("_lmin"))
+    labelled = local.withColumn("_start", starts).withColumn(
+        SESSION_START, F.max("_start").over(by_time.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    )
+    exploded = labelled.select(
+        *key, SESSION_START, "_lmax", "_n", F.posexplode_outer("_items").alias("_pos", "_item")
+    )
+    first = F.col("_pos").isNull() | (F.col("_pos") == 0)
+    return exploded.groupBy(*key, SESSION_START).agg(
+        F.max("_lmax").alias("session_end_ms"),
+        F.sum(F.when(first, F.col("_n"))).alias("events"),
+        F.countDistinct("_item").alias("distinct_items"),
+    )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from userprism.functions.times import duckdb_epoch_ms as _ms
 from userprism.functions.times import epoch_ms
 from userprism.operators.ranking import top_k_with_ties
-from userprism.operators.sessions import SESSION_START, assign_sessions
+from userprism.operators.sessions import SESSION_START, session_summaries
 from userprism.plans.orders import _CURRENT, _PAID, paid_current_orders
 from userprism.sources.exports import read_export
 
@@ -72,18 +72,14 @@ def product_view_sessions(spark: SparkSession, root: str, gap_ms: int = SESSION_
     views = read_export(spark, root, "product_views").select(
         "app_id", "user_id", "product_id", epoch_ms("visited_at").alias("ms")
     ).where(F.col("app_id").isNotNull() & F.col("user_id").isNotNull() & F.col("ms").isNotNull())
-    sessions = assign_sessions(views, ["app_id", "user_id"], "ms", gap_ms)
-    return sessions.groupBy("app_id", "user_id", SESSION_START).agg(
-        F.max("ms").alias("_end"),
-        F.count("*").alias("views"),
-        F.countDistinct("product_id").alias("distinct_products"),
-    ).select(
+    sessions = session_summaries(views, ["app_id", "user_id"], "ms", "product_id", gap_ms)
+    return sessions.select(
         "app_id",
         "user_id",
         F.timestamp_millis(SESSION_START).alias("session_start"),
-        F.timestamp_millis("_end").alias("session_end"),
-        "views",
-        "distinct_products",
+        F.timestamp_millis("session_end_ms").alias("session_end"),
+        F.col("events").cast("bigint").alias("views"),
+        F.col("distinct_items").alias("distinct_products"),
     )
 
 
