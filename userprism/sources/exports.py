@@ -89,15 +89,16 @@ def export_path(root: str, table: str) -> str:
 
 
 def spread_small_input(df: DataFrame) -> DataFrame:
-    """Spread a scan with fewer splits than half the cores over all cores.
+    """Spread a single-split scan over all cores.
 
     A small export (one file, one row group) is read by one task, leaving the
-    per-row parsing and partial aggregation to a single core. Large inputs have
-    far more splits than cores and are returned unchanged, so this adds no shuffle
-    at scale.
+    per-row parsing and partial aggregation to a single core. A scan with one split
+    holds at most ``spark.sql.files.maxPartitionBytes`` of data, so the round-robin
+    shuffle added here is bounded; scans with more splits are returned unchanged and
+    large inputs never pay for an extra shuffle.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() * 2 <= cores:
+    if cores > 1 and df.rdd.getNumPartitions() == 1:
         return df.repartition(cores)
     return df
 
