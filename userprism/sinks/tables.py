@@ -156,17 +156,19 @@ def merge_by_key(
         merged = kept.select(*columns, BUCKET_COLUMN).unionByName(upd.select(*columns, BUCKET_COLUMN))
     else:
         # Nothing to read back from: write the new table directly.
-        upd.select(*columns, BUCKET_COLUMN).repartition(BUCKET_COLUMN).write.partitionBy(
+        upd.select(*columns, BUCKET_COLUMN).hint("rebalance", BUCKET_COLUMN).write.partitionBy(
             BUCKET_COLUMN
         ).parquet(target)
         return spark.read.parquet(target).select(*columns)
     staging = scratch_path(spark, "merge-staging")
-    # Clustering by bucket before the partitioned writes gives one file per touched
-    # bucket instead of one per bucket and task.
-    merged.repartition(BUCKET_COLUMN).write.mode("overwrite").partitionBy(BUCKET_COLUMN).parquet(staging)
+    # Rebalancing by bucket before the partitioned writes clusters each bucket into
+    # few files; adaptive execution splits a bucket that is too big for one task.
+    merged.hint("rebalance", BUCKET_COLUMN).write.mode("overwrite").partitionBy(BUCKET_COLUMN).parquet(
+        staging
+    )
     (
         spark.read.parquet(staging)
-        .repartition(BUCKET_COLUMN)
+        .hint("rebalance", BUCKET_COLUMN)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(BUCKET_COLUMN)
