@@ -36,6 +36,11 @@ from userprism.sinks.tables import merge_by_key
 from userprism.sources.exports import EXPORT_SCHEMAS, export_path, read_export_stream
 
 
+# A backlog is consumed in micro-batches of at most this many files, so a stream
+# started over months of exports does not turn into one enormous batch.
+MAX_FILES_PER_BATCH = 1000
+
+
 def landing_path(root: str, table: str) -> str:
     """The files of one export below a dataset folder, as a stream source glob."""
     return export_path(root, table) + "*"
@@ -68,11 +73,12 @@ def maintain_feature(
     feature: Feature,
     target: str,
     checkpoint: str,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = MAX_FILES_PER_BATCH,
 ) -> DataFrame:
     """Consume the files available under ``source`` into the ``feature`` table at
-    ``target``; rerun with the same ``checkpoint`` to pick up files that arrive later.
-    Returns the table read back."""
+    ``target``, in micro-batches of at most ``max_files_per_trigger`` files; rerun with
+    the same ``checkpoint`` to pick up files that arrive later. Returns the table read
+    back."""
     stream = read_export_stream(spark, source, feature.source, max_files_per_trigger)
     agg = aggregate_feature(feature.prepare(stream), feature)
     writer = agg.writeStream.outputMode("update").foreachBatch(_merge_batches(target, KEY))
@@ -112,7 +118,7 @@ def hourly_product_views(
     spark: SparkSession, source: str, target: str, checkpoint: str
 ) -> DataFrame:
     """Per tenant and UTC hour: views and distinct viewers, late rows included."""
-    stream = read_export_stream(spark, source, "product_views")
+    stream = read_export_stream(spark, source, "product_views", MAX_FILES_PER_BATCH)
     rows = stream.select("app_id", "user_id", epoch_ms("visited_at").alias("ms")).where(
         F.col("app_id").isNotNull() & F.col("ms").isNotNull()
     )
@@ -137,7 +143,7 @@ def stream_hourly_product_views(
 def append_paid_orders(spark: SparkSession, source: str, target: str, checkpoint: str) -> DataFrame:
     """Append every paid order row to ``target`` exactly once (file sink with a
     commit log, so a restart neither loses nor repeats rows)."""
-    stream = read_export_stream(spark, source, "shop_orders").where(is_paid())
+    stream = read_export_stream(spark, source, "shop_orders", MAX_FILES_PER_BATCH).where(is_paid())
     writer = stream.writeStream.outputMode("append").format("parquet").option("path", target)
     _run_until_caught_up(writer, checkpoint)
     return spark.read.schema(EXPORT_SCHEMAS["shop_orders"]).parquet(target)
@@ -168,11 +174,12 @@ def start_feature_stream(
     target: str,
     checkpoint: str,
     interval: str = "1 minute",
+    max_files_per_trigger: int | None = MAX_FILES_PER_BATCH,
 ):
     """Start a long-running stream that keeps ``feature`` at ``target`` current,
     processing new files every ``interval``. Returns the ``StreamingQuery``; stop it
     with ``query.stop()`` and restart with the same checkpoint to resume."""
-    stream = read_export_stream(spark, source, feature.source)
+    stream = read_export_stream(spark, source, feature.source, max_files_per_trigger)
     agg = aggregate_feature(feature.prepare(stream), feature)
     return (
         agg.writeStream.outputMode("update")
