@@ -94,3 +94,29 @@ def test_streak_edge_cases(spark):
     assert (got["a"].check_in_days, got["a"].longest_streak, got["a"].streak_at_end) == (5, 3, 2)
     assert got["a"].last_day == d(2019, 1, 11)
     assert (got["b"].check_in_days, got["b"].longest_streak, got["b"].streak_at_end) == (1, 1, 1)
+
+
+def test_funnel_counts_every_ordered_product(spark, scratch):
+    # Made-up exports: product p1 is only viewed, p2 only in an unpaid order, and
+    # order o3 changed its product from p3 to p4 in a paid later version.
+    import os as _os
+
+    from userprism.sources.exports import EXPORT_SCHEMAS
+
+    root = _os.path.join(scratch, "exports")
+    views = [("t", "u1", "p1", "2019-01-01 00:00:00", 1, "/p", "20190102")]
+    orders = [
+        ("o2", "t", "u2", "p2", "10", 0, 0, 0, 0, 0, "2019-01-01 00:00:00", "2019-01-01 00:00:00", "20190102"),
+        ("o3", "t", "u3", "p3", "10", 0, 0, 0, 0, 0, "2019-01-01 00:00:00", "2019-01-01 00:00:00", "20190102"),
+        ("o3", "t", "u3", "p4", "10", 1, 2, 0, 0, 0, "2019-01-01 00:00:00", "2019-01-02 00:00:00", "20190103"),
+    ]
+    spark.createDataFrame(views, EXPORT_SCHEMAS["product_views"]).write.parquet(_os.path.join(root, "product_views.parquet"))
+    spark.createDataFrame(orders, EXPORT_SCHEMAS["shop_orders"]).write.parquet(_os.path.join(root, "shop_orders.parquet"))
+    got = {r.product_id: (r.views, r.viewers, r.buyers, r.paid_orders, r.conversion)
+           for r in products.product_funnel(spark, root).collect()}
+    assert got == {
+        "p1": (1, 1, 0, 0, 0.0),
+        "p2": (0, 0, 0, 0, None),
+        "p3": (0, 0, 0, 0, None),
+        "p4": (0, 0, 1, 1, None),
+    }

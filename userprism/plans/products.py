@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from userprism.functions.orders import is_paid
 from userprism.functions.times import duckdb_epoch_ms as _ms
 from userprism.functions.times import epoch_ms
 from userprism.operators.ranking import top_k_with_ties
 from userprism.operators.sessions import SESSION_START, session_summaries
-from userprism.plans.orders import _CURRENT, _PAID, paid_current_orders
+from userprism.plans.orders import _CURRENT, _PAID
 from userprism.sources.exports import read_export
 
 SESSION_GAP_MS = 1_800_000
@@ -32,28 +33,57 @@ def top_viewed_products_per_tenant(spark: SparkSession, root: str, k: int = 10)
     )
 
 
+def _order_product_entries(orders: DataFrame) -> DataFrame:
+    """(app_id, product_id, user_id, paid) per order: one entry for its current
+    version and one per (tenant, product) any of its versions named, from a single
+    grouped pass over the export."""
+    from userprism.operators.versions import _ordered_row
+    from userprism.plans.orders import _version_order
+
+    per_order = orders.groupBy("order_id").agg(
+        F.max(_ordered_row(orders, _version_order())).alias("_best"),
+        F.collect_set(F.struct("app_id", "product_id")).alias("_seen"),
+    )
+    cur = F.col("_best._row")
+    codes = ("order_state", "settle_status", "use_collection", "goods_type", "ship_state")
+    current = F.struct(
+        cur["app_id"].alias("app_id"),
+        cur["product_id"].alias("product_id"),
+        cur["user_id"].alias("user_id"),
+        is_paid(*[f"_best._row.{c}" for c in codes]).alias("paid"),
+    )
+    seen = F.transform(
+        "_seen",
+        lambda p: F.struct(
+            p["app_id"].alias("app_id"),
+            p["product_id"].alias("product_id"),
+            F.lit(None).cast("string").alias("user_id"),
+            F.lit(False).alias("paid"),
+        ),
+    )
+    return per_order.select(F.explode(F.concat(F.array(current), seen)).alias("_e")).select("_e.*")
+
+
 def product_funnel(spark: SparkSession, root: str) -> DataFrame:
     """Per tenant product found in the view log or the order export: views, viewers,
     paid buyers, paid orders (current versions) and conversion."""
     both = F.col("app_id").isNotNull() & F.col("product_id").isNotNull()
-    raw_orders = read_export(spark, root, "shop_orders")
     views = (
         read_export(spark, root, "product_views")
         .where(both)
         .groupBy("app_id", "product_id")
         .agg(F.count("*").alias("views"), F.countDistinct("user_id").alias("viewers"))
     )
-    buys = (
-        paid_current_orders(raw_orders)
+    orders = (
+        _order_product_entries(read_export(spark, root, "shop_orders"))
         .where(both)
         .groupBy("app_id", "product_id")
-        .agg(F.countDistinct("user_id").alias("buyers"), F.count("*").alias("paid_orders"))
-    )
-    ordered = raw_orders.where(both).select("app_id", "product_id").distinct()
-    joined = (
-        views.join(buys, ["app_id", "product_id"], "full_outer")
-        .join(ordered, ["app_id", "product_id"], "full_outer")
+        .agg(
+            F.countDistinct(F.when(F.col("paid"), F.col("user_id"))).alias("buyers"),
+            F.count(F.when(F.col("paid"), 1)).alias("paid_orders"),
+        )
     )
+    joined = views.join(orders, ["app_id", "product_id"], "full_outer")
     zero = F.lit(0).cast("bigint")
     viewers = F.coalesce("viewers", zero)
     return joined.select(
