@@ -97,8 +97,12 @@ def spread_small_input(df: DataFrame) -> DataFrame:
     shuffle added here is bounded; scans with more splits are returned unchanged and
     large inputs never pay for an extra shuffle.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if cores > 1 and df.rdd.getNumPartitions() == 1:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:  # sessions without RDD access keep the scan as it is
+        return df
+    if cores > 1 and splits == 1:
         return df.repartition(cores)
     return df
 
