@@ -107,11 +107,11 @@ def propensity_features(events: DataFrame, cutoffs: tuple[_dt.date, ...]) -> Dat
 
 
 def propensity_pipeline() -> Pipeline:
-    """Standardised features into an L2-regularised logistic regression."""
+    """Features into an L2-regularised logistic regression (which standardises its
+    inputs internally)."""
     return Pipeline(stages=[
-        VectorAssembler(inputCols=list(FEATURES), outputCol="raw"),
-        StandardScaler(inputCol="raw", outputCol="features"),
-        LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01),
+        VectorAssembler(inputCols=list(FEATURES), outputCol="features"),
+        LogisticRegression(featuresCol="features", labelCol="label", maxIter=25, regParam=0.01),
     ])
 
 
