@@ -105,3 +105,13 @@ def test_csv_export_runs_the_same_feature(spark, scratch):
     row = compute_feature(raw, FAVORITES).collect()[0]
     assert row.id == "a|u1"
     assert row.favorites_products == ['{"tm":"1704067200000","pid":"c1"}']
+
+
+def test_year_prefilter_keeps_every_valid_later_time(spark):
+    from userprism.operators.filters import filter_occurred_since
+
+    rows = [("\t2019-12-05 00:00:00",), ("  2019-12-05 00:00:00.0",), ("2018-12-31 23:59:59",),
+            ("NULL",), (None,), ("2020-1-2 3:4:5",), ("2019-12-01 00:00:00",)]
+    df = spark.createDataFrame(rows, "t string")
+    kept = [r.t for r in filter_occurred_since(df, "t", "2019-12-01 00:00:00").collect()]
+    assert kept == ["\t2019-12-05 00:00:00", "  2019-12-05 00:00:00.0", "2020-1-2 3:4:5"]

@@ -16,12 +16,27 @@ from userprism.functions.times import MS_PER_DAY, epoch_ms, parse_cutoff_ms
 Cutoff = str | _dt.datetime | _dt.date
 
 
+def year_at_least(time_col: str, year: int) -> Column:
+    """Cheap necessary condition for a valid time in ``year`` or later: after the
+    leading white space the parser skips, the text starts with a year >= ``year``.
+
+    It is checked before the full parse, so rows from earlier years (most of a long
+    history) never reach the regular expression. Non-digit text passes and is left
+    to the parse.
+    """
+    lead = F.expr(f"substring(TRIM(LEADING ' \\t\\n\\u000B\\f\\r' FROM `{time_col}`), 1, 4)")
+    return lead >= F.lit(f"{year:04d}")
+
+
+def _after(time_col: str, cut_ms: int) -> Column:
+    year = _dt.datetime.fromtimestamp(cut_ms / 1000, _dt.timezone.utc).year
+    return F.coalesce(year_at_least(time_col, year) & (epoch_ms(time_col) > F.lit(cut_ms)), F.lit(False))
+
+
 def changed_since(since: Cutoff, updated: str = "updated_at", created: str = "created_at") -> Column:
     """True when ``updated`` or ``created`` is a valid moment strictly after ``since``."""
-    cut = F.lit(parse_cutoff_ms(since))
-    return F.coalesce(epoch_ms(updated) > cut, F.lit(False)) | F.coalesce(
-        epoch_ms(created) > cut, F.lit(False)
-    )
+    cut = parse_cutoff_ms(since)
+    return _after(updated, cut) | _after(created, cut)
 
 
 def filter_changed_since(
@@ -33,7 +48,7 @@ def filter_changed_since(
 
 def filter_occurred_since(df: DataFrame, time_col: str, since: Cutoff) -> DataFrame:
     """Rows whose single event time is a valid moment strictly after the cutoff."""
-    return df.where(epoch_ms(time_col) > F.lit(parse_cutoff_ms(since)))
+    return df.where(_after(time_col, parse_cutoff_ms(since)))
 
 
 def recent_days_range(as_of: _dt.date | str, days: int) -> tuple[int, int]:
@@ -52,7 +67,8 @@ def filter_recent_days(
     bounds are plain comparisons."""
     lo, hi = recent_days_range(as_of, days)
     ms = epoch_ms(time_col)
-    return df.where((ms >= F.lit(lo)) & (ms < F.lit(hi)))
+    first_year = _dt.datetime.fromtimestamp(lo / 1000, _dt.timezone.utc).year
+    return df.where(year_at_least(time_col, first_year) & (ms >= F.lit(lo)) & (ms < F.lit(hi)))
 
 
 def since_yesterday(as_of: _dt.date | str) -> _dt.datetime:
