@@ -74,3 +74,17 @@ def test_incremental_with_early_cutoff_equals_full_on_valid_rows(spark, sf):
         features.filter_changed_since(raw, "1970-01-02 00:00:00"), features.CHECKINS
     )
     assert full.exceptAll(early).count() == 0 and early.exceptAll(full).count() == 0
+
+
+def test_partition_read_prunes_partitioned_folders(spark, sf, scratch):
+    from userprism.sources.catalog import read_partition
+    from userprism.sources.exports import EXPORT_SCHEMAS
+
+    path = os.path.join(scratch, "purchases")
+    read_export(spark, sf, "member_purchases").write.partitionBy("statdate").parquet(path)
+    day = read_export(spark, sf, "member_purchases").groupBy("statdate").count().orderBy("statdate").first()[0]
+    df = read_partition(spark, path, day, EXPORT_SCHEMAS["member_purchases"])
+    plan = _plan(df)
+    assert "PartitionFilters: [isnotnull(statdate" in plan and f"(statdate#" in plan
+    assert df.count() == read_export(spark, sf, "member_purchases").where(F.col("statdate") == day).count()
+    assert dict(df.dtypes)["statdate"] == "string"
