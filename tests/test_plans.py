@@ -88,3 +88,20 @@ def test_partition_read_prunes_partitioned_folders(spark, sf, scratch):
     assert "PartitionFilters: [isnotnull(statdate" in plan and f"(statdate#" in plan
     assert df.count() == read_export(spark, sf, "member_purchases").where(F.col("statdate") == day).count()
     assert dict(df.dtypes)["statdate"] == "string"
+
+
+@pytest.mark.parametrize("zone", ["America/Los_Angeles", "Asia/Shanghai"])
+def test_results_do_not_depend_on_the_session_time_zone(spark, sf, zone):
+    from userprism.plans import activity, orders
+    from tests.conftest import assert_matches_sql
+
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        assert_matches_sql(products.product_view_sessions(spark, sf), sf, products.PRODUCT_VIEW_SESSIONS_SQL)
+        assert_matches_sql(activity.tenant_daily_activity(spark, sf), sf, activity.TENANT_DAILY_ACTIVITY_SQL)
+        assert_matches_sql(orders.conform_shop_orders(spark, sf), sf, orders.CONFORM_SHOP_ORDERS_SQL)
+        assert_matches_sql(
+            features.order_profile_full(spark, sf), sf, features.ORDER_PROFILE_FULL_SQL
+        )
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
