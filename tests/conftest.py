@@ -8,6 +8,7 @@ import decimal
 import math
 import os
 import tempfile
+import time
 from collections import Counter
 
 import duckdb
@@ -16,6 +17,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from userprism.sources.exports import RAW_TABLES, export_path
 
+# Collected timestamps become naive local datetimes; the expected results are UTC.
+os.environ["TZ"] = "UTC"
+time.tzset()
+
 
 @pytest.fixture(scope="session")
 def data_root() -> str:
