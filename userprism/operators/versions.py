@@ -18,7 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def _ordered_row(df: DataFrame, order: Sequence[Column]) -> Column:
+def ordered_row(df: DataFrame, order: Sequence[Column]) -> Column:
+    """A struct of the order columns followed by the whole row, for ``max``/``min``."""
     keys = [c.alias(f"_o{i}") for i, c in enumerate(order)]
     row = F.struct(*[F.col(c) for c in df.columns]).alias("_row")
     return F.struct(*keys, row)
@@ -26,7 +27,7 @@ def _ordered_row(df: DataFrame, order: Sequence[Column]) -> Column:
 
 def latest_version(df: DataFrame, key: Sequence[str], order: Sequence[Column]) -> DataFrame:
     """One row per key: the greatest row by ``order`` (then by all columns)."""
-    best = df.groupBy(*key).agg(F.max(_ordered_row(df, order)).alias("_best"))
+    best = df.groupBy(*key).agg(F.max(ordered_row(df, order)).alias("_best"))
     return best.select(*[F.col("_best._row")[c].alias(c) for c in df.columns])
 
 
@@ -35,7 +36,7 @@ def first_and_latest_version(
 ) -> DataFrame:
     """Per key, struct columns ``first`` and ``latest`` holding the least and greatest
     rows by ``order``, from one grouped pass."""
-    ordered = _ordered_row(df, order)
+    ordered = ordered_row(df, order)
     agg = df.groupBy(*key).agg(F.min(ordered).alias("_first"), F.max(ordered).alias("_latest"))
     return agg.select(
         *key, F.col("_first._row").alias("first"), F.col("_latest._row").alias("latest")

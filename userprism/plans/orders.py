@@ -25,9 +25,9 @@ ORDER_COLUMNS = (
     "use_collection", "goods_type", "ship_state", "created_at", "updated_at", "statdate",
 )
 
-# Version order of an order: update time (invalid as 0), load day, then every
-# remaining column, greatest first, nulls lowest.
-def _version_order() -> list:
+def order_version_keys() -> list:
+    """Version order of an order row: update time (invalid as 0), load day, then every
+    remaining column; the greatest is current, nulls lowest."""
     return [
         F.coalesce(epoch_ms("updated_at"), F.lit(0).cast("bigint")),
         F.col("statdate"),
@@ -51,7 +51,7 @@ def conform_orders(orders: DataFrame) -> DataFrame:
 
 def current_orders(orders: DataFrame) -> DataFrame:
     """One row per order id: its current version, all columns unchanged."""
-    return latest_version(orders, ["order_id"], _version_order())
+    return latest_version(orders, ["order_id"], order_version_keys())
 
 
 def paid_current_orders(orders: DataFrame) -> DataFrame:
@@ -131,7 +131,7 @@ def tenant_daily_revenue(spark: SparkSession, root: str) -> DataFrame:
 def newly_paid_orders(spark: SparkSession, root: str) -> DataFrame:
     """Orders first delivered unpaid whose current version is paid."""
     orders = read_export(spark, root, "shop_orders")
-    versions = first_and_latest_version(orders, ["order_id"], _version_order())
+    versions = first_and_latest_version(orders, ["order_id"], order_version_keys())
     first_paid = is_paid(*[f"first.{c}" for c in ("order_state", "settle_status", "use_collection", "goods_type", "ship_state")])
     last_paid = is_paid(*[f"latest.{c}" for c in ("order_state", "settle_status", "use_collection", "goods_type", "ship_state")])
     return versions.where(~first_paid & last_paid).select(

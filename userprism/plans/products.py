@@ -37,11 +37,11 @@ def _order_product_entries(orders: DataFrame) -> DataFrame:
     """(app_id, product_id, user_id, paid) per order: one entry for its current
     version and one per (tenant, product) any of its versions named, from a single
     grouped pass over the export."""
-    from userprism.operators.versions import _ordered_row
-    from userprism.plans.orders import _version_order
+    from userprism.operators.versions import ordered_row
+    from userprism.plans.orders import order_version_keys
 
     per_order = orders.groupBy("order_id").agg(
-        F.max(_ordered_row(orders, _version_order())).alias("_best"),
+        F.max(ordered_row(orders, order_version_keys())).alias("_best"),
         F.collect_set(F.struct("app_id", "product_id")).alias("_seen"),
     )
     cur = F.col("_best._row")
