@@ -10,7 +10,8 @@ from userprism.functions.times import duckdb_epoch_ms as _ms
 from userprism.functions.times import epoch_ms
 from userprism.operators.ranking import top_k_with_ties
 from userprism.operators.sessions import SESSION_START, session_summaries
-from userprism.plans.orders import _CURRENT, _PAID
+from userprism.operators.versions import ordered_row
+from userprism.plans.orders import _CURRENT, _PAID, order_version_keys
 from userprism.sources.exports import read_export
 
 SESSION_GAP_MS = 1_800_000
@@ -37,9 +38,6 @@ def _order_product_entries(orders: DataFrame) -> DataFrame:
     """(app_id, product_id, user_id, paid) per order: one entry for its current
     version and one per (tenant, product) any of its versions named, from a single
     grouped pass over the export."""
-    from userprism.operators.versions import ordered_row
-    from userprism.plans.orders import order_version_keys
-
     per_order = orders.groupBy("order_id").agg(
         F.max(ordered_row(orders, order_version_keys())).alias("_best"),
         F.collect_set(F.struct("app_id", "product_id")).alias("_seen"),
