@@ -154,3 +154,14 @@ def test_refresh_changed_features_equals_full_tables(spark, sf, scratch):
     assert_matches_sql(stored.select("app_id", "user_id", "id", "exercise_id"), sf, features.EXERCISES_FULL_SQL)
     stored = spark.read.parquet(os.path.join(root_out, "membership"))
     assert_matches_sql(stored.select("app_id", "user_id", "id", "svip_expire_at"), sf, features.MEMBERSHIP_FULL_SQL)
+
+
+def test_refresh_all_into_a_catalog_database(spark, sf):
+    spark.sql("CREATE DATABASE IF NOT EXISTS userprism_test_db")
+    try:
+        summary = {r.feature: r.user_keys for r in refresh.refresh_all_features(spark, sf, "userprism_test_db").collect()}
+        assert summary["membership"] == spark.table("userprism_test_db.membership").count() > 0
+        assert_matches_sql(spark.table("userprism_test_db.membership").select("app_id", "user_id", "id", "svip_expire_at"),
+                           sf, features.MEMBERSHIP_FULL_SQL)
+    finally:
+        spark.sql("DROP DATABASE IF EXISTS userprism_test_db CASCADE")

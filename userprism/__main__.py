@@ -26,7 +26,12 @@ def main(argv: list[str] | None = None) -> int:
     for name in ("refresh-all", "refresh-changed", "snapshot", "backfill"):
         p = sub.add_parser(name)
         p.add_argument("--root", required=True, help="folder holding <export>.parquet")
-        p.add_argument("--target", required=True, help="published table folder or name")
+        p.add_argument(
+            "--target",
+            required=True,
+            help="published folder (refresh-changed, backfill), folder or database (refresh-all), "
+            "folder or table (snapshot)",
+        )
         if name == "refresh-changed":
             p.add_argument("--loaded-through", required=True, help="last load day already published")
         if name == "snapshot":
