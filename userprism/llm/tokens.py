@@ -25,6 +25,8 @@ import pyarrow.compute as pc
 # Marks that the tokenizer splits from a letter before them.
 CLOSING = string.punctuation
 LONGEST_KEPT = 64
+# Texts looked up at a time, which bounds the memory that their pieces take.
+SLICE = 2000
 # Marks the first piece of a text, which has no blank before it.
 FIRST = "\x1e"
 
@@ -42,7 +44,7 @@ class PieceTokenizer:
     ``frequent`` may hold known values of common pieces; it is never evicted.
     """
 
-    def __init__(self, path: str, counts: bool = False, room: int = 600_000):
+    def __init__(self, path: str, counts: bool = False, room: int = 250_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
@@ -129,18 +131,21 @@ class PieceTokenizer:
 
     def count(self, texts: pa.Array) -> np.ndarray:
         """Number of tokens of each text; no text may be null."""
-        if not len(texts):
-            return np.zeros(0, np.int64)
+        parts = [self._counts(texts.slice(at, SLICE)) for at in range(0, len(texts), SLICE)]
+        return np.concatenate([np.zeros(0, np.int64), *parts])
+
+    def ids(self, texts: pa.Array) -> list[np.ndarray]:
+        """Token ids of each text as unsigned 32-bit integers; no text may be null."""
+        return [x for at in range(0, len(texts), SLICE) for x in self._id_lists(texts.slice(at, SLICE))]
+
+    def _counts(self, texts: pa.Array) -> np.ndarray:
         values, codes, offsets, whole = self._looked_up(texts)
         counts = np.add.reduceat(np.array(values, np.int64)[codes], offsets[:-1])
         for i in np.flatnonzero(whole):
             counts[i] = len(self._encode(texts[i].as_py()))
         return counts
 
-    def ids(self, texts: pa.Array) -> list[np.ndarray]:
-        """Token ids of each text as unsigned 32-bit integers; no text may be null."""
-        if not len(texts):
-            return []
+    def _id_lists(self, texts: pa.Array) -> list[np.ndarray]:
         values, codes, offsets, whole = self._looked_up(texts)
         joined = pa.array(values, pa.large_binary()).take(pa.array(codes))
         ends = np.frombuffer(joined.buffers()[1], np.int64)[joined.offset : joined.offset + len(joined) + 1] // 4
