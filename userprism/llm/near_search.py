@@ -20,6 +20,9 @@ from pyspark.sql import functions as F
 from userprism.llm.vectors import best_of, matrices, ranked
 from userprism.session import materialize
 
+# A vector goes to this many lists at most.
+HOMES = 8
+
 
 def unit(rows: np.ndarray) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
@@ -74,6 +77,23 @@ class CentroidGraph:
                     best = min(best, x)
         return [i for i, d in seen.items() if d <= ratio * best]
 
+    def needed_reach(self, sample: np.ndarray, boundary: float, most: int, k: int, recall: float, queries: int = 500) -> float:
+        """The ratio at which queries read a ``recall`` share of their neighbours' lists, by the sample.
+
+        Neighbours within the sample are farther than those among all vectors, so the
+        ratio is on the safe side.
+        """
+        step = max(1, len(sample) // queries)
+        near = sample[::step] @ sample.T
+        near[np.arange(len(near)), np.arange(len(near)) * step] = -np.inf
+        found = np.argsort(-near, axis=1, kind="stable")[:, : min(k, len(sample) - 1)]
+        row, home = self.homes(sample, boundary, most)
+        first = np.searchsorted(row, np.arange(len(sample) + 1))
+        away = self.distances(sample[::step])
+        least = np.maximum(away.min(1), 1e-9)
+        ratios = [away[q, home[first[i] : first[i + 1]]].min() / least[q] for q, ids in enumerate(found) for i in ids]
+        return float(np.quantile(ratios, recall)) if ratios else 1.0
+
 
 def best_cosines(
     query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, rows: np.ndarray, k: int
@@ -96,7 +116,7 @@ def search_nearest(
     sample: int = 20_000,
     list_size: int = 400,
     boundary: float = 1.06,
-    reach: float = 1.22,
+    recall: float = 0.95,
     part: int = 20_000,
 ) -> DataFrame:
     """``query_id``, ``rank`` (from 1), ``vec_id`` and ``score`` (cosine) of each query's ``k`` nearest found.
@@ -105,7 +125,8 @@ def search_nearest(
     fitted on up to ``sample`` of them (those with the smallest hashes), about one for
     each ``list_size`` vectors and at most a tenth of the sample. Vectors within
     ``boundary`` times the distance to their nearest centroid go to other lists too;
-    queries read all lists within ``reach`` times theirs. Ties go to the smaller
+    queries read all lists within the ratio of theirs that finds a ``recall`` share of the
+    sample's own neighbours. Ties go to the smaller
     ``vec_id``. Vectors that are null, zero or hold a null or non-finite component take
     no part, nor do those whose dimension isn't the sample's most common one, or rows
     without an id. Other columns are ignored.
@@ -120,7 +141,9 @@ def search_nearest(
     rows = rows[np.linalg.norm(rows, axis=1) > 0]
     if not len(rows):
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    shared = spark.sparkContext.broadcast(CentroidGraph(unit(rows), max(1, min(total // list_size, sample // 10))))
+    graph = CentroidGraph(unit(rows), max(1, min(total // list_size, sample // 10)))
+    reach = graph.needed_reach(unit(rows), boundary, HOMES, k, recall)
+    shared = spark.sparkContext.broadcast(graph)
 
     def dealt(frame: DataFrame, lists) -> DataFrame:
         """Rows with each of their lists."""
@@ -142,7 +165,7 @@ def search_nearest(
         found = [graph.route(row, reach) for row in rows]
         return np.repeat(np.arange(len(rows)), [len(x) for x in found]), np.concatenate(found)
 
-    postings = materialize(dealt(vectors, lambda graph, rows: graph.homes(rows, boundary, 8)), "posting-lists")
+    postings = materialize(dealt(vectors, lambda graph, rows: graph.homes(rows, boundary, HOMES)), "posting-lists")
     # One row per list, of which there are at most a tenth of the sample.
     parts = postings.groupBy("home").agg(F.ceil(F.count("*") / part).cast("int").alias("parts"))
     parts = F.broadcast(materialize(parts, "posting-parts"))

@@ -4,7 +4,7 @@ Labels belong to documents, so tokens are labelled first: a word or word beginni
 significantly many toxic documents and hardly any others contain marks its tokens as
 toxic. The field learns from these tokens which words and neighbourhoods are toxic.
 Forward-backward marginals then give each token's probability; a logistic function of
-their sum and maximum, fitted on the same documents, gives the document's score.
+their sum, the likeliest one's odds and the text's length, fitted on the same documents, gives the document's score.
 """
 
 from __future__ import annotations
@@ -88,15 +88,17 @@ class ToxicSpans:
         self.weights: dict[str, float] = {}
         self.steps = np.zeros((2, 2))
         self.bias = -4.0
-        self.document = np.array([-3.0, 1.0, 1.0])
+        self.document = np.array([-3.0, 1.0, 1.0, 0.0])
         self.known: dict[str, float] = {}
         telling = telling_features(texts, labels)
         tokens, toxic, starts = [], [], []
         for text, label in zip(texts, labels.tolist()):
             words = text.split()
-            marks = [bool(label) and any(f in telling for w in token_words(t) for f in features(w)) for t in words]
-            # Sentences around toxic tokens, and the beginning of other texts, teach the field.
-            near = {j for i, m in enumerate(marks) if m for j in range(max(0, i - 5), min(len(words), i + 6))} or range(min(len(words), 60))
+            told = [any(f in telling for w in token_words(t) for f in features(w)) for t in words]
+            marks = [bool(label) and t for t in told]
+            # What surrounds telling tokens teaches the field, in clean texts too; of other
+            # texts their beginning does.
+            near = {j for i, m in enumerate(told) if m for j in range(max(0, i - 5), min(len(words), i + 6))} or range(min(len(words), 60))
             last = None
             for i in sorted(near):
                 tokens.append(words[i])
@@ -131,11 +133,11 @@ class ToxicSpans:
         self.bias = float(bias)
 
     def _fit_document(self, texts: list[str], labels: np.ndarray, rounds: int = 300) -> None:
-        found = self._summary(*self.tag(pa.array(texts, pa.large_string()))[:2]) if texts else np.zeros((0, 2))
+        found = self._summary(*self.tag(pa.array(texts, pa.large_string()))[:2]) if texts else np.zeros((0, 3))
         x = np.column_stack([np.ones(len(found)), found])
         for _ in range(rounds if 0 < labels.sum() < len(labels) else 0):
             p = 1 / (1 + np.exp(-np.clip(x @ self.document, -30, 30)))
-            bend = (x * (p * (1 - p))[:, None]).T @ x + 0.05 * np.eye(3)
+            bend = (x * (p * (1 - p))[:, None]).T @ x + 0.05 * np.eye(4)
             self.document += 0.5 * np.linalg.solve(bend, x.T @ (labels - p) - 0.05 * self.document)
 
     def _score(self, token: str) -> float:
@@ -160,8 +162,9 @@ class ToxicSpans:
 
     @staticmethod
     def _summary(chances: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """Logarithm of the expected number of toxic tokens, and the largest probability."""
-        return np.column_stack([np.log1p(np.add.reduceat(chances, offsets[:-1])), np.maximum.reduceat(chances, offsets[:-1])])
+        """Logarithms of the expected number of toxic tokens, of the likeliest one's odds and of the text's length."""
+        most = np.clip(np.maximum.reduceat(chances, offsets[:-1]), 0.002, 0.998)
+        return np.column_stack([np.log1p(np.add.reduceat(chances, offsets[:-1])), np.log(most / (1 - most)), np.log(np.diff(offsets)) - 5])
 
     def judge(self, texts: pa.Array) -> tuple[np.ndarray, list[list[dict]]]:
         """Each text's score and the places of its toxic tokens; no text may be null."""
