@@ -40,7 +40,7 @@ def test_recommendations_match_brute_force(spark):
         ("t", "d", "c1", 2.0, False),
     ]
     held = spark.createDataFrame(rows, "app_id string, user_id string, item string, weight double, is_product boolean")
-    got = {(r.user_id, r.product_id): r.score for r in models.recommend_from_interactions(held, k_related=10, n=10).collect()}
+    got = {(r.user_id, r.product_id): r.score for r in models.recommend_from_interactions(held, n=10).collect()}
     owners = defaultdict(set)
     for _, u, i, _, _ in rows:
         owners[i].add(u)

@@ -34,10 +34,10 @@ def top_co_occurring(
     tenant: str,
     owner: str,
     item: str,
-    k: int = 5,
+    k: int | None = 5,
     max_items: int = 50,
 ) -> DataFrame:
-    """(tenant, item, related_item, co, rank) with co >= 1 and rank <= k.
+    """(tenant, item, related_item, co, rank) with co >= 1 and rank <= k (None: every rank).
 
     ``holdings`` has one row per (tenant, owner, item), all non-null; repeats allowed.
     """
@@ -119,7 +119,7 @@ def top_co_occurring(
     )
     ranked = per_value.withColumn(
         "rank", (F.coalesce(F.sum("mult").over(above), F.lit(0)) + 1).cast("int")
-    ).where((F.col("rank") <= k) & (F.col("co") >= 1)).select(tenant, "p", "co", "rank")
+    ).where((F.lit(k is None) | (F.col("rank") <= F.lit(k))) & (F.col("co") >= 1)).select(tenant, "p", "co", "rank")
 
     explicit_out = explicit.join(ranked, [tenant, "p", "co"]).select(tenant, "p", "q", "co", "rank")
     members = items.select(tenant, F.col(item).alias("q"), F.col("sig_id"))

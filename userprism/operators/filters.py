@@ -24,7 +24,7 @@ def year_at_least(time_col: str, year: int) -> Column:
     history) never reach the regular expression. Non-digit text passes and is left
     to the parse.
     """
-    lead = F.expr(f"substring(TRIM(LEADING ' \\t\\n\\u000B\\f\\r' FROM `{time_col}`), 1, 4)")
+    lead = F.expr(f"substring(TRIM(LEADING ' \\t\\n\\u000B\\u000C\\r' FROM `{time_col}`), 1, 4)")
     return lead >= F.lit(f"{year:04d}")
 
 

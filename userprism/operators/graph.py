@@ -39,7 +39,6 @@ def connected_components(
     nodes: DataFrame,
     edges: DataFrame,
     node: str = "node",
-    max_rounds: int = 100,
 ) -> DataFrame:
     """(node, label) where label is the least node of the node's component.
 
@@ -49,7 +48,7 @@ def connected_components(
     loops = nodes.select(F.col(node).alias("src"), F.col(node).alias("dst"))
     edges = cut_lineage(edges.where(F.col("src") != F.col("dst")).unionByName(loops).distinct())
     labels = cut_lineage(loops.select(F.col("src").alias("node"), F.col("dst").alias("label")).distinct())
-    for _ in range(max_rounds):
+    while True:
         # Self-loops make every node offer its own label as well as its neighbours'.
         offered = edges.join(labels, edges["dst"] == labels["node"]).select(
             edges["src"].alias("node"), labels["label"].alias("label")
@@ -68,7 +67,4 @@ def connected_components(
         )
         labels = new_labels
         if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not settle in {max_rounds} rounds")
-    return labels
+            return labels

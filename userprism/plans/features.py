@@ -103,7 +103,7 @@ def _orders_prepare(df: DataFrame) -> DataFrame:
     return typed.select(
         "*",
         F.coalesce("o_tv", F.lit(0).cast("bigint")).alias("o_t0"),
-        F.coalesce(F.col("o_price").try_cast("bigint"), F.lit(0).cast("bigint")).alias("o_ptrunc"),
+        F.coalesce(F.when(F.col("o_price") < 0, F.ceil("o_price")).otherwise(F.floor("o_price")), F.lit(0)).cast("decimal(38,0)").alias("o_ptrunc"),
     )
 
 

@@ -213,13 +213,13 @@ def interactions(spark: SparkSession, root: str) -> DataFrame:
     return rows.groupBy(*KEY, "item").agg(F.max("w").alias("weight"), F.max("is_product").alias("is_product"))
 
 
-def recommend_from_interactions(held: DataFrame, k_related: int = 10, n: int = 10, max_items: int = 1000) -> DataFrame:
+def recommend_from_interactions(held: DataFrame, n: int = 10, max_items: int = 1000) -> DataFrame:
     """Item-based collaborative filtering: score(u, q) = sum over the user's items p of
-    weight(u, p) * co(p, q), over q among the ``k_related`` items most co-held with p;
-    items the user already holds are excluded; the top ``n`` products per user."""
+    weight(u, p) * co(p, q), over every product q that shares a user with p; products the
+    user already holds are excluded; the top ``n`` products per user."""
     related = top_co_occurring(
         held.select(F.col("app_id"), F.concat_ws("|", *KEY).alias("_owner"), "item"),
-        "app_id", "_owner", "item", k_related, max_items,
+        "app_id", "_owner", "item", None, max_items,
     )
     products = held.where("is_product").select("app_id", F.col("item").alias("related_item")).distinct()
     candidates = held.join(related, ["app_id", "item"]).join(products, ["app_id", "related_item"], "left_semi")

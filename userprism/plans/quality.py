@@ -127,11 +127,9 @@ def quarantine_invalid_views(spark: SparkSession, root: str, target: str | None
     split = split_invalid_views(read_export(spark, root, "product_views"))
     side = F.when(F.col("reason").isNull(), "clean").otherwise("quarantine").alias("side")
     split.select("*", side).write.mode("overwrite").partitionBy("side").parquet(target)
-    schema = split.schema
-    return (
-        spark.read.schema(schema).parquet(f"{target.rstrip('/')}/side=quarantine")
-        .select(*EXPORT_SCHEMAS["product_views"].names, "reason")
-    )
+    # Read from the parent folder: without an unusable view there is no quarantine folder.
+    stored = spark.read.schema(split.schema.add("side", "string")).parquet(target)
+    return stored.where("side = 'quarantine'").select(*EXPORT_SCHEMAS["product_views"].names, "reason")
 
 
 # -- expected results as DuckDB SQL, used by the tests ----------------------------------------------

@@ -11,19 +11,28 @@ containing ``/`` or a scheme). Every writer replaces exactly what it names:
 * ``merge_by_key``         rows of touched user keys, rewriting only the hash buckets
                            that hold them.
 
-Writers return the target read back, so callers continue from stored data rather
+Every replacement is first computed into a scratch folder, so a job that fails leaves
+the published data as it was. Writers return the target read back, so callers continue from stored data rather
 than from the lineage that produced it.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from userprism.session import scratch_path
+from userprism.session import materialize, staged
 
 BUCKET_COLUMN = "key_bucket"
+# Stored with every row of a merge target: the number of buckets it was laid out with.
+BUCKETS_COLUMN = "key_buckets"
+# Values are written as they are; line ends other than \n are data. Quotes are doubled.
+CSV_OPTIONS = {
+    "header": True, "escape": '"', "emptyValue": "", "lineSep": "\n",
+    "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False,
+}
 
 
 def is_path(target: str) -> bool:
@@ -41,13 +50,15 @@ def overwrite_table(
     """
     columns = df.columns
     if is_path(target):
-        df.write.mode("overwrite").format(fmt).save(target)
+        with staged(df, "table") as ready:
+            ready.write.mode("overwrite").format(fmt).save(target)
         return spark.read.format(fmt).load(target).select(*columns)
     if spark.catalog.tableExists(target):
         existing = spark.table(target).columns
         if sorted(existing) != sorted(columns):
             raise ValueError(f"{target} has columns {existing}, result has {columns}")
-        df.select(*existing).write.insertInto(target, overwrite=True)
+        with staged(df.select(*existing), "table") as ready:
+            ready.write.insertInto(target, overwrite=True)
     else:
         df.write.mode("overwrite").format(fmt).saveAsTable(target)
     return spark.table(target).select(*columns)
@@ -84,7 +95,8 @@ def overwrite_partition(
     data = df.drop(partition) if partition in df.columns else df
     out_schema = data.schema
     if is_path(target):
-        data.write.mode("overwrite").parquet(f"{target.rstrip('/')}/{partition}={value}")
+        with staged(data, "partition") as ready:
+            ready.write.mode("overwrite").parquet(f"{target.rstrip('/')}/{partition}={value}")
         return read_partitioned(spark, target, out_schema, partition)
     if not spark.catalog.tableExists(target):
         cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in out_schema.fields)
@@ -94,19 +106,23 @@ def overwrite_partition(
         )
     existing = [c for c in spark.table(target).columns if c != partition]
     view = f"userprism_partition_{abs(hash((target, value)))}"
-    data.select(*existing).createOrReplaceTempView(view)
-    spark.sql(
-        f"INSERT OVERWRITE TABLE {target} PARTITION (`{partition}` = :value) SELECT * FROM {view}",
-        args={"value": value},
-    )
-    spark.catalog.dropTempView(view)
+    with staged(data.select(*existing), "partition") as ready:
+        ready.createOrReplaceTempView(view)
+        spark.sql(
+            f"INSERT OVERWRITE TABLE {target} PARTITION (`{partition}` = :value) SELECT * FROM {view}",
+            args={"value": value},
+        )
+        spark.catalog.dropTempView(view)
     return spark.table(target)
 
 
 def overwrite_csv(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     """Replace a CSV folder with ``df`` and a header line; lists become JSON text.
 
-    CSV reads empty text back as null, so null and ``''`` are not distinguished.
+    White space, quotes, backslashes and line ends inside values come back unchanged: a
+    value that holds a quote or a line end is quoted, a quote in it is doubled, and
+    readers need ``multiLine``. CSV reads empty text back as null, so null and ``''`` are
+    not distinguished.
     """
     cols = [
         F.to_json(F.col(f.name)).alias(f.name)
@@ -114,9 +130,10 @@ def overwrite_csv(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
         else F.col(f.name)
         for f in df.schema.fields
     ]
-    df.select(*cols).write.mode("overwrite").option("header", True).csv(path)
+    with staged(df.select(*cols), "csv") as ready:
+        ready.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
     schema = T.StructType([T.StructField(c, T.StringType(), True) for c in df.columns])
-    return spark.read.schema(schema).option("header", True).csv(path)
+    return spark.read.schema(schema).options(multiLine=True, **CSV_OPTIONS).csv(path)
 
 
 def key_bucket(keys: tuple[str, ...], buckets: int) -> F.Column:
@@ -133,45 +150,37 @@ def merge_by_key(
 ) -> DataFrame:
     """Replace the rows of every key in ``updates`` and add new keys; others stay.
 
-    The target is a path laid out by ``key_bucket`` partitions. Only buckets holding
-    a touched key are read and rewritten (dynamic partition overwrite), through a
-    staged copy so the target is never read and written by the same job. ``updates``
+    The target is a path laid out by ``key_bucket`` partitions; ``buckets`` counts for a
+    new target, an existing one keeps the number it was laid out with. Only buckets
+    holding a touched key are read and rewritten (dynamic partition overwrite), through
+    a staged copy so the target is never read and written by the same job. ``updates``
     must hold complete rows for its keys, which makes a rerun give the same table.
     Keys compare null-safely. Returns the whole target read back, without buckets.
     """
     columns = updates.columns
-    upd = updates.withColumn(BUCKET_COLUMN, key_bucket(keys, buckets))
-    touched = upd.select(BUCKET_COLUMN).distinct()
+    updates = materialize(updates, "merge-updates")
+    laid_out = T.StructType([*updates.schema.fields, T.StructField(BUCKETS_COLUMN, T.IntegerType()), T.StructField(BUCKET_COLUMN, T.IntegerType())])
     try:
-        current = spark.read.parquet(target)
-        exists = True
-    except Exception as exc:  # a missing target starts empty
-        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
+        current = spark.read.schema(laid_out).parquet(target)
+        stored = current.select(BUCKETS_COLUMN).first()
+    except AnalysisException as exc:  # a missing target starts empty
+        if exc.getCondition() != "PATH_NOT_FOUND":
             raise
-        exists = False
-    if exists:
-        old = current.join(touched, BUCKET_COLUMN, "left_semi")
+        stored = None
+    # A first write that broke off leaves a folder without rows, which is empty too.
+    buckets = stored[0] if stored else buckets
+    upd = updates.withColumns({BUCKETS_COLUMN: F.lit(buckets), BUCKET_COLUMN: key_bucket(keys, buckets)})
+    merged = upd
+    if stored:
+        # At most ``buckets`` numbers, so the scan reads only the folders it needs.
+        touched = [row[0] for row in upd.select(BUCKET_COLUMN).distinct().collect()]
+        old = current.where(F.col(BUCKET_COLUMN).isin(touched))
         cond = [old[k].eqNullSafe(upd[k]) for k in keys]
-        kept = old.join(upd.select(*keys), cond, "left_anti")
-        merged = kept.select(*columns, BUCKET_COLUMN).unionByName(upd.select(*columns, BUCKET_COLUMN))
-    else:
-        # Nothing to read back from: write the new table directly.
-        upd.select(*columns, BUCKET_COLUMN).hint("rebalance", BUCKET_COLUMN).write.partitionBy(
-            BUCKET_COLUMN
-        ).parquet(target)
-        return spark.read.parquet(target).select(*columns)
-    staging = scratch_path(spark, "merge-staging")
-    # Rebalancing by bucket before the partitioned writes clusters each bucket into
-    # few files; adaptive execution splits a bucket that is too big for one task.
-    merged.hint("rebalance", BUCKET_COLUMN).write.mode("overwrite").partitionBy(BUCKET_COLUMN).parquet(
-        staging
-    )
-    (
-        spark.read.parquet(staging)
-        .hint("rebalance", BUCKET_COLUMN)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BUCKET_COLUMN)
-        .parquet(target)
-    )
-    return spark.read.parquet(target).select(*columns)
+        merged = old.join(upd.select(*keys), cond, "left_anti").unionByName(upd)
+    with staged(merged, "merge") as ready:
+        # Rebalancing by bucket clusters each bucket into few files; adaptive execution
+        # splits a bucket that is too big for one task.
+        ready.hint("rebalance", BUCKET_COLUMN).write.mode("overwrite").option(
+            "partitionOverwriteMode", "dynamic"
+        ).partitionBy(BUCKET_COLUMN).parquet(target)
+    return spark.read.schema(laid_out).parquet(target).select(*columns)
