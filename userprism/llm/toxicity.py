@@ -180,7 +180,7 @@ class ToxicSpans:
         return scores, spans
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, text: str = "text", examples: int = 3000) -> ToxicSpans:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, text: str = "text", examples: int = 2000) -> ToxicSpans:
     """A model fitted on up to ``examples`` toxic and as many clean labelled documents.
 
     ``labels`` has ``doc_id`` and ``toxic`` (0 or 1; other values are ignored). The
