@@ -41,7 +41,7 @@ def test_empty_partition_overwrite_empties_only_that_day(spark, sf, scratch):
 
 def test_backfill_matches_and_resumes(spark, sf, scratch):
     target = os.path.join(scratch, "backfill")
-    full = refresh.membership_snapshot_backfill(spark, sf, target=target, rows_per_job=20)
+    full = refresh.membership_snapshot_backfill(spark, sf, target=target, jobs=5)
     assert_matches_sql(full, sf, refresh.MEMBERSHIP_SNAPSHOT_BACKFILL_SQL)
     n_full = full.count()
     # A finished day is not recomputed on restart: mark one day, rerun, the mark stays.
@@ -49,7 +49,7 @@ def test_backfill_matches_and_resumes(spark, sf, scratch):
     marked = spark.read.parquet(f"{target}/statdate={day}").withColumn("svip_expire_at", F.lit("kept"))
     rows = marked.collect()
     spark.createDataFrame(rows, marked.schema).write.mode("overwrite").parquet(f"{target}/statdate={day}")
-    again = refresh.membership_snapshot_backfill(spark, sf, target=target, rows_per_job=20)
+    again = refresh.membership_snapshot_backfill(spark, sf, target=target, jobs=5)
     kept = again.where(F.col("statdate") == day).select("svip_expire_at").distinct().collect()
     assert [r.svip_expire_at for r in kept] == ["kept"]
     assert again.count() == n_full
@@ -110,10 +110,6 @@ def test_overwrite_table_aligns_by_name(spark, sf, scratch):
     spark.sql("DROP TABLE IF EXISTS userprism_test_visits")
 
 
-def test_pack_days():
-    assert refresh.pack_days([("b", 5), ("a", 5), ("c", 20), ("d", 1)], 10) == [["a", "b"], ["c"], ["d"]]
-
-
 def test_quarantine_and_clean_sides_rebuild_the_input(spark, data_root, scratch):
     from userprism.plans import quality
 

@@ -252,9 +252,10 @@ USER_ATTRIBUTE_COLUMNS = (
 )
 
 
-def user_attributes(users: DataFrame) -> DataFrame:
+def user_attributes(users: DataFrame, *also: str) -> DataFrame:
     """User records in the published attribute shape: renamed text columns copied
-    unchanged, plus year, month and day of ``birth`` when it is a real date."""
+    unchanged, plus year, month and day of ``birth`` when it is a real date.
+    Columns named in ``also`` are kept beside them."""
     birth = F.try_to_date(F.col("birth"), "yyyy-MM-dd")
     return users.select(
         "app_id",
@@ -279,6 +280,7 @@ def user_attributes(users: DataFrame) -> DataFrame:
         "industry",
         "company",
         "job",
+        *also,
     )
 
 

@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from userprism.functions.text import clean_sentinel
 from userprism.functions.times import duckdb_epoch_ms as _ms
-from userprism.functions.times import epoch_ms, parse_cutoff_ms
+from userprism.functions.times import MS_PER_DAY, epoch_ms, parse_cutoff_ms, utc_date
 from userprism.operators import aggregates as A
 from userprism.operators.graph import connected_components, star_edges
 from userprism.operators.versions import latest_version
-from userprism.plans.features import MEMBERSHIP, compute_feature, user_attributes
+from userprism.plans.features import MEMBERSHIP, USER_ATTRIBUTE_COLUMNS, compute_feature, user_attributes
 from userprism.sources.exports import EXPORT_SCHEMAS, read_export
 
 
@@ -84,15 +84,72 @@ def favorite_current_state(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def user_attributes_latest(spark: SparkSession, root: str) -> DataFrame:
-    """The most recently updated record per user key, in the published attribute shape."""
-    users = read_export(spark, root, "app_users")
+def _user_record_order() -> list:
+    """Version order of a user record: update time (invalid as 0), load day, id, the rest."""
     rest = [c for c in EXPORT_SCHEMAS["app_users"].names
             if c not in ("id", "app_id", "user_id", "statdate")]
-    order = [F.coalesce(epoch_ms("updated_at"), _zero()), F.col("statdate"), F.col("id")] + [
+    return [F.coalesce(epoch_ms("updated_at"), _zero()), F.col("statdate"), F.col("id")] + [
         F.col(c) for c in rest
     ]
-    return user_attributes(latest_version(users, ["app_id", "user_id"], order))
+
+
+def user_attributes_latest(spark: SparkSession, root: str) -> DataFrame:
+    """The most recently updated record per user key, in the published attribute shape."""
+    users = read_export(spark, root, "app_users")
+    return user_attributes(latest_version(users, ["app_id", "user_id"], _user_record_order()))
+
+
+def user_attribute_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every state of each user key's attributes with the time it held.
+
+    A record is in force from its update time. Of records with the same time the current
+    version counts, and a record that changes no attribute continues the state before it.
+    Join past events on ``valid_from <= t`` and ``valid_to`` null or later than ``t``.
+    """
+    users = read_export(spark, root, "app_users").withColumn("_from", F.coalesce(epoch_ms("updated_at"), _zero()))
+    versions = user_attributes(
+        latest_version(users, ["app_id", "user_id", "_from"], _user_record_order()), "_from"
+    )
+    by_time = Window.partitionBy("app_id", "user_id").orderBy("_from")
+    state = F.struct(*USER_ATTRIBUTE_COLUMNS)
+    starts = versions.withColumn("_before", F.lag(state).over(by_time)).where(~F.col("_before").eqNullSafe(state))
+    until = F.lead("_from").over(by_time)
+    return starts.select(
+        *USER_ATTRIBUTE_COLUMNS,
+        F.timestamp_millis("_from").alias("valid_from"),
+        F.timestamp_millis(until).alias("valid_to"),
+        until.isNull().alias("is_current"),
+    )
+
+
+def membership_renewals_monthly(
+    spark: SparkSession, root: str, expired_before: str = "2019-12-01 00:00:00", grace_days: int = 30
+) -> DataFrame:
+    """Per tenant and month of expiry: memberships that ran out and how many were renewed.
+
+    A membership is renewed when the same user has another one that expires later and was
+    created at most ``grace_days`` days after the first one's expiry.
+    """
+    order = [F.coalesce(epoch_ms("updated_at"), _zero())] + [
+        F.col(c) for c in ("statdate", "expire_at", "created_at", "app_id", "user_id")
+    ]
+    memberships = latest_version(read_export(spark, root, "member_purchases"), ["id"], order)
+    # One row for each moment of expiry, so a user with very many memberships stays small.
+    expiries = (
+        memberships.select("app_id", "user_id", epoch_ms("expire_at").alias("ends"), epoch_ms("created_at").alias("made"))
+        .where(F.col("ends").isNotNull())
+        .groupBy("app_id", "user_id", "ends")
+        .agg(F.count("*").alias("n"), F.min("made").alias("made"))
+    )
+    later = Window.partitionBy("app_id", "user_id").orderBy(F.desc("ends")).rowsBetween(Window.unboundedPreceding, -1)
+    renewed = F.coalesce(F.min("made").over(later) <= F.col("ends") + grace_days * MS_PER_DAY, F.lit(False))
+    months = (
+        expiries.withColumn("renewed", renewed)
+        .where(F.col("ends") < parse_cutoff_ms(expired_before))
+        .groupBy("app_id", F.trunc(utc_date("ends"), "month").alias("month"))
+        .agg(F.sum("n").alias("expired"), F.coalesce(F.sum(F.when(F.col("renewed"), F.col("n"))), _zero()).alias("renewed"))
+    )
+    return months.withColumn("renewal_rate", F.col("renewed") / F.col("expired"))
 
 
 CLEANED_USER_COLUMNS = (
@@ -240,3 +297,43 @@ sz AS (SELECT g, count(*) AS c FROM lab GROUP BY g)
 SELECT lab.n.a AS app_id, lab.n.u AS user_id, lab.g.a AS group_app_id, lab.g.u AS group_user_id, sz.c AS group_size
 FROM lab JOIN sz ON lab.g = sz.g
 """
+
+USER_ATTRIBUTE_HISTORY_SQL = f"""
+WITH r AS (
+  SELECT *, coalesce({_ms('updated_at')}, 0) AS ms FROM app_users),
+v AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY app_id, user_id, ms ORDER BY statdate DESC NULLS LAST, id DESC NULLS LAST,
+        {', '.join(f'{c} DESC NULLS LAST' for c in _USER_REST)}) AS rn FROM r) WHERE rn = 1),
+a AS (
+  SELECT app_id, user_id, phone, phone_bak AS collection_phone, wx_nickname AS nick_name,
+         wx_name AS real_name, created_at AS user_created_at, extraInt AS user_from,
+         is_seal AS user_identity, wx_account AS wx_id, wx_gender AS gender, age,
+         year(try_strptime(birth, '%Y-%m-%d'))::INT AS birth_year,
+         month(try_strptime(birth, '%Y-%m-%d'))::INT AS birth_month,
+         day(try_strptime(birth, '%Y-%m-%d'))::INT AS birth_day, wx_country AS country,
+         wx_province AS province, wx_city AS city, wx_email, industry, company, job, ms FROM v),
+s AS (
+  SELECT *, row({', '.join(USER_ATTRIBUTE_COLUMNS)}) AS state,
+         row_number() OVER w AS n, lag(row({', '.join(USER_ATTRIBUTE_COLUMNS)})) OVER w AS before
+  FROM a WINDOW w AS (PARTITION BY app_id, user_id ORDER BY ms)),
+k AS (SELECT * FROM s WHERE n = 1 OR state IS DISTINCT FROM before)
+SELECT {', '.join(USER_ATTRIBUTE_COLUMNS)}, make_timestamp(ms * 1000) AS valid_from,
+       make_timestamp(lead(ms) OVER w * 1000) AS valid_to, lead(ms) OVER w IS NULL AS is_current
+FROM k WINDOW w AS (PARTITION BY app_id, user_id ORDER BY ms)
+"""
+
+MEMBERSHIP_RENEWALS_MONTHLY_SQL = f"""
+WITH m AS (
+  SELECT id, app_id, user_id, {_ms('expire_at')} AS ends, {_ms('created_at')} AS made FROM (
+    SELECT *, row_number() OVER (PARTITION BY id ORDER BY coalesce({_ms('updated_at')}, 0) DESC, statdate DESC,
+        expire_at DESC NULLS LAST, created_at DESC NULLS LAST, app_id DESC, user_id DESC) AS rn
+    FROM member_purchases) WHERE rn = 1),
+r AS (
+  SELECT *, EXISTS (SELECT 1 FROM m n WHERE n.app_id = m.app_id AND n.user_id = m.user_id AND n.ends > m.ends
+                    AND n.made <= m.ends + 2592000000) AS renewed
+  FROM m WHERE ends < 1575158400000)
+SELECT app_id, date_trunc('month', make_timestamp(ends * 1000))::DATE AS month, count(*) AS expired,
+       count(*) FILTER (WHERE renewed) AS renewed, count(*) FILTER (WHERE renewed) / count(*) AS renewal_rate
+FROM r GROUP BY ALL
+"""

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from userprism.functions.orders import is_paid, numeric_price
 from userprism.functions.times import duckdb_epoch_ms as _ms
 from userprism.functions.times import epoch_ms, time_moment, utc_date
+from userprism.operators.asof import last_event_before
 from userprism.operators.filters import filter_paid_orders as _paid_rows
 from userprism.operators.versions import first_and_latest_version, latest_version
 from userprism.sources.exports import read_export
@@ -221,3 +222,35 @@ SELECT l.order_id, l.app_id, l.user_id, f.updated_at AS first_updated_at,
 FROM r l JOIN r f ON l.order_id = f.order_id AND f.rn_last = f.n
 WHERE l.rn_last = 1 AND l.paid AND NOT f.paid
 """
+
+
+def order_view_attribution(spark: SparkSession, root: str) -> DataFrame:
+    """Each paid current order with the buyer's last view of that product before it.
+
+    Orders without such a view, or without a valid creation time, keep nulls.
+    """
+    key = ["app_id", "user_id", "product_id"]
+    paid = paid_current_orders(read_export(spark, root, "shop_orders")).select(
+        "order_id", *key, F.col("created_ms").alias("ms")
+    )
+    views = read_export(spark, root, "product_views").select(*key, epoch_ms("visited_at").alias("ms"), "client_type")
+    return last_event_before(paid, views, key, "ms", ["client_type"]).select(
+        "order_id",
+        *key,
+        F.timestamp_millis("last.ms").alias("viewed_at"),
+        F.col("last.client_type").alias("client_type"),
+        ((F.col("ms") - F.col("last.ms")) / 1000).cast("bigint").alias("seconds_to_order"),
+    )
+
+
+ORDER_VIEW_ATTRIBUTION_SQL = f"""
+WITH o AS (SELECT order_id, app_id, user_id, product_id, {_ms('created_at')} AS ms FROM {_CURRENT} c WHERE {_PAID}),
+v AS (SELECT app_id, user_id, product_id, {_ms('visited_at')} AS ms, max(client_type) AS client_type
+      FROM product_views GROUP BY ALL),
+m AS (SELECT o.order_id, max(v.ms) AS seen FROM o JOIN v ON o.app_id = v.app_id AND o.user_id = v.user_id
+      AND o.product_id = v.product_id AND v.ms <= o.ms GROUP BY ALL)
+SELECT o.order_id, o.app_id, o.user_id, o.product_id, make_timestamp(m.seen * 1000) AS viewed_at, v.client_type,
+       (o.ms - m.seen) // 1000 AS seconds_to_order
+FROM o LEFT JOIN m ON o.order_id = m.order_id
+LEFT JOIN v ON o.app_id = v.app_id AND o.user_id = v.user_id AND o.product_id = v.product_id AND v.ms = m.seen
+"""

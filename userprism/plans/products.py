@@ -9,10 +9,11 @@ from userprism.functions.orders import is_paid
 from userprism.functions.times import duckdb_epoch_ms as _ms
 from userprism.functions.times import epoch_ms
 from userprism.operators.coviews import top_co_occurring
+from userprism.operators.filters import filter_occurred_since
 from userprism.operators.ranking import top_k_with_ties
 from userprism.operators.sessions import SESSION_START, session_summaries
 from userprism.operators.versions import ordered_row
-from userprism.plans.orders import _CURRENT, _PAID, order_version_keys
+from userprism.plans.orders import _CURRENT, _PAID, order_version_keys, paid_current_orders
 from userprism.sources.exports import read_export
 
 SESSION_GAP_MS = 1_800_000
@@ -189,3 +190,31 @@ p AS (SELECT a.app_id, a.product_id, b.product_id AS related_product_id, count(*
 SELECT * FROM (SELECT *, (rank() OVER (PARTITION BY app_id, product_id ORDER BY co_viewers DESC))::INT AS rank FROM p)
 WHERE rank <= 5
 """
+
+
+def viewed_not_bought(
+    spark: SparkSession, root: str, since: str = "2019-12-01 00:00:00"
+) -> DataFrame:
+    """Retargeting list: products a user viewed after ``since`` and never bought.
+
+    A paid current order of the same tenant, user and product takes the product off the
+    list, whenever it was placed.
+    """
+    key = ["app_id", "user_id", "product_id"]
+    named = F.col("app_id").isNotNull() & F.col("user_id").isNotNull() & F.col("product_id").isNotNull()
+    views = filter_occurred_since(read_export(spark, root, "product_views").where(named), "visited_at", since)
+    recent = views.groupBy(*key).agg(
+        F.count("*").alias("recent_views"), F.timestamp_millis(F.max(epoch_ms("visited_at"))).alias("last_viewed_at")
+    )
+    bought = paid_current_orders(read_export(spark, root, "shop_orders")).select(*key)
+    return recent.join(bought, key, "left_anti")
+
+
+VIEWED_NOT_BOUGHT_SQL = f"""
+SELECT app_id, user_id, product_id, count(*) AS recent_views, make_timestamp(max(ms) * 1000) AS last_viewed_at
+FROM (SELECT *, {_ms('visited_at')} AS ms FROM product_views) v
+WHERE ms > 1575158400000 AND app_id IS NOT NULL AND user_id IS NOT NULL AND product_id IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM {_CURRENT} c WHERE {_PAID} AND c.app_id = v.app_id
+                  AND c.user_id = v.user_id AND c.product_id = v.product_id)
+GROUP BY ALL
+"""
