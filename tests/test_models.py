@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 from collections import defaultdict
 
 import numpy as np
 import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.sql import Row
+from pyspark.sql import functions as F
 
 from userprism.plans import models
+from userprism.sources.exports import read_export
 
 
 def test_propensity_beats_chance_on_held_out_month(spark, data_root):
@@ -20,6 +24,39 @@ def test_propensity_beats_chance_on_held_out_month(spark, data_root):
     assert auc > 0.6, auc
 
 
+def test_propensity_features_ignore_rows_loaded_later(spark, data_root):
+    root = os.path.join(data_root, "sf0.001")
+    cutoff = dt.date(2019, 12, 1)
+    loaded_later = F.col("statdate") >= "20191201"
+    events, orders = models.behaviour_events(spark, root), read_export(spark, root, "shop_orders")
+    assert orders.where(loaded_later & (F.col("created_at") < "2019-12-01")).count() > 0
+    everything = models.propensity_features(events, orders, (cutoff,)).drop("label")
+    known = models.propensity_features(events.where(~loaded_later), orders.where(~loaded_later), (cutoff,)).drop("label")
+    assert known.count() > 0
+    assert everything.exceptAll(known).count() == 0 and known.exceptAll(everything).count() == 0
+
+
+def test_propensity_counts_match_brute_force(spark):
+    # Made-up events and orders around two cutoffs.
+    june, july = dt.date(2019, 6, 1), dt.date(2019, 7, 1)
+    at = lambda text: int(dt.datetime.fromisoformat(text + "+00:00").timestamp() * 1000)
+    events = spark.createDataFrame([
+        ("t", "u", "view", at("2019-05-31T23:00:00"), "20190531"),
+        ("t", "u", "view", at("2019-04-20T00:00:00"), "20190421"),
+        ("t", "u", "view", at("2019-05-20T00:00:00"), "20190610"),
+    ], "app_id string, user_id string, kind string, ms long, statdate string")
+    base = dict(app_id="t", user_id="u", product_id="p", price="5", settle_status=2, use_collection=0, goods_type=0, ship_state=0)
+    orders = spark.createDataFrame([
+        Row(order_id="a", created_at="2019-05-10 00:00:00", updated_at="2019-05-10 00:00:00", order_state=0, statdate="20190511", **base),
+        Row(order_id="a", created_at="2019-05-10 00:00:00", updated_at="2019-06-05 00:00:00", order_state=1, statdate="20190606", **base),
+        Row(order_id="b", created_at="2019-06-09 00:00:00", updated_at="2019-06-09 00:00:00", order_state=1, statdate="20190610", **base),
+    ])
+    rows = {r.as_of: r for r in models.propensity_features(events, orders, (june, july)).collect()}
+    first, second = rows[june], rows[july]
+    assert (first.views_30, first.views_90, first.orders_90, first.paid_90, first.label) == (1, 2, 1, 0, 1)
+    assert (second.views_30, second.views_90, second.orders_90, second.paid_90, second.label) == (0, 3, 2, 2, 0)
+
+
 def test_segments_assign_nearest_centre(spark, data_root):
     root = os.path.join(data_root, "sf0.001")
     rows = models.user_segments(spark, root, k=3).collect()

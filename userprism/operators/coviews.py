@@ -5,14 +5,15 @@ the same tenant. Enumerating the pairs of every owner's item set costs the squar
 its size, which for one very active user is unbounded. Owners are split:
 
 * **light** owners (at most ``max_items`` items) contribute explicit pairs, at most
-  ``max_items ** 2`` per owner, built from their item list with higher-order
-  functions (no join); heavy owners' items are never collected into one row;
-* **heavy** owners contribute through each item's *signature*, the sorted list of
-  heavy owners holding it. ``co(P, Q) = light(P, Q) + |sig(P) ∩ sig(Q)|``, so every
-  item Q of a signature class that is not light-linked to P has the same count
-  ``|sig(P) ∩ class|``. A class is ranked as one candidate with a multiplicity and is
-  expanded to its items only when its count makes the top k. A signature is at most
-  as long as the number of heavy owners, which ``max_items`` keeps small.
+  ``max_items ** 2`` per owner, exploded one by one from their item list;
+* **heavy** owners contribute through item *classes*: items held by exactly the same
+  heavy owners, told apart by the owners' number and two 64-bit hashes of them.
+  ``co(P, Q) = light(P, Q) + overlap(class of P, class of Q)``, where the overlap of two
+  classes is counted once by a join on the owner. Items of a class that are not
+  light-linked to P share one count, so a class is ranked as one candidate with a
+  multiplicity and expanded to its items only when its count makes the top k.
+
+No row ever holds a heavy owner's items or an item's owners.
 
 The per-item table and the explicit candidates are written once to the shared
 scratch folder, since several branches read them.
@@ -43,69 +44,60 @@ def top_co_occurring(
     """
     held = holdings.select(tenant, owner, item).distinct()
     sizes = held.groupBy(tenant, owner).agg((F.count("*") > max_items).alias("_heavy"))
-    flagged = held.join(sizes, [tenant, owner])
+    held = materialize(held.join(sizes, [tenant, owner]), "co-occurrence-holdings")
 
     # Explicit pairs of light owners; only their (bounded) item lists are collected.
-    light_lists = flagged.where(~F.col("_heavy")).groupBy(tenant, owner).agg(
-        F.collect_list(item).alias("_items")
+    lists = held.where(~F.col("_heavy")).groupBy(tenant, owner).agg(F.collect_list(item).alias("_items"))
+    pairs = lists.select(tenant, "_items", F.explode("_items").alias("p")).select(
+        tenant, "p", F.explode("_items").alias("q")
+    ).where(F.col("p") != F.col("q"))
+    light = pairs.groupBy(tenant, "p", "q").agg(F.count("*").alias("light"))
+
+    # The class of every item; null when no heavy owner holds it.
+    heavy = held.where(F.col("_heavy")).select(tenant, owner, item)
+    classed = heavy.groupBy(tenant, item).agg(
+        F.struct(
+            F.count("*").alias("owners"),
+            F.bit_xor(F.xxhash64(owner)).alias("hash"),
+            F.bit_xor(F.xxhash64(owner, F.lit(1))).alias("second_hash"),
+        ).alias("class")
     )
-    light_pairs = light_lists.select(
-        tenant,
-        F.explode(
-            F.flatten(
-                F.transform(
-                    "_items",
-                    lambda p: F.transform(
-                        F.filter("_items", lambda q: q != p),
-                        lambda q: F.struct(p.alias("p"), q.alias("q")),
-                    ),
-                )
-            )
-        ).alias("_pair"),
-    ).select(tenant, F.col("_pair.p").alias("p"), F.col("_pair.q").alias("q"))
-    light = light_pairs.groupBy(tenant, "p", "q").agg(F.count("*").alias("light"))
-
-    # Heavy-owner signature of every item (empty when no heavy owner holds it).
-    heavy_held = flagged.where(F.col("_heavy")).select(tenant, owner, item)
-    sig = heavy_held.groupBy(tenant, item).agg(F.sort_array(F.collect_list(owner)).alias("sig"))
-    items = held.select(tenant, item).distinct().join(sig, [tenant, item], "left").select(
-        tenant,
-        item,
-        F.coalesce("sig", F.array().cast(sig.schema["sig"].dataType)).alias("sig"),
-    ).withColumn("sig_id", F.to_json("sig"))
-    # ``items`` and ``explicit`` feed several branches; materialising them once in the
-    # shared scratch folder keeps the plan small and cuts the lineage.
+    items = held.select(tenant, item).distinct().join(classed, [tenant, item], "left")
     items = materialize(items, "co-occurrence-items")
 
+    # Heavy owners that two classes share, through one item standing for each class.
+    classes = items.where(F.col("class").isNotNull()).groupBy(tenant, "class").agg(
+        F.min(item).alias(item), F.count("*").alias("class_size")
+    )
+    holders = heavy.join(classes, [tenant, item]).select(tenant, owner, "class", "class_size")
+    overlaps = (
+        holders.select(tenant, owner, F.col("class").alias("class_p"))
+        .join(holders.withColumnRenamed("class", "class_q"), [tenant, owner])
+        .groupBy(tenant, "class_p", "class_q", "class_size")
+        .agg(F.count("*").alias("shared"))
+    )
+    overlaps = materialize(overlaps, "co-occurrence-overlaps")
+
     # Explicit candidates: light pairs plus the heavy overlap of the two items.
-    sp = items.select(tenant, F.col(item).alias("p"), F.col("sig").alias("sig_p"))
-    sq = items.select(tenant, F.col(item).alias("q"), F.col("sig").alias("sig_q"), F.col("sig_id").alias("sig_id_q"))
-    explicit = light.join(sp, [tenant, "p"]).join(sq, [tenant, "q"]).select(
-        tenant, "p", "q", "sig_id_q",
-        (F.col("light") + F.size(F.array_intersect("sig_p", "sig_q"))).alias("co"),
+    of_p = items.select(tenant, F.col(item).alias("p"), F.col("class").alias("class_p"))
+    of_q = items.select(tenant, F.col(item).alias("q"), F.col("class").alias("class_q"))
+    explicit = (
+        light.join(of_p, [tenant, "p"])
+        .join(of_q, [tenant, "q"])
+        .join(overlaps, [tenant, "class_p", "class_q"], "left")
+        .select(tenant, "p", "q", "class_q", (F.col("light") + F.coalesce("shared", F.lit(0))).alias("co"))
     )
     explicit = materialize(explicit, "co-occurrence-pairs")
 
-    # Class candidates: per item P and signature class sharing a heavy owner with it.
-    classes = items.where(F.size("sig") > 0).groupBy(tenant, "sig_id", "sig").agg(
-        F.count("*").alias("class_size")
-    )
-    class_owner = classes.select(tenant, "sig_id", "class_size", F.explode("sig").alias("_h"))
-    p_owner = items.where(F.size("sig") > 0).select(
-        tenant, F.col(item).alias("p"), F.col("sig_id").alias("sig_id_p"), F.explode("sig").alias("_h")
-    )
-    shared = p_owner.join(class_owner, [tenant, "_h"]).groupBy(
-        tenant, "p", "sig_id_p", "sig_id", "class_size"
-    ).agg(F.count("*").alias("co"))
-    linked = explicit.groupBy(tenant, "p", F.col("sig_id_q").alias("sig_id")).agg(
-        F.count("*").alias("_linked")
-    )
-    class_cands = shared.join(linked, [tenant, "p", "sig_id"], "left").select(
-        tenant, "p", "sig_id", "co",
+    # Class candidates: per item P and class sharing a heavy owner with it.
+    shared = of_p.join(overlaps, [tenant, "class_p"]).withColumnRenamed("shared", "co")
+    linked = explicit.groupBy(tenant, "p", "class_q").agg(F.count("*").alias("_linked"))
+    class_cands = shared.join(linked, [tenant, "p", "class_q"], "left").select(
+        tenant, "p", "class_q", "co",
         (
             F.col("class_size")
             - F.coalesce("_linked", F.lit(0))
-            - F.when(F.col("sig_id_p") == F.col("sig_id"), 1).otherwise(0)
+            - F.when(F.col("class_p") == F.col("class_q"), 1).otherwise(0)
         ).alias("mult"),
     ).where(F.col("mult") > 0)
 
@@ -122,10 +114,9 @@ def top_co_occurring(
     ).where((F.lit(k is None) | (F.col("rank") <= F.lit(k))) & (F.col("co") >= 1)).select(tenant, "p", "co", "rank")
 
     explicit_out = explicit.join(ranked, [tenant, "p", "co"]).select(tenant, "p", "q", "co", "rank")
-    members = items.select(tenant, F.col(item).alias("q"), F.col("sig_id"))
     class_out = (
         class_cands.join(ranked, [tenant, "p", "co"])
-        .join(members, [tenant, "sig_id"])
+        .join(of_q, [tenant, "class_q"])
         .where(F.col("q") != F.col("p"))
         .join(explicit.select(tenant, "p", "q"), [tenant, "p", "q"], "left_anti")
         .select(tenant, "p", "q", "co", "rank")

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from userprism.functions.orders import is_paid, numeric_price
 from userprism.functions.times import MS_PER_DAY, epoch_ms, parse_cutoff_ms
 from userprism.operators.coviews import top_co_occurring
+from userprism.plans.orders import order_version_keys
 from userprism.session import materialize
 from userprism.sources.exports import read_export
 
@@ -31,26 +32,19 @@ SCORE_CUTOFF = _dt.date(2019, 12, 1)
 
 
 def behaviour_events(spark: SparkSession, root: str) -> DataFrame:
-    """(app_id, user_id, kind, ms, paid, amount) over the behaviour exports; valid times only."""
-    def part(table: str, kind: str, time_col: str, paid: Column | None = None, amount: Column | None = None):
-        df = read_export(spark, root, table)
-        return df.select(
-            "app_id",
-            "user_id",
-            F.lit(kind).alias("kind"),
-            epoch_ms(time_col).alias("ms"),
-            (paid if paid is not None else F.lit(False)).alias("paid"),
-            (amount if amount is not None else F.lit(None).cast("decimal(38,6)")).alias("amount"),
+    """(app_id, user_id, kind, ms, statdate) of views, visits, favourites and memberships
+    with a valid time."""
+    def part(table: str, kind: str, time_col: str) -> DataFrame:
+        return read_export(spark, root, table).select(
+            *KEY, F.lit(kind).alias("kind"), epoch_ms(time_col).alias("ms"), "statdate"
         )
 
-    parts = [
+    events = reduce(DataFrame.unionByName, [
         part("product_views", "view", "visited_at"),
         part("page_visits", "visit", "visited_at"),
         part("favorites", "favorite", "created_at"),
-        part("shop_orders", "order", "created_at", is_paid(), numeric_price("price")),
         part("member_purchases", "membership", "created_at"),
-    ]
-    events = reduce(DataFrame.unionByName, parts)
+    ])
     return events.where(F.col("ms").isNotNull() & F.col("app_id").isNotNull() & F.col("user_id").isNotNull())
 
 
@@ -61,27 +55,83 @@ FEATURES = (
 )
 
 
-def propensity_features(events: DataFrame, cutoffs: tuple[_dt.date, ...]) -> DataFrame:
-    """Per (user key, cutoff): behaviour before the cutoff and the label (a paid order
-    in the ``LABEL_DAYS`` days from the cutoff). Each event is expanded only to the
-    cutoffs it can inform (a handful), then one grouped pass builds every row."""
-    cuts = F.array(*[F.lit(parse_cutoff_ms(c)) for c in cutoffs])
-    horizon = F.lit(LABEL_DAYS * MS_PER_DAY)
-    ex = events.select(
-        "*", F.explode(F.filter(cuts, lambda t: F.col("ms") < t + horizon)).alias("cut")
+def _loaded_before(cutoff: _dt.date) -> Column:
+    return F.col("statdate") < F.lit(f"{cutoff:%Y%m%d}")
+
+
+def activity_before(events: DataFrame, cutoffs: tuple[_dt.date, ...]) -> DataFrame:
+    """Per user key, cutoff and kind: event counts before the cutoff, from rows loaded by then.
+
+    The start of every 30- and 90-day window cuts time into spans. Events are counted per
+    span first and only these few counts are copied to the cutoffs, not the events.
+    """
+    cuts = {parse_cutoff_ms(c): c for c in sorted(cutoffs)}
+    starts = sorted({c - days * MS_PER_DAY for c in cuts for days in (0, 30, 90)}, reverse=True)
+    span = F.coalesce(*[F.when(F.col("ms") >= s, F.lit(s)) for s in starts], F.lit(-(1 << 60)))
+    known = F.coalesce(*[F.when(_loaded_before(day), F.lit(ms)) for ms, day in cuts.items()])
+    counts = (
+        events.select(*KEY, "kind", "ms", span.alias("since"), known.alias("known"))
+        .where(F.col("known").isNotNull())
+        .groupBy(*KEY, "kind", "since", "known")
+        .agg(F.count("*").alias("n"), F.max("ms").alias("last"))
+    )
+    after = F.filter(F.array(*map(F.lit, cuts)), lambda c: (c >= F.col("known")) & (c > F.col("since")))
+    return counts.select(*KEY, F.explode(after).alias("cut"), "kind", "since", "n", "last")
+
+
+def orders_around(orders: DataFrame, cutoffs: tuple[_dt.date, ...]) -> DataFrame:
+    """Orders before each cutoff as they were known then, and paid ones soon after it.
+
+    An order counts once, in its latest version loaded before the cutoff. Outcomes (kind
+    ``outcome``) use what was known at the last cutoff, so a model trained for that day
+    sees nothing later; the outcome of the last cutoff itself uses every row.
+    """
+    days = sorted(cutoffs)
+    typed = orders.select(
+        "order_id", "statdate", F.struct(*order_version_keys()).alias("version"),
+        F.struct(*KEY, epoch_ms("created_at").alias("ms"), is_paid().alias("paid"),
+                 numeric_price("price").alias("amount")).alias("state"),
+    )
+    per_order = typed.groupBy("order_id").agg(
+        *[F.max_by("state", F.when(_loaded_before(day), F.col("version"))).alias(f"at_{i}") for i, day in enumerate(days)],
+        F.max_by("state", "version").alias("now"),
+    )
+
+    def entry(i: int, kind: str, state: str) -> Column:
+        return F.struct(F.lit(parse_cutoff_ms(days[i])).alias("cut"), F.lit(kind).alias("kind"), F.col(state).alias("state"))
+
+    last = len(days) - 1
+    entries = [entry(i, "order", f"at_{i}") for i in range(len(days))]
+    entries += [entry(i, "outcome", "now" if i == last else f"at_{last}") for i in range(len(days))]
+    rows = per_order.select(F.explode(F.array(*entries)).alias("e")).select("e.cut", "e.kind", "e.state.*")
+    soon = F.col("paid") & (F.col("ms") >= F.col("cut")) & (F.col("ms") < F.col("cut") + LABEL_DAYS * MS_PER_DAY)
+    kept = F.when(F.col("kind") == "order", F.col("ms") < F.col("cut")).otherwise(soon)
+    return rows.where(kept & F.col("app_id").isNotNull() & F.col("user_id").isNotNull()).select(
+        *KEY, "cut", "kind", F.col("ms").alias("since"), F.lit(1).cast("bigint").alias("n"), F.col("ms").alias("last"),
+        "paid", "amount",
     )
-    before = F.col("ms") < F.col("cut")
-    ago = (F.col("cut") - F.col("ms")) / F.lit(MS_PER_DAY)
 
-    def n(kind: str, days: int | None = None, paid: bool = False) -> Column:
-        cond = before & (F.col("kind") == kind)
+
+def propensity_features(events: DataFrame, orders: DataFrame, cutoffs: tuple[_dt.date, ...]) -> DataFrame:
+    """Per (user key, cutoff): behaviour known at the cutoff and the label (a paid order
+    in the ``LABEL_DAYS`` days from the cutoff)."""
+    rows = activity_before(events, cutoffs).unionByName(orders_around(orders, cutoffs), allowMissingColumns=True)
+    kind, cut = F.col("kind"), F.col("cut")
+    before = kind != "outcome"
+
+    def n(of: str, days: int | None = None, paid: bool = False) -> Column:
+        cond = kind == of
         if days is not None:
-            cond = cond & (ago <= days)
+            cond = cond & (F.col("since") >= cut - days * MS_PER_DAY)
         if paid:
             cond = cond & F.col("paid")
-        return F.count(F.when(cond, 1)).cast("double")
+        return F.coalesce(F.sum(F.when(cond, F.col("n"))), F.lit(0)).cast("double")
+
+    def ago(cond: Column) -> Column:
+        return F.min(F.when(cond, (cut - F.col("last")) / MS_PER_DAY))
 
-    agg = ex.groupBy(*KEY, "cut").agg(
+    bought = before & F.col("paid")
+    agg = rows.groupBy(*KEY, "cut").agg(
         n("view", 30).alias("views_30"),
         n("view", 90).alias("views_90"),
         n("visit", 30).alias("visits_30"),
@@ -90,17 +140,15 @@ def propensity_features(events: DataFrame, cutoffs: tuple[_dt.date, ...]) -> Dat
         n("order", 90).alias("orders_90"),
         n("order", 90, paid=True).alias("paid_90"),
         n("order", None, paid=True).alias("paid_all"),
-        F.log1p(F.coalesce(F.sum(F.when(before & F.col("paid"), F.abs("amount"))), F.lit(0))).cast("double").alias(
-            "log_paid_amount"
-        ),
-        F.min(F.when(before, ago)).alias("days_since_last"),
-        F.min(F.when(before & F.col("paid"), ago)).alias("days_since_paid"),
-        F.max(F.when(before & (F.col("kind") == "membership"), 1.0).otherwise(0.0)).alias("has_membership"),
-        F.max(F.when(~before & (F.col("kind") == "order") & F.col("paid"), 1.0).otherwise(0.0)).alias("label"),
+        F.log1p(F.coalesce(F.sum(F.when(bought, F.abs("amount"))), F.lit(0))).cast("double").alias("log_paid_amount"),
+        ago(before).alias("days_since_last"),
+        ago(bought).alias("days_since_paid"),
+        F.max(F.when(kind == "membership", 1.0).otherwise(0.0)).alias("has_membership"),
+        F.max(F.when(kind == "outcome", 1.0).otherwise(0.0)).alias("label"),
     )
     return agg.where(F.col("days_since_last").isNotNull()).select(
         *KEY,
-        F.timestamp_millis("cut").cast("date").alias("as_of"),
+        F.date_from_unix_date((cut / MS_PER_DAY).cast("int")).alias("as_of"),
         *[F.coalesce(F.col(c), F.lit(365.0)).alias(c) if c.startswith("days_") else F.col(c) for c in FEATURES],
         "label",
     )
@@ -123,7 +171,8 @@ def purchase_propensity(
 ) -> DataFrame:
     """Chance of a paid order in the 30 days after ``score_cutoff`` per user key, from a
     model trained on earlier monthly cutoffs. ``label`` holds the observed outcome."""
-    rows = propensity_features(behaviour_events(spark, root), (*train_cutoffs, score_cutoff))
+    orders = read_export(spark, root, "shop_orders")
+    rows = propensity_features(behaviour_events(spark, root), orders, (*train_cutoffs, score_cutoff))
     # Training passes over the rows several times; materialise them once in the
     # shared scratch folder instead of recomputing the feature pass each time.
     rows = materialize(rows, "propensity-features")
@@ -177,7 +226,7 @@ def segment_features(spark: SparkSession, root: str) -> DataFrame:
 
 def user_segments(spark: SparkSession, root: str, k: int = 5, seed: int = 7) -> DataFrame:
     """K-means behaviour segments per user key over standardised activity features."""
-    feats = segment_features(spark, root)
+    feats = materialize(segment_features(spark, root), "segment-features")
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=list(SEGMENT_FEATURES), outputCol="raw"),
         StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),

@@ -83,8 +83,10 @@ def duplicate_row_report(spark: SparkSession, root: str) -> DataFrame:
     parts = []
     for t in RAW_TABLES:
         df = read_export(spark, root, t)
-        rows = df.groupBy(*df.columns).agg(F.count("*").alias("_n"))
         key = RECORD_KEY[t]
+        if key is not None:  # both groupings below reuse this one shuffle
+            df = df.repartition(key)
+        rows = df.groupBy(*df.columns).agg(F.count("*").alias("_n"))
         if key is None:
             summary = rows.agg(
                 F.sum("_n").alias("total_rows"),
