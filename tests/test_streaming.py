@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from userprism.plans import features, orders
@@ -91,3 +92,27 @@ def test_command_line_refresh(spark, sf, scratch, capsys):
     assert main(["refresh-all", "--root", sf, "--target", os.path.join(scratch, "cli")]) == 0
     out = capsys.readouterr().out
     assert "membership:" in out and "user keys" in out
+
+
+def test_streams_over_an_empty_export_give_an_empty_table(spark, sf, scratch):
+    folder = os.path.join(scratch, "in")
+    read_export(spark, sf, "product_views").limit(0).write.parquet(folder)
+    target, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
+    assert S.maintain_feature(spark, folder, features.VISITED_PRODUCTS, target, ckpt).count() == 0
+    assert S.hourly_product_views(spark, folder, f"{target}-hours", f"{ckpt}-hours").count() == 0
+
+
+def test_hourly_views_resume_after_a_stop_during_a_merge(spark, sf, scratch, monkeypatch):
+    paths = _land(spark, sf, "product_views", scratch, 2)
+    target, ckpt = os.path.join(scratch, "hours"), os.path.join(scratch, "ckpt")
+    S.hourly_product_views(spark, _stage(paths, scratch, 1), target, ckpt)
+    folder = _stage(paths, scratch, 2)
+
+    def stop(*args):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(S, "merge_by_key", stop)
+        with pytest.raises(Exception, match="stopped"):
+            S.hourly_product_views(spark, folder, target, ckpt)
+    assert_matches_sql(S.hourly_product_views(spark, folder, target, ckpt), sf, S.HOURLY_PRODUCT_VIEWS_SQL)

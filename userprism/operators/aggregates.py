@@ -28,6 +28,11 @@ def latest_value(rank_ms: Column, value: Column, mask: Column | None = None) ->
     return F.max_by(value, _masked(F.struct(rank_ms, value), mask))
 
 
+def sorted_rows(row: Column, mask: Column | None = None) -> Column:
+    """Every row's struct, sorted by its fields, nulls first, duplicates kept."""
+    return F.sort_array(F.collect_list(_masked(row, mask)))
+
+
 def event_times(ms: Column, mask: Column | None = None) -> Column:
     """Every row's time, ascending, duplicates kept."""
     return F.sort_array(F.collect_list(_masked(ms, mask)))

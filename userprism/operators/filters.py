@@ -89,3 +89,9 @@ def filter_since_yesterday(
 def filter_paid_orders(orders: DataFrame) -> DataFrame:
     """Orders that satisfy the paid rule, all columns unchanged, repeats kept."""
     return orders.where(is_paid())
+
+
+def rows_of_keys(df: DataFrame, wanted: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+    """Rows of ``df`` whose key occurs in ``wanted``; null key parts match each other."""
+    named = wanted.select(*[F.col(k).alias(f"_wanted_{k}") for k in keys]).distinct()
+    return df.join(named, [F.col(k).eqNullSafe(F.col(f"_wanted_{k}")) for k in keys], "left_semi")

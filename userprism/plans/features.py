@@ -41,7 +41,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from userprism.functions.orders import is_paid, numeric_price
-from userprism.functions.records import user_key
+from userprism.functions.records import item_record, purchase_record, user_key
 from userprism.functions.times import epoch_ms
 from userprism.operators import aggregates as A
 from userprism.operators.filters import (
@@ -59,13 +59,23 @@ KEY = ("app_id", "user_id")
 
 @dataclass(frozen=True)
 class Feature:
-    """One per-user feature table: its export, projection and aggregates."""
+    """One per-user feature table: its export, projection and aggregates.
+
+    ``aggregated`` names the aggregates where they aren't the outputs themselves, and
+    ``finish`` then gives the outputs that are computed from them.
+    """
 
     name: str
     source: str
     outputs: tuple[str, ...]
     prepare: Callable[[DataFrame], DataFrame]
     aggregates: Callable[[Column | None], list[Column]]
+    aggregated: tuple[str, ...] = ()
+    finish: Callable[[], dict[str, Column]] = dict
+
+    def output_columns(self) -> list[Column]:
+        finished = self.finish()
+        return [finished.get(c, F.col(c)).alias(c) for c in self.outputs]
 
 
 # -- membership -------------------------------------------------------------------
@@ -108,21 +118,33 @@ def _orders_prepare(df: DataFrame) -> DataFrame:
 
 
 def _orders_aggs(mask: Column | None) -> list[Column]:
-    t0, tv, price, paid = F.col("o_t0"), F.col("o_tv"), F.col("o_price"), F.col("o_paid")
+    tv, price = F.col("o_tv"), F.col("o_price")
+    order = F.struct(
+        F.col("o_t0").alias("tm"), F.col("o_oid").alias("oid"), F.col("o_pid").alias("pid"),
+        F.col("o_ptrunc").alias("price"), F.col("o_paid").alias("paid"),
+    )
     return [
         A.latest_time_text(tv, mask).alias("latest_ordered_at"),
-        A.event_times(t0, mask).alias("latest_days_ordered_at"),
-        A.item_history(t0, F.col("o_pid"), mask).alias("ordered_products"),
         A.total_amount(price, mask).alias("pay_amount"),
         A.priced_count(price, mask).alias("transaction_number"),
-        A.paid_times(paid, t0, mask).alias("latest_days_paid_at"),
         A.latest_epoch_ms(tv, mask).alias("latest_paid_at"),
-        A.bought_products(paid, t0, F.col("o_oid"), F.col("o_pid"), F.col("o_ptrunc"), mask).alias(
-            "bought_products"
-        ),
+        A.sorted_rows(order, mask).alias("o_orders"),
     ]
 
 
+def _orders_finish() -> dict[str, Column]:
+    """The four order lists, all from the one list that was shuffled."""
+    orders = F.col("o_orders")
+    paid = F.filter(orders, lambda o: o["paid"])
+    items = F.sort_array(F.transform(orders, lambda o: F.struct(o["tm"].alias("tm"), o["pid"].alias("pid"))))
+    return {
+        "latest_days_ordered_at": F.transform(orders, lambda o: o["tm"]),
+        "ordered_products": F.transform(items, lambda o: item_record(o["tm"], o["pid"])),
+        "latest_days_paid_at": F.transform(paid, lambda o: o["tm"].cast("string")),
+        "bought_products": F.transform(paid, lambda o: purchase_record(o["price"], o["tm"], o["pid"], o["oid"])),
+    }
+
+
 ORDER_PROFILE_COLUMNS = (
     "latest_ordered_at",
     "latest_days_ordered_at",
@@ -135,7 +157,8 @@ ORDER_PROFILE_COLUMNS = (
 )
 
 ORDER_PROFILE = Feature(
-    "order_profile", "shop_orders", ORDER_PROFILE_COLUMNS, _orders_prepare, _orders_aggs
+    "order_profile", "shop_orders", ORDER_PROFILE_COLUMNS, _orders_prepare, _orders_aggs,
+    ("latest_ordered_at", "pay_amount", "transaction_number", "latest_paid_at", "o_orders"), _orders_finish,
 )
 
 
@@ -215,7 +238,7 @@ FEATURES_BY_NAME = {f.name: f for f in FEATURES}
 def aggregate_feature(prepared: DataFrame, feature: Feature) -> DataFrame:
     """One feature table from rows already projected by ``feature.prepare``."""
     grouped = prepared.groupBy(*KEY).agg(*feature.aggregates(None))
-    return grouped.select(*KEY, user_key().alias("id"), *feature.outputs)
+    return grouped.select(*KEY, user_key().alias("id"), *feature.output_columns())
 
 
 def compute_feature(raw: DataFrame, feature: Feature) -> DataFrame:
@@ -231,13 +254,13 @@ def wide_profile(sources: dict[str, DataFrame], features: tuple[Feature, ...] =
     parts = [f.prepare(sources[f.source]).withColumn("src", F.lit(f.name)) for f in features]
     tagged = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
     aggs: list[Column] = []
-    outputs: list[str] = []
+    outputs: list[Column] = []
     for f in features:
         mask = F.col("src") == F.lit(f.name)
         present = F.max(mask)
-        for agg, out in zip(f.aggregates(mask), f.outputs):
-            aggs.append(F.when(present, agg).alias(out))
-            outputs.append(out)
+        for agg, name in zip(f.aggregates(mask), f.aggregated or f.outputs):
+            aggs.append(F.when(present, agg).alias(name))
+        outputs += f.output_columns()
     grouped = tagged.groupBy(*KEY).agg(*aggs)
     return grouped.select(*KEY, user_key().alias("id"), *outputs)
 

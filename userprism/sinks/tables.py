@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from userprism.session import materialize, staged
+from userprism.session import staged
 
 BUCKET_COLUMN = "key_bucket"
 # Stored with every row of a merge target: the number of buckets it was laid out with.
@@ -157,17 +157,33 @@ def merge_by_key(
     must hold complete rows for its keys, which makes a rerun give the same table.
     Keys compare null-safely. Returns the whole target read back, without buckets.
     """
-    columns = updates.columns
-    updates = materialize(updates, "merge-updates")
-    laid_out = T.StructType([*updates.schema.fields, T.StructField(BUCKETS_COLUMN, T.IntegerType()), T.StructField(BUCKET_COLUMN, T.IntegerType())])
+    with staged(updates, "merge-updates") as ready:
+        _merge_buckets(spark, target, ready, keys, buckets)
+    return read_merged(spark, target, updates.schema)
+
+
+def _bucketed(schema: T.StructType) -> T.StructType:
+    return T.StructType([*schema.fields, T.StructField(BUCKETS_COLUMN, T.IntegerType()), T.StructField(BUCKET_COLUMN, T.IntegerType())])
+
+
+def _read_buckets(spark: SparkSession, target: str, schema: T.StructType) -> DataFrame:
     try:
-        current = spark.read.schema(laid_out).parquet(target)
-        stored = current.select(BUCKETS_COLUMN).first()
-    except AnalysisException as exc:  # a missing target starts empty
+        return spark.read.schema(_bucketed(schema)).parquet(target)
+    except AnalysisException as exc:  # a missing target is empty
         if exc.getCondition() != "PATH_NOT_FOUND":
             raise
-        stored = None
+        return spark.createDataFrame([], _bucketed(schema))
+
+
+def read_merged(spark: SparkSession, target: str, schema: T.StructType) -> DataFrame:
+    """A table kept by ``merge_by_key``, without its buckets; empty before the first merge."""
+    return _read_buckets(spark, target, schema).select(*schema.names)
+
+
+def _merge_buckets(spark: SparkSession, target: str, updates: DataFrame, keys: tuple[str, ...], buckets: int) -> None:
+    current = _read_buckets(spark, target, updates.schema)
     # A first write that broke off leaves a folder without rows, which is empty too.
+    stored = current.select(BUCKETS_COLUMN).first()
     buckets = stored[0] if stored else buckets
     upd = updates.withColumns({BUCKETS_COLUMN: F.lit(buckets), BUCKET_COLUMN: key_bucket(keys, buckets)})
     merged = upd
@@ -183,4 +199,3 @@ def merge_by_key(
         ready.hint("rebalance", BUCKET_COLUMN).write.mode("overwrite").option(
             "partitionOverwriteMode", "dynamic"
         ).partitionBy(BUCKET_COLUMN).parquet(target)
-    return spark.read.schema(laid_out).parquet(target).select(*columns)

@@ -1,28 +1,29 @@
 """Feature tables maintained from streams of export files.
 
 Export files arrive in any order, with rows loaded months after they happened, so no
-watermark drops late rows: the per-key state is the feature itself. Each stream
+watermark drops late rows. Nor is a user's history kept as streaming state. Each stream
 
 * reads new files of a landing folder with the export's declared schema;
-* aggregates per user key in ``update`` mode, so a micro-batch emits the complete
-  new value of every key it touched;
-* merges those rows into the published table by key (``merge_by_key``), rewriting
-  only the hash buckets that hold touched keys.
-
-A merge replaces whole rows, so replaying a micro-batch after a failure (which the
-checkpoint guarantees) writes the same values again: restarts neither lose nor
-double count rows. For large state, run the session with the RocksDB state store
-(``spark.sql.streaming.stateStore.providerClass``).
+* stores the typed rows of each micro-batch below the checkpoint, under the batch's number;
+* computes every key that the batch touched again, from all stored rows, and merges the
+  results into the published table by key (``merge_by_key``).
+
+A micro-batch that is replayed after a failure overwrites its own stored rows and merges
+the same complete values again: restarts neither lose nor double count rows.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from userprism.functions.orders import is_paid
 from userprism.functions.times import duckdb_epoch_ms as _ms
 from userprism.functions.times import epoch_ms, utc_hour_start
+from userprism.operators.filters import rows_of_keys
 from userprism.plans.features import (
     KEY,
     ORDER_PROFILE,
@@ -30,9 +31,10 @@ from userprism.plans.features import (
     VISITED_PRODUCTS,
     Feature,
     aggregate_feature,
+    compute_feature,
 )
 from userprism.session import scratch_path
-from userprism.sinks.tables import merge_by_key
+from userprism.sinks.tables import merge_by_key, read_merged
 from userprism.sources.exports import EXPORT_SCHEMAS, export_path, read_export_stream
 
 
@@ -46,22 +48,25 @@ def landing_path(root: str, table: str) -> str:
     return export_path(root, table) + "*"
 
 
-def _merge_batches(target: str, keys: tuple[str, ...]):
+def _keep_current(
+    stream: DataFrame, keys: tuple[str, ...], compute: Callable[[DataFrame], DataFrame], target: str, checkpoint: str
+) -> DataStreamWriter:
+    """A writer that stores each micro-batch and merges ``compute`` of every touched key's rows."""
+    store = f"{checkpoint.rstrip('/')}/rows"
+
     def apply(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            if not batch.isEmpty():
-                merge_by_key(batch.sparkSession, target, batch, keys)
-        finally:
-            batch.unpersist()
+        spark = batch.sparkSession
+        own = f"{store}/batch={batch_id}"
+        batch.write.mode("overwrite").parquet(own)
+        touched = spark.read.schema(batch.schema).parquet(own)
+        stored = spark.read.schema(batch.schema).parquet(store).select(*batch.columns)
+        merge_by_key(spark, target, compute(rows_of_keys(stored, touched, keys)), keys)
 
-    return apply
+    return stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
 
 
-def _run_until_caught_up(stream_writer, checkpoint: str) -> None:
-    query = (
-        stream_writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    )
+def _run_until_caught_up(writer: DataStreamWriter) -> None:
+    query = writer.trigger(availableNow=True).start()
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
@@ -79,11 +84,16 @@ def maintain_feature(
     ``target``, in micro-batches of at most ``max_files_per_trigger`` files; rerun with
     the same ``checkpoint`` to pick up files that arrive later. Returns the table read
     back."""
-    stream = read_export_stream(spark, source, feature.source, max_files_per_trigger)
-    agg = aggregate_feature(feature.prepare(stream), feature)
-    writer = agg.writeStream.outputMode("update").foreachBatch(_merge_batches(target, KEY))
-    _run_until_caught_up(writer, checkpoint)
-    return spark.read.parquet(target).select(*KEY, "id", *feature.outputs)
+    _run_until_caught_up(_feature_writer(spark, source, feature, target, checkpoint, max_files_per_trigger))
+    empty = spark.createDataFrame([], EXPORT_SCHEMAS[feature.source])
+    return read_merged(spark, target, compute_feature(empty, feature).schema)
+
+
+def _feature_writer(
+    spark: SparkSession, source: str, feature: Feature, target: str, checkpoint: str, max_files: int | None
+) -> DataStreamWriter:
+    rows = feature.prepare(read_export_stream(spark, source, feature.source, max_files))
+    return _keep_current(rows, KEY, lambda df: aggregate_feature(df, feature), target, checkpoint)
 
 
 def _paths(spark: SparkSession, name: str, target: str | None, checkpoint: str | None):
@@ -121,15 +131,14 @@ def hourly_product_views(
     stream = read_export_stream(spark, source, "product_views", MAX_FILES_PER_BATCH)
     rows = stream.select("app_id", "user_id", epoch_ms("visited_at").alias("ms")).where(
         F.col("app_id").isNotNull() & F.col("ms").isNotNull()
-    )
-    agg = rows.groupBy("app_id", utc_hour_start("ms").alias("hour_start")).agg(
-        F.count("*").alias("views"), F.size(F.collect_set("user_id")).cast("bigint").alias("viewers")
-    )
-    writer = agg.writeStream.outputMode("update").foreachBatch(
-        _merge_batches(target, ("app_id", "hour_start"))
-    )
-    _run_until_caught_up(writer, checkpoint)
-    return spark.read.parquet(target).select("app_id", "hour_start", "views", "viewers")
+    ).select("app_id", utc_hour_start("ms").alias("hour_start"), "user_id")
+    keys = ("app_id", "hour_start")
+
+    def count_views(df: DataFrame) -> DataFrame:
+        return df.groupBy(*keys).agg(F.count("*").alias("views"), F.countDistinct("user_id").alias("viewers"))
+
+    _run_until_caught_up(_keep_current(rows, keys, count_views, target, checkpoint))
+    return read_merged(spark, target, count_views(spark.createDataFrame([], rows.schema)).schema)
 
 
 def stream_hourly_product_views(
@@ -145,7 +154,7 @@ def append_paid_orders(spark: SparkSession, source: str, target: str, checkpoint
     commit log, so a restart neither loses nor repeats rows)."""
     stream = read_export_stream(spark, source, "shop_orders", MAX_FILES_PER_BATCH).where(is_paid())
     writer = stream.writeStream.outputMode("append").format("parquet").option("path", target)
-    _run_until_caught_up(writer, checkpoint)
+    _run_until_caught_up(writer.option("checkpointLocation", checkpoint))
     return spark.read.schema(EXPORT_SCHEMAS["shop_orders"]).parquet(target)
 
 
@@ -179,13 +188,5 @@ def start_feature_stream(
     """Start a long-running stream that keeps ``feature`` at ``target`` current,
     processing new files every ``interval``. Returns the ``StreamingQuery``; stop it
     with ``query.stop()`` and restart with the same checkpoint to resume."""
-    stream = read_export_stream(spark, source, feature.source, max_files_per_trigger)
-    agg = aggregate_feature(feature.prepare(stream), feature)
-    return (
-        agg.writeStream.outputMode("update")
-        .foreachBatch(_merge_batches(target, KEY))
-        .option("checkpointLocation", checkpoint)
-        .trigger(processingTime=interval)
-        .queryName(f"userprism-{feature.name}")
-        .start()
-    )
+    writer = _feature_writer(spark, source, feature, target, checkpoint, max_files_per_trigger)
+    return writer.trigger(processingTime=interval).queryName(f"userprism-{feature.name}").start()
