@@ -18,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from userprism.llm.columns import whole_text
-from userprism.llm.tokens import piece_tokenizer
+from userprism.llm.tokens import SLICE, piece_tokenizer
 
 PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 
@@ -141,11 +141,14 @@ def pack_documents(
             return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)] if rows else [pa.array([], f.type) for f in schema], schema=schema)
 
         for batch in batches:
-            for at in range(0, len(batch), block):
-                part = batch.slice(at, block)
+            # Several blocks are tokenized at a time, since they share most of their words.
+            for start in range(0, len(batch), SLICE):
+                part = batch.slice(start, SLICE)
+                doc_ids = part.column(0).to_pylist()
                 ids = [np.append(x, np.uint32(end_id)).astype("<u4") for x in worker.ids(part.column(1))]
-                pack_block(packer, part.column(0).to_pylist(), ids)
-                yield taken()
+                for at in range(0, len(ids), block):
+                    pack_block(packer, doc_ids[at : at + block], ids[at : at + block])
+                    yield taken()
         packer.finish()
         yield taken()
 

@@ -122,7 +122,9 @@ class PieceTokenizer:
         offsets = pieces.offsets.to_numpy()
         coded = pieces.flatten().dictionary_encode()
         codes = coded.indices.to_numpy()
-        values = [self._recall(x) for x in coded.dictionary.to_pylist()]
+        distinct = coded.dictionary.to_pylist()
+        recent = map(self.young.get, distinct)
+        values = [self._recall(x) if value is None else value for x, value in zip(distinct, recent)]
         if None in values:
             odd = np.array([v is None for v in values])
             whole[np.searchsorted(offsets, np.flatnonzero(odd[codes]), side="right") - 1] = True
