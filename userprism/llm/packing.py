@@ -32,23 +32,23 @@ class LexicalIndex:
     """
 
     def __init__(self, documents: list[np.ndarray], k1: float = 1.2, b: float = 0.75):
-        found = [np.unique(ids, return_counts=True) for ids in documents]
-        sizes = np.array([len(t) for t, _ in found])
-        lengths = np.array([len(ids) for ids in documents], np.float32)
-        terms, times = (np.concatenate(x) for x in zip(*found))
-        owners = np.repeat(np.arange(len(documents)), sizes)
-        _, terms, spread = np.unique(terms, return_inverse=True, return_counts=True)
+        lengths = np.array([len(ids) for ids in documents])
+        # A document's number and a token id in one integer, so that one sort counts all terms.
+        pairs = np.repeat(np.arange(len(documents)) << 32, lengths) | np.concatenate(documents)
+        pairs, times = np.unique(pairs, return_counts=True)
+        owners, terms = pairs >> 32, pairs & 0xFFFFFFFF
+        spread = np.bincount(terms)
         weights = np.log((len(documents) - spread + 0.5) / (spread + 0.5)).astype(np.float32)
         kept = (spread > 1) & (weights > 0)
         useful = kept[terms]
         terms, times, owners = terms[useful], times[useful].astype(np.float32), owners[useful]
-        norm = k1 * (1 - b + b * lengths / max(lengths.mean(), 1))
+        norm = k1 * (1 - b + b * lengths.astype(np.float32) / np.float32(max(lengths.mean(), 1)))
         self.count = len(documents)
-        by_term = np.argsort(terms, kind="stable")
+        by_term = np.argsort(terms.astype(np.min_scalar_type(len(spread))), kind="stable")
         self.documents = owners[by_term]
         self.scores = (weights[terms] * times * (k1 + 1) / (times + norm[owners]))[by_term]
-        self.ends = np.cumsum(np.bincount(terms, minlength=len(spread)))
         self.spread = np.where(kept, spread, 0)
+        self.ends = np.cumsum(self.spread)
         self.terms = np.split(terms, np.cumsum(np.bincount(owners, minlength=len(documents)))[:-1])
 
     def neighbours(self, document: int) -> np.ndarray:

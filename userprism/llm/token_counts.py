@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from userprism.llm.columns import arrow_function, whole_text
-from userprism.llm.tokens import LONGEST_KEPT, piece_tokenizer
+from userprism.llm.tokens import LONGEST_KEPT, piece_tokenizer, without_marks
 
 
 def keep_frequent(counts: Counter, size: int) -> Counter:
@@ -42,6 +42,8 @@ def frequent_pieces(texts: DataFrame, tokenizer: str, size: int) -> list[str]:
         for batch in batches:
             found = worker.pieces(batch.column(0))[0].flatten().dictionary_encode()
             times = np.bincount(found.indices.to_numpy(), minlength=len(found.dictionary))
+            found = without_marks(found.dictionary)[0].dictionary_encode()
+            times = np.bincount(found.indices.to_numpy(), times, len(found.dictionary)).astype(np.int64)
             most = np.argsort(-times, kind="stable")[:size]
             counts.update(dict(zip(found.dictionary.take(pa.array(most)).to_pylist(), times[most].tolist())))
             counts = keep_frequent(counts, 4 * size)
@@ -75,7 +77,7 @@ def count_tokens(
     own.frequent = {}
     table = {}
     for piece in frequent_pieces(docs.select(whole_text(text)), tokenizer, table_size):
-        if (value := own._recall(piece)) is not None:
+        if (value := own.recall(piece)) is not None:
             table[piece] = value
     shared = spark.sparkContext.broadcast(table)
 

@@ -22,8 +22,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-# Marks that the tokenizer splits from a letter before them.
+# Marks that the tokenizer splits from a letter before them, and how many are looked up apart.
 CLOSING = string.punctuation
+MOST_CLOSING = 3
 LONGEST_KEPT = 64
 # Texts looked up at a time, which bounds the memory that their pieces take.
 SLICE = 2000
@@ -38,6 +39,20 @@ def byte_characters() -> dict[int, str]:
     return {b: chr(b) for b in printable} | {b: chr(256 + i) for i, b in enumerate(rest)}
 
 
+def without_marks(pieces: pa.Array) -> tuple[pa.Array, pa.Array]:
+    """Pieces without the few marks that close a word, and these marks.
+
+    Words are met with many marks after them; apart, each is looked up once.
+    """
+    words = pc.utf8_rtrim(pieces, CLOSING)
+    closing = pc.subtract(pc.binary_length(pieces), pc.binary_length(words))
+    cut = pc.and_(pc.ascii_is_alpha(pc.utf8_slice_codeunits(words, -1)), pc.less_equal(closing, MOST_CLOSING))
+    marks = pc.utf8_slice_codeunits(pieces, 0, 0)
+    for n in range(1, MOST_CLOSING + 1):
+        marks = pc.if_else(pc.and_(cut, pc.equal(closing, n)), pc.utf8_slice_codeunits(pieces, -n), marks)
+    return pc.if_else(cut, words, pieces), marks
+
+
 class PieceTokenizer:
     """Token ids of texts as little-endian 32-bit bytes, or their number if ``counts``.
 
@@ -53,6 +68,7 @@ class PieceTokenizer:
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.drops_space = self._encode(" a") == self._encode("a")
         self.bytes = byte_characters()
+        self.before = "" if self.drops_space else self.bytes[ord(" ")]
         self.counts = counts
         self.room = room
         self.young: dict = {}
@@ -88,6 +104,8 @@ class PieceTokenizer:
 
     def _learn(self, piece: str):
         """Value of a new piece; None if it shows that its text must stay whole."""
+        if piece.isalpha() and piece.isascii():
+            return self._value([t.id for t in self.model.tokenize(self.before + (piece.lower() if self.drops_space else piece))])
         text = self._source(piece)
         word = text.removeprefix(" ")
         if not self.drops_space and text and text != "\n" and (rest := word.removeprefix("\n")).split() != [rest]:
@@ -99,15 +117,10 @@ class PieceTokenizer:
                 return self._value([t.id for t in self.model.tokenize(mapped)])
         return self._value(self._encode(text))
 
-    def _recall(self, piece: str):
+    def recall(self, piece: str):
+        """Value of a piece from the table of frequent ones, the cache or the tokenizer."""
         if (value := self.frequent.get(piece)) is not None or (value := self.young.get(piece)) is not None:
             return value
-        if piece[-1:] in CLOSING and piece[-1:]:
-            core = piece.rstrip(CLOSING)
-            if core and core[-1].lower().isalpha():
-                value = self._recall(core)
-                closing = piece[len(core) :]
-                return None if value is None else value + self._recall(closing if self.drops_space else FIRST + closing)
         if (value := self.old.get(piece)) is None and (value := self._learn(piece)) is None:
             return None
         if len(piece) <= LONGEST_KEPT:
@@ -116,20 +129,30 @@ class PieceTokenizer:
             self.young[piece] = value
         return value
 
-    def _looked_up(self, texts: pa.Array) -> tuple[list, np.ndarray, np.ndarray, np.ndarray]:
-        """Values of the distinct pieces, each piece's number among them, where texts begin, which stay whole."""
+    def _looked_up(self, pieces: pa.Array) -> tuple[list, np.ndarray]:
+        """Values of the distinct ones among ``pieces``, and each piece's number among them."""
+        coded = pieces.dictionary_encode()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        recent = map(self.young.get, distinct)
+        values = [self.recall(x) if value is None else value for x, value in zip(distinct, recent)]
+        return values, coded.indices.to_numpy()
+
+    def _parts(self, texts: pa.Array) -> tuple[tuple, tuple, np.ndarray, np.ndarray, np.ndarray]:
+        """Looked-up words and closing marks of the distinct pieces, each piece's number among them, where texts begin, which stay whole."""
         pieces, whole = self.pieces(texts)
         offsets = pieces.offsets.to_numpy()
         coded = pieces.flatten().dictionary_encode()
         codes = coded.indices.to_numpy()
-        distinct = coded.dictionary.to_pylist()
-        recent = map(self.young.get, distinct)
-        values = [self._recall(x) if value is None else value for x, value in zip(distinct, recent)]
+        words, marks = without_marks(coded.dictionary)
+        values, word = self._looked_up(words)
+        coded_marks = marks.dictionary_encode()
+        before = "" if self.drops_space else FIRST
+        closing = [self.recall(before + m) if m else self._value([]) for m in coded_marks.dictionary.to_pylist()]
         if None in values:
-            odd = np.array([v is None for v in values])
+            odd = np.array([v is None for v in values])[word]
             whole[np.searchsorted(offsets, np.flatnonzero(odd[codes]), side="right") - 1] = True
             values = [self._value([]) if v is None else v for v in values]
-        return values, codes, offsets - offsets[0], whole
+        return (values, word), (closing, coded_marks.indices.to_numpy()), codes, offsets - offsets[0], whole
 
     def count(self, texts: pa.Array) -> np.ndarray:
         """Number of tokens of each text; no text may be null."""
@@ -141,15 +164,17 @@ class PieceTokenizer:
         return [x for at in range(0, len(texts), SLICE) for x in self._id_lists(texts.slice(at, SLICE))]
 
     def _counts(self, texts: pa.Array) -> np.ndarray:
-        values, codes, offsets, whole = self._looked_up(texts)
-        counts = np.add.reduceat(np.array(values, np.int64)[codes], offsets[:-1])
+        *parts, codes, offsets, whole = self._parts(texts)
+        words, marks = (np.array(values, np.int64)[number] for values, number in parts)
+        counts = np.add.reduceat((words + marks)[codes], offsets[:-1])
         for i in np.flatnonzero(whole):
             counts[i] = len(self._encode(texts[i].as_py()))
         return counts
 
     def _id_lists(self, texts: pa.Array) -> list[np.ndarray]:
-        values, codes, offsets, whole = self._looked_up(texts)
-        joined = pa.array(values, pa.large_binary()).take(pa.array(codes))
+        *parts, codes, offsets, whole = self._parts(texts)
+        words, marks = (pa.array(values, pa.large_binary()).take(pa.array(number)) for values, number in parts)
+        joined = pc.binary_join_element_wise(words, marks, pa.scalar(b"", pa.large_binary())).take(pa.array(codes))
         ends = np.frombuffer(joined.buffers()[1], np.int64)[joined.offset : joined.offset + len(joined) + 1] // 4
         ids = np.frombuffer(joined.buffers()[2] or b"", "<u4")
         cuts = ends[offsets]
