@@ -59,6 +59,15 @@ def test_nearest_vectors(spark, rows):
     assert 1500 in got and [i for _, i, _ in sorted(got[1500])] == copies[:1] + copies[2:6]
 
 
+def test_isolated_vectors_find_k_neighbours(spark):
+    rng = np.random.default_rng(6)
+    crowd = [(rng.normal(size=12) * 0.1 + 1).tolist() for _ in range(1500)]
+    lonely = [v.tolist() for v in rng.normal(size=(15, 12)) for _ in range(2)]
+    frame = vectors(spark, list(enumerate(crowd + lonely)))
+    found = search_nearest(frame, frame.where("vec_id >= 1500"), k=5, list_size=5).groupBy("query_id").count().collect()
+    assert sorted((r.query_id, r["count"]) for r in found) == [(i, 5) for i in range(1500, 1530)]
+
+
 def test_few_or_no_vectors(spark):
     two = vectors(spark, [(0, [1.0, 2.0]), (50, [2.0, 1.0])])
     for search in (search_products, search_nearest):

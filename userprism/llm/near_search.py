@@ -59,6 +59,11 @@ class CentroidGraph:
         row, place = np.nonzero(near <= ratio * near[:, :1])
         return row, order[row, place]
 
+    def nearest(self, rows: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
+        """Each vector with its ``most`` nearest lists, however far they are."""
+        order = np.argsort(self.distances(rows), axis=1, kind="stable")[:, :most]
+        return np.repeat(np.arange(len(rows)), order.shape[1]), order.ravel()
+
     def route(self, query: np.ndarray, ratio: float, patience: int = 24) -> list[int]:
         """Lists within ``ratio`` of the nearest one's distance, found along the graph's links."""
         away = lambda i: float(np.sqrt(max(0.0, 2 - 2 * query @ self.centroids[i])))
@@ -126,7 +131,8 @@ def search_nearest(
     each ``list_size`` vectors and at most a tenth of the sample. Vectors within
     ``boundary`` times the distance to their nearest centroid go to other lists too;
     queries read all lists within the ratio of theirs that finds a ``recall`` share of the
-    sample's own neighbours. Ties go to the smaller
+    sample's own neighbours. A query that finds fewer than ``k`` there reads farther lists,
+    at last all of them. Ties go to the smaller
     ``vec_id``. Vectors that are null, zero or hold a null or non-finite component take
     no part, nor do those whose dimension isn't the sample's most common one, or rows
     without an id. Other columns are ignored.
@@ -170,7 +176,6 @@ def search_nearest(
     parts = postings.groupBy("home").agg(F.ceil(F.count("*") / part).cast("int").alias("parts"))
     parts = F.broadcast(materialize(parts, "posting-parts"))
     stored = postings.join(parts, "home").withColumn("part", F.pmod(F.xxhash64("vec_id"), F.col("parts")).cast("int"))
-    probes = dealt(queries, routes).join(parts, "home").withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
 
     def search(asked: pa.Table, listed: pa.Table) -> pa.Table:
         if not asked.num_rows or not listed.num_rows:
@@ -179,6 +184,23 @@ def search_nearest(
         results = [best_cosines(sides[0][0][at : at + 1000], sides[0][1][at : at + 1000], *sides[1], k) for at in range(0, asked.num_rows, 1000)]
         return pa.table(dict(zip(("query_id", "vec_id", "score"), (np.concatenate(x) for x in zip(*results)))))
 
-    key = ["home", "part"]
-    near = probes.select(*key, *columns).groupBy(*key).cogroup(stored.select(*key, *columns).groupBy(*key)).applyInArrow(search, schema)
-    return ranked(near.distinct(), k)
+    def found_in(frame: DataFrame, lists) -> DataFrame:
+        """What queries find in their lists."""
+        key = ["home", "part"]
+        probes = dealt(frame, lists).join(parts, "home").withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+        return probes.select(*key, *columns).groupBy(*key).cogroup(stored.select(*key, *columns).groupBy(*key)).applyInArrow(search, schema)
+
+    # Each query that takes part, once.
+    asked = materialize(dealt(queries, lambda graph, rows: (np.arange(len(rows)), np.zeros(len(rows), int))).select(columns), "queries")
+    best = materialize(ranked(found_in(asked, routes).distinct(), k), "nearest")
+    read, lists = 1, len(graph.centroids)
+    while read < lists:
+        # Lists around an isolated vector may hold fewer than k others.
+        full = best.groupBy("query_id").count().where(F.col("count") >= k)
+        short = asked.join(full, asked["vec_id"] == full["query_id"], "left_anti")
+        if short.isEmpty():
+            break
+        read = min(8 * read, lists)
+        more = found_in(short, lambda graph, rows, most=read: graph.nearest(rows, most))
+        best = materialize(ranked(best.drop("rank").unionByName(more).distinct(), k), "nearest")
+    return best
