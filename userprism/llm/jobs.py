@@ -12,6 +12,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from userprism.llm import personal_data
+from userprism.llm.centroids import cluster_vectors
 from userprism.llm.columns import read_table
 from userprism.llm.exact_search import search_products
 from userprism.llm.mixing import mix_sources
@@ -53,11 +55,16 @@ def near_copies(spark: SparkSession, root: str) -> DataFrame:
     return groups.select("doc_id", F.lpad(F.lower(F.hex("print")), 16, "0").alias("fingerprint"), "component_id")
 
 
+def count_of(spans: Column, kind: int) -> Column:
+    """How many of the spans are of one kind."""
+    return F.size(F.filter(spans, lambda x: x["kind"] == kind)).cast("long")
+
+
 def secrets(spark: SparkSession, root: str) -> DataFrame:
     """Every document's credentials: counts by pattern, a checksum of their places, and all places."""
     docs = read_table(spark, root, "documents").select("doc_id", "text")
     found = find_secrets(docs, learn_formats(docs)).drop("text")
-    of_kind = {f"n_{kind}": F.size(F.filter("secrets", lambda x, i=i: x["kind"] == i)).cast("long") for i, kind in enumerate(KINDS[:3])}
+    of_kind = {f"n_{kind}": count_of(F.col("secrets"), i) for i, kind in enumerate(KINDS[:3])}
     base = span_text(F.filter("secrets", lambda x: x["kind"] < 3))
     return found.withColumns(of_kind).select(
         "doc_id", *of_kind, F.sha2(base.cast("binary"), 256).alias("base_sha256"), span_text(F.col("secrets")).alias("spans")
@@ -110,3 +117,21 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
     """How many words of each document a mix takes in which sources weigh 3, 1, 2 in turn."""
     mixed = mix_sources(read_table(spark, root, "documents").select("doc_id", "text", "source"), weights=(3, 1, 2), share=1.5, most=2.0)
     return mixed.select("doc_id", "size", "source_size", "target", (F.col("size") * F.size("shards")).alias("taken"))
+
+
+def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's personal data: counts by kind, a checksum of their places, and all places with those the trees add."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    found = personal_data.find_personal_data(docs, personal_data.learn_spans(docs))
+    of_kind = {f"n_{kind}": count_of(F.col("sure"), i) for i, kind in enumerate(personal_data.KINDS)}
+    return found.withColumns(of_kind).select(
+        "doc_id", *of_kind, F.sha2(personal_data.span_text(F.col("sure")).cast("binary"), 256).alias("base_sha256"),
+        personal_data.span_text(F.array_sort(F.concat("sure", "added"))).alias("spans"),
+    )
+
+
+def vector_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Every vector's cluster among 16 after three rounds, its distance, and a checksum of the centroid."""
+    placed = cluster_vectors(read_table(spark, root, "embeddings"), clusters=16, rounds=3, size=64, scale=64, seed=1)
+    written = F.array_join(F.col("centroid").cast("array<string>"), ",").cast("binary")
+    return placed.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", F.sha2(written, 256).alias("centroid_sha256"))
