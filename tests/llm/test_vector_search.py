@@ -25,6 +25,14 @@ def vectors(spark, rows):
     return spark.createDataFrame([(i, v, 0.0) for i, v in rows], "vec_id long, embedding array<double>, score double").repartition(3)
 
 
+def test_repeated_query_rows_take_no_places(spark):
+    rng = np.random.default_rng(5)
+    made = [(i, v.tolist()) for i, v in enumerate(rng.normal(size=(60, 6)))]
+    frame = vectors(spark, made + made[:1] * 15)
+    rows = search_products(frame, frame.where("vec_id = 0"), k=10).collect()
+    assert sorted(r["rank"] for r in rows) == list(range(1, 11)) and 0 not in {r.vec_id for r in rows}
+
+
 @pytest.mark.parametrize("block", [8192, 20])
 def test_largest_products(spark, rows, block):
     good, every = rows

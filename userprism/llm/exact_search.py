@@ -75,9 +75,9 @@ class BucketSearch:
     def _keep(self, asked: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> None:
         other = ids[None, :] != self.ids[asked][:, None]
         least = self.limit[asked]
-        if scores.shape[1] > self.k + 1:
-            # One more than k, since the query itself may be among them.
-            least = np.maximum(least, np.partition(scores, -self.k - 1, axis=1)[:, -self.k - 1])
+        if scores.shape[1] > self.k:
+            others = np.where(other, scores, np.iinfo(np.int64).min)
+            least = np.maximum(least, np.partition(others, -self.k, axis=1)[:, -self.k])
         query, column = np.nonzero(other & (scores >= least[:, None]))
         new = (asked[query], ids[column], scores[query, column])
         query, ids, scores = (np.concatenate(x) for x in zip(self.found, new))
@@ -97,17 +97,18 @@ def search_products(vectors: DataFrame, queries: DataFrame, k: int = 10, scale:
     to the smaller ``vec_id``. Vectors of a query's own id aren't its candidates; vectors
     of other dimensions aren't either. Vectors that are null, empty, or hold a null or
     non-finite component take no part, as rows without an id. Rows that repeat an id
-    count each. Scores must fit 64-bit integers. Other columns are ignored.
+    count each; a query that repeats one is asked once, with its smallest vector. Scores must fit 64-bit integers. Other columns are ignored.
     """
     spark, columns = vectors.sparkSession, ["vec_id", "embedding"]
     blocks = max(1, -(-queries.count() // block))
     results = []
     for number in range(blocks):
-        part = queries.where(F.pmod(F.xxhash64("vec_id"), F.lit(blocks)) == number).select(columns).toArrow().combine_chunks()
+        part = queries.where(F.pmod(F.xxhash64("vec_id"), F.lit(blocks)) == number).select(columns).orderBy(columns).toArrow().combine_chunks()
         asked = {}
         if part.num_rows:
             ids, rows = (c.combine_chunks() if isinstance(c, pa.ChunkedArray) else c for c in part.columns)
-            asked = {m.shape[1]: (i, np.floor(scale * m)) for i, m in matrices(ids, rows)}
+            distinct = ((np.unique(i, return_index=True), m) for i, m in matrices(ids, rows))
+            asked = {m.shape[1]: (i, np.floor(scale * m[first])) for (i, first), m in distinct}
         shared = spark.sparkContext.broadcast(asked)
 
         def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

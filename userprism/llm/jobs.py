@@ -14,13 +14,13 @@ from pyspark.sql import functions as F
 
 from userprism.llm import personal_data
 from userprism.llm.centroids import cluster_vectors
-from userprism.llm.columns import read_table
+from userprism.llm.columns import read_table, span_text
 from userprism.llm.exact_search import search_products
 from userprism.llm.mixing import mix_sources
 from userprism.llm.near_copies import near_copy_groups
 from userprism.llm.near_search import search_nearest
 from userprism.llm.packing import pack_documents
-from userprism.llm.secrets import KINDS, find_secrets, learn_formats, span_text
+from userprism.llm.secrets import KINDS, find_secrets, learn_formats
 from userprism.llm.sharding import shard_documents
 from userprism.llm.token_counts import count_tokens
 from userprism.llm.token_files import read_token_files, with_starts, write_token_files
@@ -65,9 +65,9 @@ def secrets(spark: SparkSession, root: str) -> DataFrame:
     docs = read_table(spark, root, "documents").select("doc_id", "text")
     found = find_secrets(docs, learn_formats(docs)).drop("text")
     of_kind = {f"n_{kind}": count_of(F.col("secrets"), i) for i, kind in enumerate(KINDS[:3])}
-    base = span_text(F.filter("secrets", lambda x: x["kind"] < 3))
+    base = span_text(F.filter("secrets", lambda x: x["kind"] < 3), KINDS)
     return found.withColumns(of_kind).select(
-        "doc_id", *of_kind, F.sha2(base.cast("binary"), 256).alias("base_sha256"), span_text(F.col("secrets")).alias("spans")
+        "doc_id", *of_kind, F.sha2(base.cast("binary"), 256).alias("base_sha256"), span_text(F.col("secrets"), KINDS).alias("spans")
     )
 
 
@@ -125,8 +125,8 @@ def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
     found = personal_data.find_personal_data(docs, personal_data.learn_spans(docs))
     of_kind = {f"n_{kind}": count_of(F.col("sure"), i) for i, kind in enumerate(personal_data.KINDS)}
     return found.withColumns(of_kind).select(
-        "doc_id", *of_kind, F.sha2(personal_data.span_text(F.col("sure")).cast("binary"), 256).alias("base_sha256"),
-        personal_data.span_text(F.array_sort(F.concat("sure", "added"))).alias("spans"),
+        "doc_id", *of_kind, F.sha2(span_text(F.col("sure"), personal_data.KINDS).cast("binary"), 256).alias("base_sha256"),
+        span_text(F.array_sort(F.concat("sure", "added")), personal_data.KINDS).alias("spans"),
     )
 
 

@@ -11,13 +11,17 @@ from __future__ import annotations
 
 import math
 import re
+import zlib
+from bisect import bisect_left
 from collections import Counter
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from userprism.llm.columns import arrow_function, whole_text
+from userprism.llm.columns import arrow_function, replace_spans, whole_text
+from userprism.session import materialize
 
 ASSIGN = re.compile(
     r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.ASCII | re.IGNORECASE
@@ -26,8 +30,7 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{24,}")
 # Every assignment has one of these; a plain search for them is far cheaper than the pattern.
 KEYWORDS = ("passw", "secret", "token", "api")
-CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
-DIGIT, LETTER = re.compile(r"[0-9]"), re.compile(r"[A-Za-z]")
+RUN = re.compile(r"[A-Za-z0-9+/_=-]+")
 KINDS = ("assign", "access", "hex", "learnt")
 SPANS = "array<struct<start:int,kind:int,end:int>>"
 
@@ -43,17 +46,16 @@ def pattern_spans(text: str) -> list[tuple[int, int, int, str]]:
     return sorted(found + [(m.start(), 2, m.end(), m[0]) for m in HEX.finditer(text)])
 
 
-def candidates(text: str) -> list[tuple[int, int, str]]:
-    """Start, end and text of every run of 16 or more credential characters with a digit and a letter."""
-    return [(m.start(), m.end(), m[0]) for m in CANDIDATE.finditer(text) if DIGIT.search(m[0]) and LETTER.search(m[0])]
+# Classes of characters: digits, a-f, g-z, A-F, G-Z, and each sign by itself.
+MEMBERS = {"0": "0123456789", "a": "abcdef", "g": "ghijklmnopqrstuvwxyz", "A": "ABCDEF", "G": "GHIJKLMNOPQRSTUVWXYZ"}
+CLASS = str.maketrans({c: name for name, members in MEMBERS.items() for c in members})
+# Within a class, a credential's characters are equally likely.
+SHARE = {name: -math.log(len(members)) for name, members in MEMBERS.items()}
 
 
 def classes(value: str) -> str:
-    """The value's characters by class: digit, a-f, g-z, A-F, G-Z, or the sign itself."""
-    return "".join(
-        "0" if c.isdigit() else ("a" if c in "abcdef" else "g" if c.islower() else "A" if c in "ABCDEF" else "G" if c.isupper() else c)
-        for c in value
-    )
+    """The value's characters by class."""
+    return value.translate(CLASS)
 
 
 class FormatAutomaton:
@@ -128,72 +130,101 @@ class FormatAutomaton:
             open_ = [(s, c) for s in kept for c in sorted(self.next[s]) if self.next[s][c] not in kept]
 
     def likelihood(self, example: str) -> float:
-        """Natural logarithm of the example's probability, by character; unseen steps get half a count."""
+        """Natural logarithm of the example's probability; unseen steps get half a count."""
         at, total = 0, 0.0
         for c in example:
             total += math.log((self.passed[at][c] or 0.5) / (self._total(at) + 1))
             at = self.next[at].get(c, 0)
-        return (total + math.log((self.ended[at] or 0.5) / (self._total(at) + 1))) / (len(example) + 1)
+        return total + math.log((self.ended[at] or 0.5) / (self._total(at) + 1))
 
 
 class OrdinaryRuns:
-    """How ordinary words and runs go on from class to class."""
+    """How ordinary words and runs go on from character to character."""
 
     def __init__(self, examples: list[str]):
-        self.pairs, self.firsts = Counter(), Counter()
+        self.pairs, self.firsts, self.characters = Counter(), Counter(), Counter()
         for example in examples:
             steps = list(zip("^" + example, example + "$"))
             self.pairs.update(steps)
             self.firsts.update(a for a, _ in steps)
+            self.characters.update(b for _, b in steps)
 
     def likelihood(self, example: str) -> float:
-        steps = list(zip("^" + example, example + "$"))
-        return sum(math.log((self.pairs[s] + 0.5) / (self.firsts[s[0]] + 5)) for s in steps) / len(steps)
+        """Natural logarithm of the example's probability.
+
+        Each character counts twice beforehand after any other, by how frequent it is overall.
+        """
+        total = self.characters.total() + 7
+        return sum(
+            math.log((self.pairs[a, b] + 2 * (self.characters[b] + 0.1) / total) / (self.firsts[a] + 2)) for a, b in zip("^" + example, example + "$")
+        )
 
 
 class CredentialFormats:
-    """Accepts runs that fit the format of a kind of credential and not that of ordinary runs."""
+    """Accepts runs that fit the format of a kind of credential and are far less likely as ordinary ones.
 
-    def __init__(self, credentials: dict[str, list[str]], ordinary: list[str], least: int = 10, rejected: float = 0.02):
-        self.ordinary = OrdinaryRuns([classes(x) for x in ordinary])
+    A run fits a format if it is as likely, by character, as all but the share ``rejected`` of
+    the format's own examples. ``evidence`` is how much likelier, as a natural logarithm, the
+    format must make it than ordinary text does; it stands for how rare credentials are.
+    Runs shorter than every example aren't scored.
+    """
+
+    def __init__(self, credentials: dict[str, list[str]], ordinary: list[str], least: int = 10, rejected: float = 0.02, evidence: float = 12.0):
+        self.ordinary, self.evidence = OrdinaryRuns(ordinary), evidence
         self.formats = []
+        self.shortest = min((len(v) for values in credentials.values() for v in values), default=0)
+        self.known: dict[str, bool] = {}
         for _, values in sorted(credentials.items()):
             if len(examples := sorted(map(classes, values))) >= least:
-                automaton = FormatAutomaton(examples)
-                scores = sorted(map(automaton.likelihood, examples))
+                # One half of the examples is merged, the other tells how well unseen ones fit.
+                automaton = FormatAutomaton(examples[::2])
+                scores = sorted(automaton.likelihood(x) / (len(x) + 1) for x in examples[1::2])
                 self.formats.append((automaton, scores[int(rejected * len(scores))]))
 
     def accepts(self, value: str) -> bool:
+        """Whether the run looks like a credential."""
         run = classes(value)
-        plain = self.ordinary.likelihood(run)
-        return any((p := a.likelihood(run)) >= limit and p > plain for a, limit in self.formats)
+        fitting = [p for a, limit in self.formats if (p := a.likelihood(run)) / (len(run) + 1) >= limit]
+        return bool(fitting) and max(fitting) + sum(SHARE.get(c, 0.0) for c in run) > self.ordinary.likelihood(value) + self.evidence
+
+    def accepted(self, text: str, room: int = 50_000) -> set[str]:
+        """All different runs of the text that are accepted; up to ``room`` verdicts are remembered."""
+        runs = {r for r in RUN.findall(text) if len(r) >= self.shortest} if self.formats else set()
+        for run in runs - self.known.keys():
+            if len(self.known) >= room:
+                self.known.clear()
+            self.known[run] = self.accepts(run)
+        return {r for r in runs if self.known.get(r) or (r not in self.known and self.accepts(r))}
 
 
 def learn_formats(docs: DataFrame, text: str = "text", examples: int = 500) -> CredentialFormats:
-    """Formats of up to ``examples`` labelled credentials of each kind and as many ordinary runs.
+    """Formats of up to ``examples`` labelled credentials of each kind and ten times as many ordinary runs.
 
-    The examples are those with the smallest hashes among all texts, so reruns agree.
+    Every text offers all credentials that the patterns find and one other run, drawn by
+    the text's checksum. Those with the smallest hashes are taken, so reruns agree.
     """
 
     def labelled(texts: pa.Array) -> pa.Array:
         rows = []
         for text in texts.to_pylist():
-            spans = pattern_spans(text)
-            found = {(KINDS[k], value) for _, k, _, value in spans}
-            words = [w for w in text.rsplit(None, 3)[-3:] if w.isascii() and w.isalnum()]
-            free = [v for a, b, v in candidates(text) if not any(s < b and a < e for s, _, e, _ in spans)]
-            rows.append([{"kind": k, "value": v} for k, v in sorted(found | {("ordinary", x) for x in [*free[:1], *words[-1:]]})])
+            found = {(KINDS[k], value) for _, k, _, value in pattern_spans(text)}
+            runs = RUN.findall(text)
+            drawn = runs[zlib.crc32(text.encode()) % len(runs)] if runs else ""
+            if drawn and not any(drawn in value for _, value in found):
+                found.add(("ordinary", drawn))
+            rows.append([{"kind": k, "value": v} for k, v in sorted(found)])
         return pa.array(rows, pa.list_(pa.struct([("kind", pa.string()), ("value", pa.string())])))
 
     found = docs.select(F.explode(arrow_function(labelled, "array<struct<kind:string,value:string>>")(whole_text(text))).alias("x")).select("x.*")
+    sizes = {**dict.fromkeys(KINDS[:3], examples), "ordinary": 10 * examples}
     # A bounded list of the smallest hashes for each kind, put together task by task.
-    smallest = F.expr(f"slice(sort_array(collect_set(struct(xxhash64(value) as h, value))), 1, {examples})")
+    smallest = F.expr(f"slice(sort_array(collect_set(struct(xxhash64(value) as h, value))), 1, {10 * examples})")
     by_part = found.withColumn("part", F.spark_partition_id()).groupBy("kind", "part", F.pmod(F.xxhash64("value"), F.lit(64)).alias("deal"))
-    parts = by_part.agg(smallest.alias("x")).select("kind", F.explode("x").alias("x"))
-    values = {kind: [] for kind in (*KINDS[:3], "ordinary")}
-    for kind in values:
-        rows = parts.where(F.col("kind") == kind).select("x.*").distinct().orderBy("h", "value").limit(examples).collect()
-        values[kind] = [row["value"] for row in rows]
+    parts = materialize(by_part.agg(smallest.alias("x")).select("kind", F.explode("x").alias("x")).select("kind", "x.*"), "labelled-runs")
+    values = {
+        kind: [row["value"] for row in parts.where(F.col("kind") == kind).select("h", "value").distinct().orderBy("h", "value").limit(size).collect()]
+        for kind, size in sizes.items()
+    }
     return CredentialFormats({k: v for k, v in values.items() if k != "ordinary"}, values["ordinary"])
 
 
@@ -210,30 +241,16 @@ def find_secrets(docs: DataFrame, formats: CredentialFormats, text: str = "text"
         rows = []
         for text in texts.to_pylist():
             spans = [x[:3] for x in pattern_spans(text)]
-            learnt = [(a, 3, b) for a, b, v in candidates(text) if not any(s < b and a < e for s, _, e in spans) and shared.value.accepts(v)]
-            rows.append([{"start": a, "kind": k, "end": b} for a, k, b in sorted(spans + learnt)])
+            if accepted := shared.value.accepted(text):
+                starts, ends = [s for s, _, _ in spans], list(accumulate((e for _, _, e in spans), max))
+                free = lambda a, b: not (i := bisect_left(starts, b)) or ends[i - 1] <= a
+                spans += [(m.start(), 3, m.end()) for m in RUN.finditer(text) if m[0] in accepted and free(*m.span())]
+            rows.append([{"start": a, "kind": k, "end": b} for a, k, b in sorted(spans)])
         return pa.array(rows, pa.list_(pa.struct([("start", pa.int32()), ("kind", pa.int32()), ("end", pa.int32())])))
 
     return docs.withColumn("secrets", arrow_function(search, SPANS)(whole_text(text)))
 
 
-def span_text(spans: Column) -> Column:
-    """Spans as comma-joined ``kind:start:end``."""
-    name = lambda x: F.element_at(F.array(*map(F.lit, KINDS)), x["kind"] + 1)
-    return F.array_join(F.transform(spans, lambda x: F.concat_ws(":", name(x), x["start"], x["end"])), ",")
-
-
 def redact(text: Column, spans: Column, mark: str = "[secret]") -> Column:
     """The text with every span, or run of overlapping spans, replaced by ``mark``."""
-    start = F.struct(F.lit("").alias("done"), F.lit(0).alias("at"))
-
-    def step(so_far: Column, x: Column) -> Column:
-        fresh = x["start"] >= so_far["at"]
-        before = F.substring(text, so_far["at"] + 1, x["start"] - so_far["at"])
-        return F.struct(
-            F.when(fresh, F.concat(so_far["done"], before, F.lit(mark))).otherwise(so_far["done"]).alias("done"),
-            F.greatest(so_far["at"], x["end"]).alias("at"),
-        )
-
-    rest = lambda end: F.concat(end["done"], F.substring(text, end["at"] + 1, F.length(text)))
-    return F.when(F.size(spans) > 0, F.aggregate(spans, start, step, rest)).otherwise(text)
+    return replace_spans(text, spans, lambda _: F.lit(mark))

@@ -12,6 +12,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -51,8 +52,8 @@ def telling_features(texts: list[str], labels: np.ndarray, chance: float = 1e-4)
     return {f for f, n in found[1].items() if n * share < math.log(chance) and found[0][f] / clean < 0.02 * n / toxic}
 
 
-def marginals(scores: np.ndarray, starts: np.ndarray, steps: np.ndarray, block: int = 64, reach: int = 32) -> np.ndarray:
-    """Probability of the toxic state for each token of many texts laid end to end.
+def odds_around(scores: np.ndarray, starts: np.ndarray, steps: np.ndarray, block: int = 64, reach: int = 32) -> tuple[np.ndarray, np.ndarray]:
+    """Odds of the toxic state for each token of many texts laid end to end: by the tokens before it, and by those after.
 
     ``scores`` is each token's log odds, ``starts`` marks each text's first token and
     ``steps[a, b]`` the log weight of state b after a. All blocks of tokens advance
@@ -75,65 +76,92 @@ def marginals(scores: np.ndarray, starts: np.ndarray, steps: np.ndarray, block:
         return out.T.ravel()[: len(scores)]
 
     ends = np.append(starts[1:], True)
-    before = odds(scores, starts, weights)
-    after = odds(scores[::-1], ends[::-1], weights.T)[::-1]
+    return odds(scores, starts, weights), odds(scores[::-1], ends[::-1], weights.T)[::-1]
+
+
+def marginals(scores: np.ndarray, before: np.ndarray, after: np.ndarray) -> np.ndarray:
+    """Each token's probability of the toxic state, from its own score and the odds around it."""
     total = before * after * np.exp(scores)
     return total / (1 + total)
 
 
+def expected_steps(scores: np.ndarray, before: np.ndarray, after: np.ndarray, follows: np.ndarray, steps: np.ndarray) -> np.ndarray:
+    """How often the field expects each state to follow each other one; ``follows`` marks tokens, from the second, that continue a text."""
+    left, right = (before * np.exp(scores))[:-1][follows], (after * np.exp(scores))[1:][follows]
+    w = np.exp(steps)
+    shares = np.stack([np.full(len(left), w[0, 0]), w[0, 1] * right, w[1, 0] * left, w[1, 1] * left * right])
+    return (shares / shares.sum(0)).sum(1).reshape(2, 2)
+
+
+def byte_slices(texts: pa.Array, room: int = 1 << 20) -> Iterator[pa.Array]:
+    """The texts in slices of about ``room`` bytes, so that their tokens take bounded memory; a longer text is alone."""
+    ends = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False))
+    at = 0
+    while at < len(texts):
+        done = ends[at - 1] if at else 0
+        stop = max(at + 1, int(np.searchsorted(ends, done + room, side="right")))
+        yield texts.slice(at, stop - at)
+        at = stop
+
+
 class ToxicSpans:
     """The fitted field and document score."""
 
-    def __init__(self, texts: list[str], labels: np.ndarray, rounds: int = 60, strength: float = 1e-3):
+    def __init__(self, texts: list[str], labels: np.ndarray, rounds: int = 60, strength: float = 1.0):
         self.weights: dict[str, float] = {}
         self.steps = np.zeros((2, 2))
         self.bias = -4.0
         self.document = np.array([-3.0, 1.0, 1.0, 0.0])
         self.known: dict[str, float] = {}
         telling = telling_features(texts, labels)
-        tokens, toxic, starts = [], [], []
+        number: dict[str, int] = {}
+        codes, toxic, starts = [], [], []
         for text, label in zip(texts, labels.tolist()):
             words = text.split()
-            told = [any(f in telling for w in token_words(t) for f in features(w)) for t in words]
-            marks = [bool(label) and t for t in told]
-            # What surrounds telling tokens teaches the field, in clean texts too; of other
-            # texts their beginning does.
-            near = {j for i, m in enumerate(told) if m for j in range(max(0, i - 5), min(len(words), i + 6))} or range(min(len(words), 60))
-            last = None
-            for i in sorted(near):
-                tokens.append(words[i])
-                toxic.append(marks[i])
-                starts.append(last is None or i != last + 1)
-                last = i
-        if any(toxic):
-            self._fit_field(tokens, np.array(toxic, float), np.array(starts), rounds, strength)
+            codes += [number.setdefault(t, len(number)) for t in words]
+            toxic.append(np.full(len(words), bool(label)))
+            starts.append(np.arange(len(words)) == 0)
+        owned = [[f for w in token_words(t) for f in features(w)] for t in number]
+        if telling and codes:
+            codes = np.array(codes)
+            told = np.array([any(f in telling for f in fs) for fs in owned])
+            self._fit_field(owned, codes, np.concatenate(toxic) & told[codes], np.concatenate(starts), rounds, strength)
         self._fit_document(texts, labels)
 
-    def _fit_field(self, tokens: list[str], toxic: np.ndarray, starts: np.ndarray, rounds: int, strength: float) -> None:
-        """Gradient ascent on the tokens' conditional log likelihood."""
-        owned = [[f for w in token_words(t) for f in features(w)] for t in tokens]
-        names = [f for f, n in Counter(f for fs in owned for f in set(fs)).items() if n > 2]
+    def _fit_field(self, owned: list[list[str]], codes: np.ndarray, toxic: np.ndarray, starts: np.ndarray, rounds: int, strength: float) -> None:
+        """Gradient ascent on the tokens' conditional log likelihood, for features and transitions alike.
+
+        ``owned`` has the features of each different token, ``codes`` the number of each token
+        in its place. Transitions stay within 2, so that the chain forgets within the reach
+        of ``odds_around``.
+        """
+        counts = Counter()
+        for fs, n in zip(owned, np.bincount(codes, minlength=len(owned)).tolist()):
+            counts.update(dict.fromkeys(fs, n))
+        names = [f for f, n in counts.items() if n > 2]
         number = {f: i for i, f in enumerate(names)}
         where, which = (np.array(x, np.int64) for x in zip(*((i, number[f]) for i, fs in enumerate(owned) for f in fs if f in number)))
         weights, bias, sums, bias_sum = np.zeros(len(names)), self.bias, np.full(len(names), 1e-6), 1e-6
         follows = ~starts[1:]
-        pairs = np.array([[(follows & (toxic[:-1] == a) & (toxic[1:] == b)).sum() + 1.0 for b in (0, 1)] for a in (0, 1)])
-        # Steps relative to independence: how much more often toxic tokens follow each other.
-        share = pairs.sum(0) / pairs.sum()
-        self.steps = np.clip(np.log(pairs / pairs.sum(1, keepdims=True) / share), -2, 2)
+        pairs = np.bincount(2 * toxic[:-1][follows] + toxic[1:][follows], minlength=4).reshape(2, 2)
+        step_sums = np.full((2, 2), 1e-6)
         for _ in range(rounds):
-            scores = bias + np.bincount(where, weights[which], len(tokens))
-            error = toxic - marginals(scores, starts, self.steps)
-            slope = np.bincount(which, error[where], len(names)) - strength * len(tokens) / 100 * weights
+            scores = bias + np.bincount(where, weights[which], len(owned))[codes]
+            around = odds_around(scores, starts, self.steps)
+            error = np.bincount(codes, toxic - marginals(scores, *around), len(owned))
+            slope = np.bincount(which, error[where], len(names)) - strength * weights
+            step_slope = pairs - expected_steps(scores, *around, follows, self.steps)
             sums += slope**2
             bias_sum += error.sum() ** 2
+            step_sums += step_slope**2
             weights += 0.7 * slope / np.sqrt(sums)
             bias += 0.3 * error.sum() / math.sqrt(bias_sum)
+            self.steps = np.clip(self.steps + 0.1 * step_slope / np.sqrt(step_sums), -2, 2)
         self.weights = {f: float(w) for f, w in zip(names, weights) if abs(w) > 0.05}
         self.bias = float(bias)
 
     def _fit_document(self, texts: list[str], labels: np.ndarray, rounds: int = 300) -> None:
-        found = self._summary(*self.tag(pa.array(texts, pa.large_string()))[:2]) if texts else np.zeros((0, 3))
+        found = np.concatenate([np.zeros((0, 3)), *(self._summary(*self.tag(part)[:2]) for part in byte_slices(pa.array(texts, pa.large_string())))])
         x = np.column_stack([np.ones(len(found)), found])
         for _ in range(rounds if 0 < labels.sum() < len(labels) else 0):
             p = 1 / (1 + np.exp(-np.clip(x @ self.document, -30, 30)))
@@ -145,7 +173,7 @@ class ToxicSpans:
         if (score := self.known.get(token)) is None:
             get = self.weights.get
             score = self.bias + max((sum(get(f, 0.0) for f in features(w)) for w in token_words(token)), default=0.0)
-            if len(self.known) > 500_000:
+            if len(self.known) > 50_000:
                 self.known.clear()
             self.known[token] = score
         return score
@@ -158,7 +186,7 @@ class ToxicSpans:
         scores = np.array([self._score(t) for t in coded.dictionary.to_pylist()])[coded.indices.to_numpy()]
         starts = np.zeros(len(scores), bool)
         starts[offsets[:-1]] = True
-        return marginals(scores, starts, self.steps), offsets, tokens
+        return marginals(scores, *odds_around(scores, starts, self.steps)), offsets, tokens
 
     @staticmethod
     def _summary(chances: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -203,9 +231,13 @@ def score_toxicity(docs: DataFrame, model: ToxicSpans, text: str = "text") -> Da
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def judge(texts: pa.Array) -> pa.Array:
-        scores, spans = shared.value.judge(texts)
         kind = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
-        return pa.StructArray.from_arrays([pa.array(scores), pa.array(spans, kind)], ["score", "spans"])
+        scores, spans = [np.zeros(0)], []
+        for part in byte_slices(texts):
+            found, places = shared.value.judge(part)
+            scores.append(found)
+            spans += places
+        return pa.StructArray.from_arrays([pa.array(np.concatenate(scores)), pa.array(spans, kind)], ["score", "spans"])
 
     found = docs.withColumn("_found", arrow_function(judge, RESULT)(whole_text(text)))
     return found.withColumns({"score": F.col("_found.score"), "spans": F.col("_found.spans")}).drop("_found")
