@@ -3,7 +3,7 @@
 Toxic documents go, one document of each group of near copies stays, secrets are
 redacted, sources are mixed to their target weights, and what is left is packed. Each
 stage takes the documents that the one before kept; its result is written as Parquet
-and read again, so that a failure repeats one stage only.
+and read again, so that a failure repeats one stage only, and deleted after the next one.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from userprism.llm.near_copies import keep_one_per_group
 from userprism.llm.packing import pack_documents
 from userprism.llm.secrets import find_secrets, learn_formats, redact
 from userprism.llm.toxicity import score_toxicity
-from userprism.session import materialize
+from userprism.session import discard, scratch_path
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,7 +60,11 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All stages, from the ``documents`` table of a dataset folder to packed sequences."""
-    docs = read_table(spark, sf_dir, "documents")
+    docs, last = read_table(spark, sf_dir, "documents"), None
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), f"corpus-{name.replace(' ', '-')}")
+        path = scratch_path(spark, f"corpus-{name.replace(' ', '-')}")
+        stage(spark, docs, sf_dir).write.parquet(path)
+        if last:
+            discard(spark, last)
+        docs, last = spark.read.parquet(path), path
     return docs
