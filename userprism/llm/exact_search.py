@@ -97,7 +97,8 @@ def search_products(vectors: DataFrame, queries: DataFrame, k: int = 10, scale:
     to the smaller ``vec_id``. Vectors of a query's own id aren't its candidates; vectors
     of other dimensions aren't either. Vectors that are null, empty, or hold a null or
     non-finite component take no part, as rows without an id. Rows that repeat an id
-    count each; a query that repeats one is asked once, with its smallest vector. Scores must fit 64-bit integers. Other columns are ignored.
+    count each; a query that repeats one is asked once, with its smallest vector. Scores
+    must fit 64-bit integers. Other columns are ignored.
     """
     spark, columns = vectors.sparkSession, ["vec_id", "embedding"]
     blocks = max(1, -(-queries.count() // block))

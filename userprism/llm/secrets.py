@@ -153,11 +153,11 @@ class OrdinaryRuns:
         """Natural logarithm of the example's probability.
 
         Each character counts twice beforehand after any other, by how frequent it is overall.
+        A step counts once less than seen: one example may be a credential that no pattern found.
         """
         total = self.characters.total() + 7
-        return sum(
-            math.log((self.pairs[a, b] + 2 * (self.characters[b] + 0.1) / total) / (self.firsts[a] + 2)) for a, b in zip("^" + example, example + "$")
-        )
+        seen = lambda step: max(self.pairs[step] - 1, 0)
+        return sum(math.log((seen((a, b)) + 2 * (self.characters[b] + 0.1) / total) / (self.firsts[a] + 2)) for a, b in zip("^" + example, example + "$"))
 
 
 class CredentialFormats:
