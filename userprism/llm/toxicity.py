@@ -118,12 +118,12 @@ class ToxicSpans:
         codes, toxic, starts = [], [], []
         for text, label in zip(texts, labels.tolist()):
             words = text.split()
-            codes += [number.setdefault(t, len(number)) for t in words]
+            codes.append(np.array([number.setdefault(t, len(number)) for t in words], np.int32))
             toxic.append(np.full(len(words), bool(label)))
             starts.append(np.arange(len(words)) == 0)
         owned = [[f for w in token_words(t) for f in features(w)] for t in number]
-        if telling and codes:
-            codes = np.array(codes)
+        if telling and number:
+            codes = np.concatenate(codes)
             told = np.array([any(f in telling for f in fs) for fs in owned])
             self._fit_field(owned, codes, np.concatenate(toxic) & told[codes], np.concatenate(starts), rounds, strength)
         self._fit_document(texts, labels)
