@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from userprism.operators.filters import filter_occurred_since
 from userprism.plans import features, quality
+from userprism.sinks import replacement, tables
 from userprism.sinks.tables import merge_by_key, overwrite_csv, overwrite_partition, overwrite_table
 from userprism.sources.exports import EXPORT_SCHEMAS
 
@@ -88,3 +89,38 @@ def test_purchase_records_truncate_any_price(spark):
     got = {r.id[2:]: r.bought_products[0] for r in profile.collect()}
     for order, price in {"a": "99999999999999999999", "b": "-5", "c": "12", "d": "0"}.items():
         assert f'"{price}"' in got[order]
+
+
+@pytest.mark.parametrize("kind", ["path", "table", "partition", "csv", "merge"])
+def test_a_stopped_replacement_is_finished_later(spark, scratch, monkeypatch, kind):
+    """The job stops after the old data is gone and before all of the new data is in place."""
+    target = "stopped_replacement" if kind == "table" else os.path.join(scratch, kind)
+    rows = spark.range(40).select(F.lit("t").alias("app_id"), F.col("id").cast("string").alias("user_id"), F.lit(1).alias("v"))
+    new = rows.where("v < 3").withColumn("v", F.lit(2))
+    write = {
+        "path": lambda df: tables.overwrite_table(spark, df, target),
+        "table": lambda df: tables.overwrite_table(spark, df, target),
+        "partition": lambda df: tables.overwrite_partition(spark, df, target, "20200101"),
+        "csv": lambda df: tables.overwrite_csv(spark, df, target),
+        "merge": lambda df: tables.merge_by_key(spark, target, df, buckets=4),
+    }[kind]
+    write(rows)
+
+    def lose_rows(df, place, **options):
+        original[df_writer](df.limit(3), place, **options)
+        raise RuntimeError("stopped")
+
+    df_writer = {"path": "write_folder", "table": "write_table", "partition": "write_partition_folder", "csv": "write_csv", "merge": "write_buckets"}[kind]
+    original = dict(replacement._writers)
+    lose_rows.__name__ = df_writer
+    with monkeypatch.context() as patched:
+        patched.setattr(tables, df_writer, lose_rows)
+        with pytest.raises(RuntimeError, match="stopped"):
+            write(new)
+    replacement.finish_replacements(spark, target)
+    read = spark.table if kind == "table" else spark.read.option("header", True).csv if kind == "csv" else spark.read.parquet
+    spark.catalog.clearCache()
+    assert sorted((r.user_id, int(r.v)) for r in read(target).collect()) == sorted((str(i), 2) for i in range(40))
+    assert write(rows).where("v = 1").count() == 40
+    if kind == "table":
+        spark.sql(f"DROP TABLE {target}")

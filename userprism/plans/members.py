@@ -122,6 +122,14 @@ def user_attribute_history(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def current_memberships(purchases: DataFrame) -> DataFrame:
+    """The current version of every membership row."""
+    order = [F.coalesce(epoch_ms("updated_at"), _zero())] + [
+        F.col(c) for c in ("statdate", "expire_at", "created_at", "app_id", "user_id")
+    ]
+    return latest_version(purchases, ["id"], order)
+
+
 def membership_renewals_monthly(
     spark: SparkSession, root: str, expired_before: str = "2019-12-01 00:00:00", grace_days: int = 30
 ) -> DataFrame:
@@ -130,10 +138,7 @@ def membership_renewals_monthly(
     A membership is renewed when the same user has another one that expires later and was
     created at most ``grace_days`` days after the first one's expiry.
     """
-    order = [F.coalesce(epoch_ms("updated_at"), _zero())] + [
-        F.col(c) for c in ("statdate", "expire_at", "created_at", "app_id", "user_id")
-    ]
-    memberships = latest_version(read_export(spark, root, "member_purchases"), ["id"], order)
+    memberships = current_memberships(read_export(spark, root, "member_purchases"))
     # One row for each moment of expiry, so a user with very many memberships stays small.
     expiries = (
         memberships.select("app_id", "user_id", epoch_ms("expire_at").alias("ends"), epoch_ms("created_at").alias("made"))

@@ -224,25 +224,30 @@ WHERE l.rn_last = 1 AND l.paid AND NOT f.paid
 """
 
 
-def order_view_attribution(spark: SparkSession, root: str) -> DataFrame:
-    """Each paid current order with the buyer's last view of that product before it.
+VIEW_KEY = ["app_id", "user_id", "product_id"]
 
-    Orders without such a view, or without a valid creation time, keep nulls.
-    """
-    key = ["app_id", "user_id", "product_id"]
-    paid = paid_current_orders(read_export(spark, root, "shop_orders")).select(
-        "order_id", *key, F.col("created_ms").alias("ms")
-    )
-    views = read_export(spark, root, "product_views").select(*key, epoch_ms("visited_at").alias("ms"), "client_type")
-    return last_event_before(paid, views, key, "ms", ["client_type"]).select(
+
+def credit_views(orders: DataFrame, views: DataFrame) -> DataFrame:
+    """Each paid current order with the buyer's last view of that product before it."""
+    paid = paid_current_orders(orders).select("order_id", *VIEW_KEY, F.col("created_ms").alias("ms"))
+    timed = views.select(*VIEW_KEY, epoch_ms("visited_at").alias("ms"), "client_type")
+    return last_event_before(paid, timed, VIEW_KEY, "ms", ["client_type"]).select(
         "order_id",
-        *key,
+        *VIEW_KEY,
         F.timestamp_millis("last.ms").alias("viewed_at"),
         F.col("last.client_type").alias("client_type"),
         ((F.col("ms") - F.col("last.ms")) / 1000).cast("bigint").alias("seconds_to_order"),
     )
 
 
+def order_view_attribution(spark: SparkSession, root: str) -> DataFrame:
+    """Each paid current order with the buyer's last view of that product before it.
+
+    Orders without such a view, or without a valid creation time, keep nulls.
+    """
+    return credit_views(read_export(spark, root, "shop_orders"), read_export(spark, root, "product_views"))
+
+
 ORDER_VIEW_ATTRIBUTION_SQL = f"""
 WITH o AS (SELECT order_id, app_id, user_id, product_id, {_ms('created_at')} AS ms FROM {_CURRENT} c WHERE {_PAID}),
 v AS (SELECT app_id, user_id, product_id, {_ms('visited_at')} AS ms, max(client_type) AS client_type

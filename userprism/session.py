@@ -10,8 +10,6 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -90,21 +88,6 @@ def discard(spark: SparkSession, path: str) -> None:
     folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
 
 
-@contextmanager
-def staged(df: DataFrame, name: str) -> Iterator[DataFrame]:
-    """``df`` computed into a scratch folder, for a write that replaces published data.
-
-    If computing fails, the published data hasn't been touched. The folder is deleted
-    once the write is done; if the write itself breaks off, it stays, complete, for the
-    data to be recovered from.
-    """
-    spark = df.sparkSession
-    path = scratch_path(spark, name)
-    df.write.parquet(path)
-    yield spark.read.schema(df.schema).parquet(path)
-    discard(spark, path)
-
-
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Checkpoint ``df`` to the shared checkpoint folder, computing it only once.
 

@@ -11,9 +11,10 @@ containing ``/`` or a scheme). Every writer replaces exactly what it names:
 * ``merge_by_key``         rows of touched user keys, rewriting only the hash buckets
                            that hold them.
 
-Every replacement is first computed into a scratch folder, so a job that fails leaves
-the published data as it was. Writers return the target read back, so callers continue from stored data rather
-than from the lineage that produced it.
+Every replacement is first computed into a scratch folder, and one that is stopped half-way
+is finished by the next read or write (see ``userprism.sinks.replacement``). Writers return
+the target read back, so callers continue from stored data rather than from the lineage
+that produced it.
 """
 
 from __future__ import annotations
@@ -23,10 +24,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from userprism.session import staged
+from userprism.session import discard, scratch_path
+from userprism.sinks.replacement import finish_replacements, replace_data, writer
 
 BUCKET_COLUMN = "key_bucket"
 # Stored with every row of a merge target: the number of buckets it was laid out with.
+# Null marks a row that only keeps an emptied bucket's place.
 BUCKETS_COLUMN = "key_buckets"
 # Values are written as they are; line ends other than \n are data. Quotes are doubled.
 CSV_OPTIONS = {
@@ -40,6 +43,16 @@ def is_path(target: str) -> bool:
     return "/" in target or ":" in target
 
 
+@writer
+def write_folder(rows: DataFrame, target: str, fmt: str) -> None:
+    rows.write.mode("overwrite").format(fmt).save(target)
+
+
+@writer
+def write_table(rows: DataFrame, target: str) -> None:
+    rows.write.insertInto(target, overwrite=True)
+
+
 def overwrite_table(
     spark: SparkSession, df: DataFrame, target: str, fmt: str = "parquet"
 ) -> DataFrame:
@@ -50,15 +63,13 @@ def overwrite_table(
     """
     columns = df.columns
     if is_path(target):
-        with staged(df, "table") as ready:
-            ready.write.mode("overwrite").format(fmt).save(target)
+        replace_data(write_folder, df, target, fmt=fmt)
         return spark.read.format(fmt).load(target).select(*columns)
     if spark.catalog.tableExists(target):
         existing = spark.table(target).columns
         if sorted(existing) != sorted(columns):
             raise ValueError(f"{target} has columns {existing}, result has {columns}")
-        with staged(df.select(*existing), "table") as ready:
-            ready.write.insertInto(target, overwrite=True)
+        replace_data(write_table, df.select(*existing), target)
     else:
         df.write.mode("overwrite").format(fmt).saveAsTable(target)
     return spark.table(target).select(*columns)
@@ -79,6 +90,22 @@ def read_partitioned(
     return spark.read.schema(full).option("basePath", target).parquet(target)
 
 
+@writer
+def write_partition_folder(rows: DataFrame, target: str, partition: str, value: str) -> None:
+    rows.write.mode("overwrite").parquet(f"{target.rstrip('/')}/{partition}={value}")
+
+
+@writer
+def write_table_partition(rows: DataFrame, target: str, partition: str, value: str) -> None:
+    view = f"userprism_partition_{abs(hash((target, value)))}"
+    rows.createOrReplaceTempView(view)
+    rows.sparkSession.sql(
+        f"INSERT OVERWRITE TABLE {target} PARTITION (`{partition}` = :value) SELECT * FROM {view}",
+        args={"value": value},
+    )
+    rows.sparkSession.catalog.dropTempView(view)
+
+
 def overwrite_partition(
     spark: SparkSession,
     df: DataFrame,
@@ -95,8 +122,7 @@ def overwrite_partition(
     data = df.drop(partition) if partition in df.columns else df
     out_schema = data.schema
     if is_path(target):
-        with staged(data, "partition") as ready:
-            ready.write.mode("overwrite").parquet(f"{target.rstrip('/')}/{partition}={value}")
+        replace_data(write_partition_folder, data, target, part=value, partition=partition, value=value)
         return read_partitioned(spark, target, out_schema, partition)
     if not spark.catalog.tableExists(target):
         cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in out_schema.fields)
@@ -105,17 +131,15 @@ def overwrite_partition(
             f"PARTITIONED BY (`{partition}`)"
         )
     existing = [c for c in spark.table(target).columns if c != partition]
-    view = f"userprism_partition_{abs(hash((target, value)))}"
-    with staged(data.select(*existing), "partition") as ready:
-        ready.createOrReplaceTempView(view)
-        spark.sql(
-            f"INSERT OVERWRITE TABLE {target} PARTITION (`{partition}` = :value) SELECT * FROM {view}",
-            args={"value": value},
-        )
-        spark.catalog.dropTempView(view)
+    replace_data(write_table_partition, data.select(*existing), target, part=value, partition=partition, value=value)
     return spark.table(target)
 
 
+@writer
+def write_csv(rows: DataFrame, target: str) -> None:
+    rows.write.mode("overwrite").options(**CSV_OPTIONS).csv(target)
+
+
 def overwrite_csv(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     """Replace a CSV folder with ``df`` and a header line; lists become JSON text.
 
@@ -130,8 +154,7 @@ def overwrite_csv(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
         else F.col(f.name)
         for f in df.schema.fields
     ]
-    with staged(df.select(*cols), "csv") as ready:
-        ready.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    replace_data(write_csv, df.select(*cols), path)
     schema = T.StructType([T.StructField(c, T.StringType(), True) for c in df.columns])
     return spark.read.schema(schema).options(multiLine=True, **CSV_OPTIONS).csv(path)
 
@@ -147,9 +170,12 @@ def merge_by_key(
     updates: DataFrame,
     keys: tuple[str, ...] = ("app_id", "user_id"),
     buckets: int = 64,
+    touched: DataFrame | None = None,
 ) -> DataFrame:
     """Replace the rows of every key in ``updates`` and add new keys; others stay.
 
+    Keys that only ``touched`` names lose their rows.
+
     The target is a path laid out by ``key_bucket`` partitions; ``buckets`` counts for a
     new target, an existing one keeps the number it was laid out with. Only buckets
     holding a touched key are read and rewritten (dynamic partition overwrite), through
@@ -157,8 +183,11 @@ def merge_by_key(
     must hold complete rows for its keys, which makes a rerun give the same table.
     Keys compare null-safely. Returns the whole target read back, without buckets.
     """
-    with staged(updates, "merge-updates") as ready:
-        _merge_buckets(spark, target, ready, keys, buckets)
+    finish_replacements(spark, target)
+    path = scratch_path(spark, "merge-updates")
+    updates.write.parquet(path)
+    _merge_buckets(spark, target, spark.read.schema(updates.schema).parquet(path), keys, buckets, touched)
+    discard(spark, path)
     return read_merged(spark, target, updates.schema)
 
 
@@ -177,25 +206,35 @@ def _read_buckets(spark: SparkSession, target: str, schema: T.StructType) -> Dat
 
 def read_merged(spark: SparkSession, target: str, schema: T.StructType) -> DataFrame:
     """A table kept by ``merge_by_key``, without its buckets; empty before the first merge."""
-    return _read_buckets(spark, target, schema).select(*schema.names)
+    finish_replacements(spark, target)
+    return _read_buckets(spark, target, schema).where(F.col(BUCKETS_COLUMN).isNotNull()).select(*schema.names)
 
 
-def _merge_buckets(spark: SparkSession, target: str, updates: DataFrame, keys: tuple[str, ...], buckets: int) -> None:
+def _merge_buckets(spark: SparkSession, target: str, updates: DataFrame, keys: tuple[str, ...], buckets: int, touched: DataFrame | None) -> None:
     current = _read_buckets(spark, target, updates.schema)
     # A first write that broke off leaves a folder without rows, which is empty too.
-    stored = current.select(BUCKETS_COLUMN).first()
+    stored = current.select(BUCKETS_COLUMN).dropna().first()
     buckets = stored[0] if stored else buckets
     upd = updates.withColumns({BUCKETS_COLUMN: F.lit(buckets), BUCKET_COLUMN: key_bucket(keys, buckets)})
     merged = upd
     if stored:
         # At most ``buckets`` numbers, so the scan reads only the folders it needs.
-        touched = [row[0] for row in upd.select(BUCKET_COLUMN).distinct().collect()]
-        old = current.where(F.col(BUCKET_COLUMN).isin(touched))
-        cond = [old[k].eqNullSafe(upd[k]) for k in keys]
-        merged = old.join(upd.select(*keys), cond, "left_anti").unionByName(upd)
-    with staged(merged, "merge") as ready:
-        # Rebalancing by bucket clusters each bucket into few files; adaptive execution
-        # splits a bucket that is too big for one task.
-        ready.hint("rebalance", BUCKET_COLUMN).write.mode("overwrite").option(
-            "partitionOverwriteMode", "dynamic"
-        ).partitionBy(BUCKET_COLUMN).parquet(target)
+        replaced = upd.select(*keys) if touched is None else upd.select(*keys).unionByName(touched.select(*keys))
+        numbers = [row[0] for row in replaced.select(key_bucket(keys, buckets)).distinct().collect()]
+        old = current.where(F.col(BUCKET_COLUMN).isin(numbers) & F.col(BUCKETS_COLUMN).isNotNull())
+        cond = [old[k].eqNullSafe(replaced[k]) for k in keys]
+        merged = old.join(replaced, cond, "left_anti").unionByName(upd)
+        if touched is not None:
+            # A bucket that loses its last row keeps an empty one, so that it is written again.
+            empty = replaced.select(key_bucket(keys, buckets).alias(BUCKET_COLUMN)).distinct().withColumn(BUCKETS_COLUMN, F.lit(None).cast("int"))
+            merged = merged.unionByName(empty, allowMissingColumns=True)
+    replace_data(write_buckets, merged, target)
+
+
+@writer
+def write_buckets(rows: DataFrame, target: str) -> None:
+    # Rebalancing by bucket clusters each bucket into few files; adaptive execution
+    # splits a bucket that is too big for one task.
+    rows.hint("rebalance", BUCKET_COLUMN).write.mode("overwrite").option(
+        "partitionOverwriteMode", "dynamic"
+    ).partitionBy(BUCKET_COLUMN).parquet(target)

@@ -4,9 +4,10 @@ Export files arrive in any order, with rows loaded months after they happened, s
 watermark drops late rows. Nor is a user's history kept as streaming state. Each stream
 
 * reads new files of a landing folder with the export's declared schema;
-* stores the typed rows of each micro-batch below the checkpoint, under the batch's number;
-* computes every key that the batch touched again, from all stored rows, and merges the
-  results into the published table by key (``merge_by_key``).
+* stores the typed rows of each micro-batch below the checkpoint, under the batch's number
+  and the hash bucket of their key;
+* computes every key that the batch touched again, from the stored rows of its bucket, and
+  merges the results into the published table by key (``merge_by_key``).
 
 A micro-batch that is replayed after a failure overwrites its own stored rows and merges
 the same complete values again: restarts neither lose nor double count rows.
@@ -18,6 +19,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
 
 from userprism.functions.orders import is_paid
@@ -34,7 +36,7 @@ from userprism.plans.features import (
     compute_feature,
 )
 from userprism.session import scratch_path
-from userprism.sinks.tables import merge_by_key, read_merged
+from userprism.sinks.tables import key_bucket, merge_by_key, read_merged
 from userprism.sources.exports import EXPORT_SCHEMAS, export_path, read_export_stream
 
 
@@ -48,24 +50,44 @@ def landing_path(root: str, table: str) -> str:
     return export_path(root, table) + "*"
 
 
+class RowStore:
+    """Rows of a stream by micro-batch and by hash bucket of their key."""
+
+    def __init__(self, path: str, keys: tuple[str, ...], buckets: int = 256):
+        self.path, self.keys, self.buckets = path.rstrip("/"), keys, buckets
+
+    def add(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Store a micro-batch's rows, replacing what an earlier try of it left, and return them."""
+        own = f"{self.path}/batch={batch_id}"
+        bucketed = rows.withColumn("bucket", key_bucket(self.keys, self.buckets))
+        bucketed.hint("rebalance", "bucket").write.mode("overwrite").partitionBy("bucket").parquet(own)
+        return self._read(rows, own)
+
+    def rows_of(self, wanted: DataFrame, like: DataFrame) -> DataFrame:
+        """All stored rows whose key is in ``wanted``, read from their buckets alone; ``like`` has their columns."""
+        numbers = [row[0] for row in wanted.select(key_bucket(self.keys, self.buckets)).distinct().collect()]
+        stored = self._read(like, self.path).where(F.col("bucket").isin(numbers))
+        return rows_of_keys(stored, wanted, self.keys).select(like.columns)
+
+    def _read(self, like: DataFrame, path: str) -> DataFrame:
+        schema = T.StructType([*like.schema.fields, T.StructField("bucket", T.IntegerType())])
+        return like.sparkSession.read.schema(schema).parquet(path)
+
+
 def _keep_current(
     stream: DataFrame, keys: tuple[str, ...], compute: Callable[[DataFrame], DataFrame], target: str, checkpoint: str
 ) -> DataStreamWriter:
     """A writer that stores each micro-batch and merges ``compute`` of every touched key's rows."""
-    store = f"{checkpoint.rstrip('/')}/rows"
+    store = RowStore(f"{checkpoint.rstrip('/')}/rows", keys)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        own = f"{store}/batch={batch_id}"
-        batch.write.mode("overwrite").parquet(own)
-        touched = spark.read.schema(batch.schema).parquet(own)
-        stored = spark.read.schema(batch.schema).parquet(store).select(*batch.columns)
-        merge_by_key(spark, target, compute(rows_of_keys(stored, touched, keys)), keys)
+        touched = store.add(batch, batch_id)
+        merge_by_key(batch.sparkSession, target, compute(store.rows_of(touched, batch)), keys)
 
     return stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
 
 
-def _run_until_caught_up(writer: DataStreamWriter) -> None:
+def run_until_caught_up(writer: DataStreamWriter) -> None:
     query = writer.trigger(availableNow=True).start()
     query.awaitTermination()
     if query.exception() is not None:
@@ -84,7 +106,7 @@ def maintain_feature(
     ``target``, in micro-batches of at most ``max_files_per_trigger`` files; rerun with
     the same ``checkpoint`` to pick up files that arrive later. Returns the table read
     back."""
-    _run_until_caught_up(_feature_writer(spark, source, feature, target, checkpoint, max_files_per_trigger))
+    run_until_caught_up(_feature_writer(spark, source, feature, target, checkpoint, max_files_per_trigger))
     empty = spark.createDataFrame([], EXPORT_SCHEMAS[feature.source])
     return read_merged(spark, target, compute_feature(empty, feature).schema)
 
@@ -96,7 +118,7 @@ def _feature_writer(
     return _keep_current(rows, KEY, lambda df: aggregate_feature(df, feature), target, checkpoint)
 
 
-def _paths(spark: SparkSession, name: str, target: str | None, checkpoint: str | None):
+def stream_paths(spark: SparkSession, name: str, target: str | None, checkpoint: str | None):
     return target or scratch_path(spark, name), checkpoint or scratch_path(spark, f"{name}-checkpoint")
 
 
@@ -104,7 +126,7 @@ def stream_visit_activity(
     spark: SparkSession, root: str, target: str | None = None, checkpoint: str | None = None
 ) -> DataFrame:
     """Visit times and latest visit per user key, kept current from the visit log."""
-    target, checkpoint = _paths(spark, "visit_activity", target, checkpoint)
+    target, checkpoint = stream_paths(spark, "visit_activity", target, checkpoint)
     return maintain_feature(spark, landing_path(root, "page_visits"), VISIT_ACTIVITY, target, checkpoint)
 
 
@@ -112,7 +134,7 @@ def stream_visited_products(
     spark: SparkSession, root: str, target: str | None = None, checkpoint: str | None = None
 ) -> DataFrame:
     """Product view records per user key, kept current from the product view log."""
-    target, checkpoint = _paths(spark, "visited_products", target, checkpoint)
+    target, checkpoint = stream_paths(spark, "visited_products", target, checkpoint)
     return maintain_feature(spark, landing_path(root, "product_views"), VISITED_PRODUCTS, target, checkpoint)
 
 
@@ -120,7 +142,7 @@ def stream_order_profile(
     spark: SparkSession, root: str, target: str | None = None, checkpoint: str | None = None
 ) -> DataFrame:
     """The order profile per user key, kept current from order export files."""
-    target, checkpoint = _paths(spark, "order_profile", target, checkpoint)
+    target, checkpoint = stream_paths(spark, "order_profile", target, checkpoint)
     return maintain_feature(spark, landing_path(root, "shop_orders"), ORDER_PROFILE, target, checkpoint)
 
 
@@ -137,7 +159,7 @@ def hourly_product_views(
     def count_views(df: DataFrame) -> DataFrame:
         return df.groupBy(*keys).agg(F.count("*").alias("views"), F.countDistinct("user_id").alias("viewers"))
 
-    _run_until_caught_up(_keep_current(rows, keys, count_views, target, checkpoint))
+    run_until_caught_up(_keep_current(rows, keys, count_views, target, checkpoint))
     return read_merged(spark, target, count_views(spark.createDataFrame([], rows.schema)).schema)
 
 
@@ -145,7 +167,7 @@ def stream_hourly_product_views(
     spark: SparkSession, root: str, target: str | None = None, checkpoint: str | None = None
 ) -> DataFrame:
     """Hourly product view counts and viewers per tenant from the streaming view log."""
-    target, checkpoint = _paths(spark, "hourly_product_views", target, checkpoint)
+    target, checkpoint = stream_paths(spark, "hourly_product_views", target, checkpoint)
     return hourly_product_views(spark, landing_path(root, "product_views"), target, checkpoint)
 
 
@@ -154,7 +176,7 @@ def append_paid_orders(spark: SparkSession, source: str, target: str, checkpoint
     commit log, so a restart neither loses nor repeats rows)."""
     stream = read_export_stream(spark, source, "shop_orders", MAX_FILES_PER_BATCH).where(is_paid())
     writer = stream.writeStream.outputMode("append").format("parquet").option("path", target)
-    _run_until_caught_up(writer.option("checkpointLocation", checkpoint))
+    run_until_caught_up(writer.option("checkpointLocation", checkpoint))
     return spark.read.schema(EXPORT_SCHEMAS["shop_orders"]).parquet(target)
 
 
@@ -162,7 +184,7 @@ def stream_paid_orders_sink(
     spark: SparkSession, root: str, target: str | None = None, checkpoint: str | None = None
 ) -> DataFrame:
     """Every paid order row of the streaming order export, appended exactly once."""
-    target, checkpoint = _paths(spark, "paid_orders", target, checkpoint)
+    target, checkpoint = stream_paths(spark, "paid_orders", target, checkpoint)
     return append_paid_orders(spark, landing_path(root, "shop_orders"), target, checkpoint)
 
 
