@@ -79,7 +79,7 @@ def _norm(v):
 
 def duck(root: str, sql: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
-    for t in RAW_TABLES:
+    for t in (*RAW_TABLES, "content_products"):
         path = export_path(root, t)
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")

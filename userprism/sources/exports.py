@@ -112,6 +112,17 @@ def read_export(spark: SparkSession, root: str, table: str) -> DataFrame:
     return spread_small_input(spark.read.schema(EXPORT_SCHEMAS[table]).parquet(export_path(root, table)))
 
 
+# The catalogue: which products hold which content items. It has no user.
+CONTENT_PRODUCTS = _schema(
+    ("app_id", S), ("content_id", S), ("product_id", S), ("created_at", S), ("updated_at", S), ("statdate", S),
+)
+
+
+def read_content_products(spark: SparkSession, root: str) -> DataFrame:
+    """The catalogue's links between content items and products."""
+    return spark.read.schema(CONTENT_PRODUCTS).parquet(export_path(root, "content_products"))
+
+
 def read_export_stream(
     spark: SparkSession, path: str, table: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
