@@ -3,8 +3,8 @@
 A replacement is first computed into a scratch folder. Then a record of what is to be
 written where is stored, the published data is replaced, and the record is cleared. A job
 that fails while computing leaves the published data as it was. One that is stopped while
-replacing leaves the record and the complete new rows: the next read or write of the
-target through this library finds them and finishes the replacement first.
+replacing leaves the record and the complete new rows: the next write of the target, or
+read of a table that is merged by key, finds them and finishes the replacement first.
 """
 
 from __future__ import annotations

@@ -12,7 +12,7 @@ containing ``/`` or a scheme). Every writer replaces exactly what it names:
                            that hold them.
 
 Every replacement is first computed into a scratch folder, and one that is stopped half-way
-is finished by the next read or write (see ``userprism.sinks.replacement``). Writers return
+is finished by the next write (see ``userprism.sinks.replacement``). Writers return
 the target read back, so callers continue from stored data rather than from the lineage
 that produced it.
 """
