@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import random
 from collections import defaultdict
 
 import numpy as np
@@ -13,7 +14,7 @@ from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from userprism.plans import models
-from userprism.sources.exports import read_export
+from userprism.sources.exports import read_content_products, read_export
 
 
 def test_propensity_beats_chance_on_held_out_month(spark, data_root):
@@ -68,24 +69,40 @@ def test_segments_assign_nearest_centre(spark, data_root):
     assert (np.array([ids[i] for i in nearest]) == labels).mean() > 0.95
 
 
-def test_recommendations_match_brute_force(spark):
-    # Made-up interactions for the test: users a..d of one tenant over items.
-    rows = [
-        ("t", "a", "p1", 1.0, True), ("t", "a", "p2", 3.0, True),
-        ("t", "b", "p1", 1.0, True), ("t", "b", "p3", 1.0, True), ("t", "b", "c1", 2.0, False),
-        ("t", "c", "p2", 1.0, True), ("t", "c", "p3", 1.0, True), ("t", "c", "c1", 2.0, False),
-        ("t", "d", "c1", 2.0, False),
-    ]
+@pytest.mark.parametrize("max_items", [1000, 4, 0])
+def test_recommendations_match_brute_force(spark, max_items):
+    # Made-up interactions for the test: users of two tenants over products p and contents c.
+    rng = random.Random(5)
+    weights = {}
+    for tenant in "st":
+        for user in range(12):
+            for item in rng.sample([f"p{i:02}" for i in range(20)] + ["c1", "c2"], rng.choice([1, 2, 3, 9])):
+                weights[tenant, f"u{user}", item] = float(rng.randint(1, 3))
+        # Two users alone hold a group of products, which then have equal scores.
+        weights.update({(tenant, f"u{user}", f"q{i}"): 1.0 for user in (0, 1) for i in range(8) if user or i})
+    rows = [(*key, w, key[2][0] != "c") for key, w in weights.items()]
     held = spark.createDataFrame(rows, "app_id string, user_id string, item string, weight double, is_product boolean")
-    got = {(r.user_id, r.product_id): r.score for r in models.recommend_from_interactions(held, n=10).collect()}
+    got = models.recommend_from_interactions(held, n=5, max_items=max_items).collect()
+
     owners = defaultdict(set)
-    for _, u, i, _, _ in rows:
-        owners[i].add(u)
-    want = defaultdict(float)
-    products = {i for _, _, i, _, p in rows if p}
-    for _, u, p, w, _ in rows:
-        for q in products:
-            co = len(owners[p] & owners[q]) if q != p else 0
-            if co and q not in {i for _, uu, i, _, _ in rows if uu == u}:
-                want[(u, q)] += w * co
-    assert got == pytest.approx(dict(want))
+    for tenant, user, item in weights:
+        owners[tenant, item].add(user)
+    want = {}
+    for tenant, user in {key[:2] for key in weights}:
+        own = {i: w for (t, u, i), w in weights.items() if (t, u) == (tenant, user)}
+        scores = {
+            q: sum(w * len(owners[t, q] & owners[t, p]) for p, w in own.items())
+            for t, q in owners if t == tenant and q[0] != "c" and q not in own
+        }
+        best = sorted((-score, q) for q, score in scores.items() if score)[:5]
+        want.update({(tenant, user, at + 1): (q, -score) for at, (score, q) in enumerate(best)})
+    assert {(r.app_id, r.user_id, r.position): (r.product_id, r.score) for r in got} == want
+
+
+def test_favourites_count_for_the_products_that_hold_them(spark, data_root):
+    root = os.path.join(data_root, "sf0.001")
+    links = read_content_products(spark, root).select("app_id", "content_id", "product_id").dropna()
+    liked = read_export(spark, root, "favorites").select("app_id", "user_id", "content_id").dropna().join(links, ["app_id", "content_id"])
+    pairs = {(r.app_id, r.user_id, r.product_id) for r in liked.collect()}
+    found = {(r.app_id, r.user_id, r.item): r for r in models.interactions(spark, root).collect()}
+    assert pairs and all(found[pair].is_product and found[pair].weight >= 2 for pair in pairs)

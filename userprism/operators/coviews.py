@@ -30,17 +30,15 @@ from pyspark.sql import functions as F
 from userprism.session import materialize
 
 
-def top_co_occurring(
-    holdings: DataFrame,
-    tenant: str,
-    owner: str,
-    item: str,
-    k: int | None = 5,
-    max_items: int = 50,
-) -> DataFrame:
-    """(tenant, item, related_item, co, rank) with co >= 1 and rank <= k (None: every rank).
-
-    ``holdings`` has one row per (tenant, owner, item), all non-null; repeats allowed.
+def co_occurrence_parts(
+    holdings: DataFrame, tenant: str, owner: str, item: str, max_items: int
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """What co-occurrence counts are made of, as three tables.
+
+    * pairs: ``p``, ``q`` and ``light``, the light owners that hold both;
+    * items: every item with its ``class`` (null when no heavy owner holds it);
+    * overlaps: ``class_p``, ``class_q`` with its ``class_size``, and ``shared``, the heavy
+      owners of both (a class overlaps with itself, too).
     """
     held = holdings.select(tenant, owner, item).distinct()
     sizes = held.groupBy(tenant, owner).agg((F.count("*") > max_items).alias("_heavy"))
@@ -76,7 +74,22 @@ def top_co_occurring(
         .groupBy(tenant, "class_p", "class_q", "class_size")
         .agg(F.count("*").alias("shared"))
     )
-    overlaps = materialize(overlaps, "co-occurrence-overlaps")
+    return light, items, materialize(overlaps, "co-occurrence-overlaps")
+
+
+def top_co_occurring(
+    holdings: DataFrame,
+    tenant: str,
+    owner: str,
+    item: str,
+    k: int = 5,
+    max_items: int = 50,
+) -> DataFrame:
+    """(tenant, item, related_item, co, rank) with co >= 1 and rank <= k.
+
+    ``holdings`` has one row per (tenant, owner, item), all non-null; repeats allowed.
+    """
+    light, items, overlaps = co_occurrence_parts(holdings, tenant, owner, item, max_items)
 
     # Explicit candidates: light pairs plus the heavy overlap of the two items.
     of_p = items.select(tenant, F.col(item).alias("p"), F.col("class").alias("class_p"))
@@ -111,7 +124,7 @@ def top_co_occurring(
     )
     ranked = per_value.withColumn(
         "rank", (F.coalesce(F.sum("mult").over(above), F.lit(0)) + 1).cast("int")
-    ).where((F.lit(k is None) | (F.col("rank") <= F.lit(k))) & (F.col("co") >= 1)).select(tenant, "p", "co", "rank")
+    ).where((F.col("rank") <= k) & (F.col("co") >= 1)).select(tenant, "p", "co", "rank")
 
     explicit_out = explicit.join(ranked, [tenant, "p", "co"]).select(tenant, "p", "q", "co", "rank")
     class_out = (

@@ -20,10 +20,10 @@ from pyspark.sql import functions as F
 
 from userprism.functions.orders import is_paid, numeric_price
 from userprism.functions.times import MS_PER_DAY, epoch_ms, parse_cutoff_ms
-from userprism.operators.coviews import top_co_occurring
+from userprism.operators.coviews import co_occurrence_parts
 from userprism.plans.orders import order_version_keys
 from userprism.session import materialize
-from userprism.sources.exports import read_export
+from userprism.sources.exports import read_content_products, read_export
 
 KEY = ("app_id", "user_id")
 LABEL_DAYS = 30
@@ -242,15 +242,17 @@ INTERACTION_WEIGHTS = {"view": 1.0, "favorite": 2.0, "purchase": 3.0}
 
 def interactions(spark: SparkSession, root: str) -> DataFrame:
     """(app_id, user_id, item, weight, is_product): the strongest interaction of each
-    user key with each item. Products come from views and paid orders; favourites
-    add content items, which link users to products but are never recommended."""
+    user key with each item. Products come from views, paid orders and the catalogue's
+    products that hold a favourite; favourites that no product holds are items of their
+    own, which link users to products but are never recommended."""
     views = read_export(spark, root, "product_views").select(
         *KEY, F.col("product_id").alias("item"), F.lit(INTERACTION_WEIGHTS["view"]).alias("w"),
         F.lit(True).alias("is_product"),
     )
-    favs = read_export(spark, root, "favorites").select(
-        *KEY, F.col("content_id").alias("item"), F.lit(INTERACTION_WEIGHTS["favorite"]).alias("w"),
-        F.lit(False).alias("is_product"),
+    links = read_content_products(spark, root).where("product_id is not null").select("app_id", "content_id", "product_id").distinct()
+    favs = read_export(spark, root, "favorites").select(*KEY, "content_id").distinct().join(links, ["app_id", "content_id"], "left").select(
+        *KEY, F.coalesce("product_id", "content_id").alias("item"), F.lit(INTERACTION_WEIGHTS["favorite"]).alias("w"),
+        F.col("product_id").isNotNull().alias("is_product"),
     )
     buys = read_export(spark, root, "shop_orders").where(is_paid()).select(
         *KEY, F.col("product_id").alias("item"), F.lit(INTERACTION_WEIGHTS["purchase"]).alias("w"),
@@ -265,20 +267,52 @@ def interactions(spark: SparkSession, root: str) -> DataFrame:
 def recommend_from_interactions(held: DataFrame, n: int = 10, max_items: int = 1000) -> DataFrame:
     """Item-based collaborative filtering: score(u, q) = sum over the user's items p of
     weight(u, p) * co(p, q), over every product q that shares a user with p; products the
-    user already holds are excluded; the top ``n`` products per user."""
-    related = top_co_occurring(
-        held.select(F.col("app_id"), F.concat_ws("|", *KEY).alias("_owner"), "item"),
-        "app_id", "_owner", "item", None, max_items,
-    )
-    products = held.where("is_product").select("app_id", F.col("item").alias("related_item")).distinct()
-    candidates = held.join(related, ["app_id", "item"]).join(products, ["app_id", "related_item"], "left_semi")
-    scored = candidates.groupBy(*KEY, F.col("related_item").alias("product_id")).agg(
-        F.sum(F.col("weight") * F.col("co")).alias("score")
+    user already holds are excluded; the top ``n`` products per user.
+
+    Products held by the same heavy users (see ``userprism.operators.coviews``) and linked
+    to a user through these alone have one score. Such a class is scored as one candidate
+    and expanded to its products only if fewer than ``n`` of the user's others score higher.
+    """
+    held = materialize(held, "interactions")
+    light, items, overlaps = co_occurrence_parts(
+        held.select("app_id", F.concat_ws("|", *KEY).alias("_owner"), "item"), "app_id", "_owner", "item", max_items
     )
+    sold = held.groupBy("app_id", "item").agg(F.max("is_product").alias("sold"))
+    items = materialize(items.join(sold, ["app_id", "item"]), "interaction-items")
+    products = items.where("sold").select("app_id", F.col("item").alias("product_id"), "class")
     seen = held.select(*KEY, F.col("item").alias("product_id"))
-    fresh = scored.join(seen, [*KEY, "product_id"], "left_anti")
+
+    # Products that share a light user with one of the user's items.
+    linked = held.join(light.withColumnsRenamed({"p": "item", "q": "product_id"}), ["app_id", "item"])
+    linked = linked.groupBy(*KEY, "product_id").agg(F.sum(F.col("weight") * F.col("light")).alias("light"))
+    linked = materialize(linked.join(seen, [*KEY, "product_id"], "left_anti").join(products, ["app_id", "product_id"]), "linked-products")
+
+    # One score for all that heavy users add to a class.
+    own = held.join(items.where("class is not null"), ["app_id", "item"]).groupBy(*KEY, "class").agg(
+        F.sum("weight").alias("weight"), F.count_if("sold").alias("held")
+    )
+    scored = own.withColumnRenamed("class", "class_p").join(overlaps, ["app_id", "class_p"]).groupBy(
+        *KEY, F.col("class_q").alias("class")
+    ).agg(F.sum(F.col("weight") * F.col("shared")).alias("heavy"))
+    scored = materialize(scored, "scored-classes")
+    known = linked.join(scored, [*KEY, "class"], "left").select(
+        *KEY, "product_id", (F.col("light") + F.coalesce("heavy", F.lit(0.0))).alias("score")
+    )
+
+    # How many products of each class are left for the user besides held and linked ones.
+    sizes = products.where("class is not null").groupBy("app_id", "class").agg(F.count("*").alias("size"))
+    others = linked.where("class is not null").groupBy(*KEY, "class").agg(F.count("*").alias("linked"))
+    left = scored.join(sizes, ["app_id", "class"]).join(own.select(*KEY, "class", "held"), [*KEY, "class"], "left").join(
+        others, [*KEY, "class"], "left"
+    ).withColumn("left", F.col("size") - F.coalesce("held", F.lit(0)) - F.coalesce("linked", F.lit(0))).where(F.col("left") > 0)
+    higher = Window.partitionBy(*KEY).orderBy(F.desc("heavy")).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    level = Window.partitionBy(*KEY, "heavy")
+    reaching = left.withColumn("higher", F.sum("left").over(higher) - F.sum("left").over(level)).where(F.col("higher") < n)
+    expanded = reaching.select(*KEY, "class", F.col("heavy").alias("score")).join(products, ["app_id", "class"]).select(*KEY, "product_id", "score")
+    fresh = expanded.join(seen.unionByName(linked.select(*KEY, "product_id")), [*KEY, "product_id"], "left_anti")
+
     w = Window.partitionBy(*KEY).orderBy(F.desc("score"), F.asc("product_id"))
-    return fresh.withColumn("position", F.row_number().over(w)).where(F.col("position") <= n).select(
+    return known.unionByName(fresh).withColumn("position", F.row_number().over(w)).where(F.col("position") <= n).select(
         *KEY, "product_id", "score", "position"
     )
 

@@ -5,6 +5,8 @@ written where is stored, the published data is replaced, and the record is clear
 that fails while computing leaves the published data as it was. One that is stopped while
 replacing leaves the record and the complete new rows: the next write of the target, or
 read of a table that is merged by key, finds them and finishes the replacement first.
+
+Where nothing has been published yet, there is nothing to lose and rows are written only once.
 """
 
 from __future__ import annotations
@@ -60,10 +62,20 @@ def finish_replacements(spark: SparkSession, target: str) -> None:
             _store(spark, status.getPath().toString(), "")
 
 
-def replace_data(write: Writer, df: DataFrame, target: str, part: str = "", **options: str | int) -> None:
-    """Replace ``target``, or a ``part`` of it, by ``write`` (see ``writer``) with the rows of ``df``."""
+def replace_data(
+    write: Writer, df: DataFrame, target: str, part: str = "", folder: str | None = None, **options: str | int
+) -> None:
+    """Replace ``target``, or a ``part`` of it, by ``write`` (see ``writer``) with the rows of ``df``.
+
+    ``folder`` names the one folder that ``write`` replaces, if it does; a new one is written directly.
+    """
     spark = df.sparkSession
     finish_replacements(spark, target)
+    if folder:
+        place, files = _open(spark, folder)
+        if not files.exists(place):
+            write(df, target, **options)
+            return
     path = scratch_path(spark, "replacement")
     df.write.parquet(path)
     record = f"{_records(spark, target)}/{hashlib.sha256(part.encode()).hexdigest()[:16]}"

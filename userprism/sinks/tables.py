@@ -11,7 +11,7 @@ containing ``/`` or a scheme). Every writer replaces exactly what it names:
 * ``merge_by_key``         rows of touched user keys, rewriting only the hash buckets
                            that hold them.
 
-Every replacement is first computed into a scratch folder, and one that is stopped half-way
+Every replacement of published rows is first computed into a scratch folder, and one that is stopped half-way
 is finished by the next write (see ``userprism.sinks.replacement``). Writers return
 the target read back, so callers continue from stored data rather than from the lineage
 that produced it.
@@ -63,7 +63,7 @@ def overwrite_table(
     """
     columns = df.columns
     if is_path(target):
-        replace_data(write_folder, df, target, fmt=fmt)
+        replace_data(write_folder, df, target, folder=target, fmt=fmt)
         return spark.read.format(fmt).load(target).select(*columns)
     if spark.catalog.tableExists(target):
         existing = spark.table(target).columns
@@ -90,9 +90,13 @@ def read_partitioned(
     return spark.read.schema(full).option("basePath", target).parquet(target)
 
 
+def partition_folder(target: str, partition: str, value: str) -> str:
+    return f"{target.rstrip('/')}/{partition}={value}"
+
+
 @writer
 def write_partition_folder(rows: DataFrame, target: str, partition: str, value: str) -> None:
-    rows.write.mode("overwrite").parquet(f"{target.rstrip('/')}/{partition}={value}")
+    rows.write.mode("overwrite").parquet(partition_folder(target, partition, value))
 
 
 @writer
@@ -122,7 +126,8 @@ def overwrite_partition(
     data = df.drop(partition) if partition in df.columns else df
     out_schema = data.schema
     if is_path(target):
-        replace_data(write_partition_folder, data, target, part=value, partition=partition, value=value)
+        folder = partition_folder(target, partition, value)
+        replace_data(write_partition_folder, data, target, part=value, folder=folder, partition=partition, value=value)
         return read_partitioned(spark, target, out_schema, partition)
     if not spark.catalog.tableExists(target):
         cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in out_schema.fields)
@@ -154,7 +159,7 @@ def overwrite_csv(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
         else F.col(f.name)
         for f in df.schema.fields
     ]
-    replace_data(write_csv, df.select(*cols), path)
+    replace_data(write_csv, df.select(*cols), path, folder=path)
     schema = T.StructType([T.StructField(c, T.StringType(), True) for c in df.columns])
     return spark.read.schema(schema).options(multiLine=True, **CSV_OPTIONS).csv(path)
 
