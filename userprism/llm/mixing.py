@@ -21,6 +21,8 @@ from userprism.llm.columns import uniform, whole_text
 from userprism.session import materialize
 
 BLOCKS = 4096
+# Rows of a plan that may be broadcast: a hundred sources, about 40 MB.
+BROADCAST_BLOCKS = 100 * BLOCKS
 
 
 def target_sizes(sizes: list[int], weights: list[float], share: float, most: float) -> list[float]:
@@ -57,7 +59,7 @@ def split_quotas(quotas: np.ndarray, shards: int, rng: np.random.Generator) -> n
     return np.vstack([split_quotas(taken, left, rng), split_quotas(quotas - taken, shards - left, rng)])
 
 
-def block_order(words: np.ndarray, blocks: np.ndarray, target: float) -> tuple[list[int], int]:
+def block_order(words: np.ndarray, blocks: np.ndarray, target: float) -> tuple[np.ndarray, int]:
     """Each block's place in its source's order (-1: no such block) and the number of blocks drawn.
 
     Whole passes take every block. The last pass takes blocks while they fit the rest of
@@ -76,14 +78,16 @@ def block_order(words: np.ndarray, blocks: np.ndarray, target: float) -> tuple[l
             drawn += 1
     places = np.full(BLOCKS, -1)
     places[blocks[order]] = np.arange(len(order))
-    return places.tolist(), passes * len(order) + drawn
+    return places, passes * len(order) + drawn
 
 
-def plan_mix(sizes: DataFrame, weights: list[float], share: float, most: float, shards: int, seed: int) -> DataFrame:
-    """One row per source: its size, target, order of blocks and where each shard's stretch ends.
+def plan_mix(
+    sizes: DataFrame, weights: list[float], share: float, most: float, shards: int, seed: int
+) -> DataFrame:
+    """For each block its source's size and target and ``shards``, the output shard of each copy.
 
-    ``sizes`` has ``source``, ``block`` and ``words``. Only one row per source and its
-    at most 4096 blocks come to the driver's side of the plan, whatever the corpus' size.
+    ``sizes`` has ``source``, ``block`` and ``words``. Only a few numbers per source come to
+    Spark's driver; what concerns a block stays in tables.
     """
     spark = sizes.sparkSession
     totals = {row["source"]: row["n"] for row in sizes.groupBy("source").agg(F.sum("words").alias("n")).collect()}
@@ -93,20 +97,24 @@ def plan_mix(sizes: DataFrame, weights: list[float], share: float, most: float,
 
     def order(group: pd.DataFrame) -> pd.DataFrame:
         source = group["source"].iloc[0]
-        source = None if pd.isna(source) else source
-        places, drawn = block_order(group["words"].to_numpy(np.int64), group["block"].to_numpy(np.int64), wanted[source])
-        return pd.DataFrame({"source": [source], "places": [places], "blocks": [len(group)], "drawn": [drawn]})
+        source, blocks = None if pd.isna(source) else source, group["block"].to_numpy(np.int64)
+        places, drawn = block_order(group["words"].to_numpy(np.int64), blocks, wanted[source])
+        return pd.DataFrame({"source": source, "block": blocks, "place": places[blocks], "blocks": len(blocks), "drawn": drawn})
 
-    orders = sizes.groupBy("source").applyInPandas(order, "source string, places array<int>, blocks int, drawn long")
-    rows = {row["source"]: row for row in orders.collect()}
+    orders = materialize(sizes.groupBy("source").applyInPandas(order, "source string, block int, place long, blocks int, drawn long"), "block-orders")
+    rows = {row["source"]: row for row in orders.where("place = 0").select("source", "blocks", "drawn").collect()}
     quotas = np.array([rows[s]["drawn"] for s in sources], np.int64)
     ends = np.cumsum(split_quotas(quotas, shards, np.random.default_rng(seed)), axis=0).T if sources else []
-    plan = [
-        (s, totals[s], float(wanted[s]), rows[s]["places"], rows[s]["blocks"], rows[s]["drawn"], [int(x) for x in e])
-        for s, e in zip(sources, ends)
-    ]
-    schema = "mix_source string, source_size long, target double, places array<int>, blocks int, drawn long, ends array<long>"
-    return spark.createDataFrame(plan, schema)
+    plan = [(s, totals[s], float(wanted[s]), rows[s]["blocks"], rows[s]["drawn"], [int(x) for x in e]) for s, e in zip(sources, ends)]
+    schema = "mix_source string, source_size long, target double, blocks int, drawn long, ends array<long>"
+    planned = orders.select("source", "block", "place").join(
+        spark.createDataFrame(plan, schema), F.col("source").eqNullSafe(F.col("mix_source"))
+    )
+    copies = F.greatest(F.lit(0), F.ceil((F.col("drawn") - F.col("place")) / F.col("blocks"))).cast("int")
+    drawn = F.transform(F.sequence(F.lit(0), copies - 1), lambda i: F.col("place") + i * F.col("blocks"))
+    taken = F.transform(drawn, lambda at: F.size(F.filter("ends", lambda end: end <= at)))
+    dealt = F.when(copies > 0, taken).otherwise(F.array().cast("array<int>"))
+    return planned.select(F.col("source").alias("plan_source"), F.col("block").alias("plan_block"), "source_size", "target", dealt.alias("shards"))
 
 
 def mix_sources(
@@ -127,27 +135,25 @@ def mix_sources(
     texts have no words. Repeated rows are taken together. A source without words is
     never taken. Columns of the four names are replaced; all others stay.
     """
-    sized = docs.withColumn("size", F.regexp_count(whole_text(text), F.lit(r"[^\x20\x09-\x0D]+")).cast("long"))
-    sized = sized.withColumn("_block", F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(BLOCKS)).cast("int"))
-    name = F.col(source).cast("string")
-    sizes = materialize(sized.groupBy(name.alias("source"), F.col("_block").alias("block")).agg(F.sum("size").alias("words")), "mix-blocks")
+    spread = F.coalesce("doc_id", F.xxhash64(whole_text(text)))
+    sized = docs.withColumns({
+        "size": F.regexp_count(whole_text(text), F.lit(r"[^\x20\x09-\x0D]+")).cast("long"),
+        "_mix_source": F.col(source).cast("string"),
+        "_mix_block": F.pmod(F.xxhash64(F.lit(seed), spread), F.lit(BLOCKS)).cast("int"),
+    })
+    blocks = sized.groupBy(F.col("_mix_source").alias("source"), F.col("_mix_block").alias("block"))
+    sizes = materialize(blocks.agg(F.sum("size").alias("words")), "mix-blocks")
     plan = plan_mix(sizes, list(weights), share, most, shards, seed)
-    # The plan has one row of at most 4096 numbers per source, so it may be broadcast up to a thousand sources.
-    plan = F.broadcast(plan) if sizes.select("source").distinct().count() <= 1000 else plan
+    # Beyond this size documents are joined by source and block, which spreads a hot source.
+    plan = F.broadcast(plan) if sizes.count() <= BROADCAST_BLOCKS else plan
     kept = sized.drop("source_size", "target", "shards")
-    place = F.element_at("places", F.col("_block") + 1).cast("long")
-    copies = F.greatest(F.lit(0), F.ceil((F.col("drawn") - place) / F.col("blocks"))).cast("int")
-    drawn = F.transform(F.sequence(F.lit(0), copies - 1), lambda i: place + i * F.col("blocks"))
-    taken = F.transform(drawn, lambda at: F.size(F.filter("ends", lambda end: end <= at)))
-    joined = kept.join(plan, name.eqNullSafe(F.col("mix_source")))
-    return joined.withColumn("shards", F.when(copies > 0, taken).otherwise(F.array().cast("array<int>"))).drop(
-        "_block", "mix_source", "places", "blocks", "drawn", "ends"
-    )
+    same = kept["_mix_source"].eqNullSafe(plan["plan_source"]) & (kept["_mix_block"] == plan["plan_block"])
+    return kept.join(plan, same).drop("_mix_source", "_mix_block", "plan_source", "plan_block")
 
 
 def mixed_rows(mixed: DataFrame, seed: int = 0) -> DataFrame:
     """The mix itself: a row for each copy taken, with its ``shard``, every shard shuffled by itself."""
     rows = mixed.withColumn("shard", F.explode("shards")).drop("shards")
     dealt = rows.withColumn("_order", F.xxhash64(F.lit(seed), "doc_id", "shard"))
-    width = F.pmod(F.col("_order"), F.lit(64))
+    width = F.pmod(F.col("_order"), F.lit(int(mixed.sparkSession.conf.get("spark.sql.shuffle.partitions"))))
     return dealt.repartition("shard", width).sortWithinPartitions("shard", "_order").drop("_order")

@@ -168,35 +168,47 @@ def print_links(prints: DataFrame, distance: int, crowd: int = 4096) -> DataFram
     return together.mapInArrow(linked, "src long, dst long").distinct()
 
 
+def grouped_prints(docs: DataFrame, shingle: int, distance: int, text: str) -> DataFrame:
+    """``doc_id``, ``text_key``, ``print``, ``component_id`` and ``group`` of every row.
+
+    ``group`` names what links connect, also where no row has a ``doc_id``.
+    """
+    texts = docs.select("doc_id", F.xxhash64(whole_text(text)).alias("text_key"), whole_text(text).alias("text"))
+    prints = materialize(fingerprints(texts, shingle).select("doc_id", "text_key", "print"), "fingerprints")
+    named = materialize(prints.groupBy("print").agg(F.min("doc_id").alias("least")), "distinct-fingerprints")
+    links = materialize(print_links(named.select("print", F.col("print").alias("node")), distance), "fingerprint-links")
+    both = links.unionByName(links.select(F.col("src").alias("dst"), F.col("dst").alias("src")))
+    reached = connected_components(both.select(F.col("src").alias("node")).distinct(), both).select(F.col("node").alias("print"), "label")
+    least = reached.join(named, "print").groupBy("label").agg(F.min("least").alias("reached"))
+    linked = named.join(reached.join(least, "label"), "print", "left").select(
+        "print", F.coalesce("label", "print").alias("group"), F.when(F.col("label").isNull(), F.col("least")).otherwise(F.col("reached")).alias("component_id")
+    )
+    return prints.join(materialize(linked, "fingerprint-groups"), "print")
+
+
 def near_copy_groups(docs: DataFrame, shingle: int = 4, distance: int = 4, text: str = "text") -> DataFrame:
     """``doc_id``, ``print`` and ``component_id`` of every document.
 
     Fingerprints that differ in at most ``distance`` bits link their documents;
     ``component_id`` is the smallest ``doc_id`` that links reach, the document itself
     included. Null and blank texts have fingerprint zero and are linked like any other.
-    Repeated rows stay. A null ``doc_id`` names nothing: a fingerprint that only such
-    rows have takes no part in links and its component is null. Other columns are ignored.
+    Repeated rows stay, and different texts under one ``doc_id`` are documents of their own.
+    Rows without a ``doc_id`` are linked, too; a group of such rows alone has a null
+    component. Other columns are ignored.
     """
-    prints = materialize(fingerprints(docs.select("doc_id", whole_text(text).alias("text")), shingle).select("doc_id", "print"), "fingerprints")
-    named = materialize(prints.groupBy("print").agg(F.min("doc_id").alias("node")), "distinct-fingerprints")
-    links = materialize(print_links(named.where("node is not null"), distance), "fingerprint-links")
-    both = links.unionByName(links.select(F.col("src").alias("dst"), F.col("dst").alias("src")))
-    reached = connected_components(both.select(F.col("src").alias("node")).distinct(), both)
-    groups = named.join(reached, "node", "left").select("print", F.coalesce("label", "node").alias("component_id"))
-    return prints.join(materialize(groups, "fingerprint-groups"), "print")
+    return grouped_prints(docs, shingle, distance, text).select("doc_id", "print", "component_id")
 
 
 def keep_one_per_group(docs: DataFrame, shingle: int = 4, distance: int = 4, text: str = "text") -> DataFrame:
     """``docs`` with one document of each group of near copies, the one with the smallest ``doc_id``.
 
-    Rows that repeat its ``doc_id`` go too. Rows without a ``doc_id`` stay unless a
-    document with one is their near copy.
+    A row without a ``doc_id`` is kept only if no near copy has one. Of different texts under
+    the same ``doc_id`` each stays unless it is a near copy, and of repeated rows one stays.
     """
-    groups = near_copy_groups(docs, shingle, distance, text)
-    gone = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    named = docs.where("doc_id is not null").join(gone, "doc_id", "left_anti").dropDuplicates(["doc_id"])
-    if docs.where("doc_id is null").isEmpty():
-        return named.select(docs.columns)
-    nameless = fingerprints(docs.where("doc_id is null"), shingle, text)
-    known = groups.where("component_id is not null").select("print").distinct()
-    return named.select(docs.columns).unionByName(nameless.join(known, "print", "left_anti").select(docs.columns))
+    # Nulls are told apart by the text's key, so that both keys can be compared plainly.
+    own_id, key = F.coalesce("doc_id", F.lit(0)), lambda text_key: F.xxhash64(F.isnull("doc_id"), text_key)
+    order = F.struct(F.isnull("doc_id").alias("nameless"), own_id.alias("own_id"), key("text_key").alias("key"))
+    first = grouped_prints(docs, shingle, distance, text).groupBy("group").agg(F.min(order).alias("first"))
+    chosen = materialize(first.select("first.own_id", "first.key"), "kept-documents")
+    rows = docs.select(F.struct(*docs.columns).alias("row"), own_id.alias("own_id"), key(F.xxhash64(whole_text(text))).alias("key"))
+    return rows.join(chosen, ["own_id", "key"], "left_semi").dropDuplicates(["own_id", "key"]).select("row.*")

@@ -26,6 +26,8 @@ from userprism.session import materialize
 # Lengths of the four ids that a control byte describes, and the bytes that a length uses.
 LENGTHS = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3).astype(np.uint8)
 USED = np.tri(4, 4, dtype=bool)
+# Ids in a part; coded, they take about 32 MB.
+PART_IDS = 16 << 20
 
 
 def encode_ranks(ranks: np.ndarray) -> tuple[bytes, bytes]:
@@ -53,11 +55,10 @@ def write_token_files(
     A null text is empty and yields the end id alone. Rows are kept one for one, repeated
     ones too; rows that share a ``doc_id`` stand next to each other, and null ids come
     first. An empty table gives an empty set of files. Columns beside ``doc_id`` and the
-    text are ignored. ``parts`` folders of about equal row counts are written
-    (default: the session's shuffle partitions).
+    text are ignored. ``parts`` folders of about equal row counts are written, each by a
+    task of its own (default: one for each ``PART_IDS`` ids).
     """
     spark = docs.sparkSession
-    parts = parts or int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     def encode(texts: pa.Array) -> pa.Array:
         ids = piece_tokenizer(tokenizer).ids(texts)
@@ -78,13 +79,17 @@ def write_token_files(
 
     # One row per vocabulary entry at most, however large the corpus.
     used = encoded.select("ids").mapInArrow(tally, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
-    ranked = [row["id"] for row in sorted(used.collect(), key=lambda row: (-row["n"], row["id"]))]
+    counted = used.collect()
+    parts = parts or 1 + sum(row["n"] for row in counted) // PART_IDS
+    ranked = [row["id"] for row in sorted(counted, key=lambda row: (-row["n"], row["id"]))]
     spark.createDataFrame(list(enumerate(ranked)), "rank long, id long").coalesce(1).write.parquet(f"{path}/ranks")
 
     rank_of = np.zeros(max(ranked, default=0) + 1, "<u4")
     rank_of[ranked] = np.arange(len(ranked))
-    cuts = encoded.select(F.percentile_approx("doc_id", [i / parts for i in range(1, parts)] or [0.5], 100 * parts)).first()[0]
-    shared = spark.sparkContext.broadcast((rank_of, np.array(cuts or [], np.int64)))
+    # Where Spark's own range partitions of the doc_ids alone begin: one number per part.
+    ranges = encoded.select("doc_id").repartitionByRange(parts, "doc_id").groupBy(F.spark_partition_id().alias("range"))
+    starts = sorted(row["least"] for row in ranges.agg(F.min("doc_id").alias("least")).where("least is not null").collect())
+    shared = spark.sparkContext.broadcast((rank_of, np.array(starts[1:], np.int64)))
 
     def pack(doc_ids: pa.Array, ids: pa.Array) -> pa.Array:
         rank_of, cuts = shared.value
@@ -92,7 +97,7 @@ def write_token_files(
         codes = [encode_ranks(rank_of[x]) for x in documents]
         return pa.StructArray.from_arrays(
             [
-                pa.array(np.searchsorted(cuts, doc_ids.fill_null(-(1 << 63)).to_numpy(zero_copy_only=False)), pa.int32()),
+                pa.array(np.searchsorted(cuts, doc_ids.fill_null(-(1 << 63)).to_numpy(zero_copy_only=False), side="right"), pa.int32()),
                 pa.array([len(x) for x in documents], pa.int64()),
                 pa.array([x[0] for x in codes], pa.binary()),
                 pa.array([x[1] for x in codes], pa.binary()),
@@ -101,7 +106,7 @@ def write_token_files(
         )
 
     packed = encoded.select("doc_id", arrow_function(pack, "part int, n_tokens long, control binary, data binary")("doc_id", "ids").alias("p"))
-    rows = packed.select("doc_id", "p.*").repartition(parts, "part").sortWithinPartitions("part", "doc_id", "n_tokens", "data")
+    rows = packed.select("doc_id", "p.*").repartitionById(max(1, len(starts)), "part").sortWithinPartitions("part", "doc_id", "n_tokens", "data")
     rows.write.partitionBy("part").parquet(f"{path}/documents")
 
 
