@@ -30,6 +30,13 @@ def test_failed_replacement_keeps_the_old_rows(spark, scratch, kind):
         spark.sql(f"DROP TABLE {target}")
 
 
+def test_a_failed_first_write_is_repeated_whole(spark, scratch):
+    target = os.path.join(scratch, "new")
+    with pytest.raises(Exception, match="stop"):
+        overwrite_table(spark, failing(spark), target)
+    assert sorted(r.id for r in overwrite_table(spark, spark.range(3), target).collect()) == [0, 1, 2]
+
+
 def test_failed_partition_replacement_keeps_the_old_day(spark, scratch):
     target = os.path.join(scratch, "days")
     overwrite_partition(spark, spark.range(4), target, "20200101")
