@@ -40,3 +40,37 @@ def last_event_before(
     earlier = F.max(F.when(F.col("_closes"), F.col("_today"))).over(days)
     found = within.withColumn("_earlier", earlier).where(F.col("_row").isNotNull())
     return found.select("_row.*", F.when(F.col(ms).isNotNull(), F.coalesce("_today", "_earlier")).alias("last"))
+
+
+def totals_before(
+    rows: DataFrame, events: DataFrame, keys: Sequence[str], ms: str, sums: Sequence[str], latest: Sequence[str] = ()
+) -> DataFrame:
+    """``rows`` with the sum of each column of ``sums`` and the greatest value of each of
+    ``latest`` over the events with equal ``keys`` strictly before the row's own ``ms``.
+
+    Sums are 0 and greatest values null without such events. Null keys match each other;
+    leave them out of ``events`` where they shouldn't.
+    """
+    found = {**{c: F.sum for c in sums}, **{c: F.max for c in latest}}
+    asked = rows.select(*keys, ms, F.struct(*rows.columns).alias("_row"))
+    both = asked.unionByName(events.select(*keys, ms, *found), allowMissingColumns=True)
+    both = both.withColumn("_day", F.floor(F.col(ms) / MS_PER_DAY))
+
+    in_day = Window.partitionBy(*keys, "_day").orderBy(ms)
+    earlier_today = in_day.rangeBetween(Window.unboundedPreceding, -1)
+    within = both.withColumns({
+        **{f"_today_{c}": total(c).over(earlier_today) for c, total in found.items()},
+        **{f"_all_{c}": total(c).over(in_day) for c, total in found.items()},
+        "_closes": F.lead(F.lit(True)).over(in_day).isNull(),
+    }).where(F.col("_row").isNotNull() | F.col("_closes"))
+
+    earlier_days = Window.partitionBy(*keys).orderBy("_day").rangeBetween(Window.unboundedPreceding, -1)
+    before = within.withColumns({
+        f"_days_{c}": total(F.when(F.col("_closes"), F.col(f"_all_{c}"))).over(earlier_days) for c, total in found.items()
+    }).where(F.col("_row").isNotNull())
+    none = F.lit(0).cast("bigint")
+    return before.select(
+        "_row.*",
+        *[(F.coalesce(f"_today_{c}", none) + F.coalesce(f"_days_{c}", none)).alias(c) for c in sums],
+        *[F.coalesce(f"_today_{c}", f"_days_{c}").alias(c) for c in latest],
+    )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from userprism.functions.times import MS_PER_DAY, epoch_ms
 from userprism.functions.times import duckdb_epoch_ms as _ms
 from userprism.plans.features import KEY
-from userprism.plans.orders import _CURRENT, _PAID, paid_current_orders
+from userprism.plans.orders import CURRENT_ORDERS_SQL, PAID_RULE_SQL, paid_current_orders
 from userprism.session import materialize
 from userprism.sources.exports import read_content_products, read_export
 
@@ -131,7 +131,7 @@ def frequent_product_sequences(spark: SparkSession, root: str, least_users: int
 FAVORITE_CONVERSION_SQL = f"""
 WITH f AS (SELECT app_id, content_id, user_id, min({_ms('created_at')}) AS since FROM favorites GROUP BY ALL HAVING since IS NOT NULL),
 l AS (SELECT DISTINCT app_id, content_id, product_id FROM content_products),
-o AS (SELECT app_id, user_id, product_id, {_ms('created_at')} AS ms FROM {_CURRENT} c WHERE {_PAID}),
+o AS (SELECT app_id, user_id, product_id, {_ms('created_at')} AS ms FROM {CURRENT_ORDERS_SQL} c WHERE {PAID_RULE_SQL}),
 u AS (SELECT *, EXISTS (SELECT 1 FROM l JOIN o ON o.app_id = l.app_id AND o.product_id = l.product_id
                         WHERE l.app_id = f.app_id AND l.content_id = f.content_id AND o.user_id = f.user_id AND o.ms > f.since) AS bought FROM f)
 SELECT app_id, content_id, count(*) AS favorited_by,
@@ -141,9 +141,9 @@ FROM u GROUP BY app_id, content_id
 """
 PATH_EVENTS_SQL = f"""
 SELECT app_id, user_id, {_ms('visited_at')} AS ms, 0 AS ordered, client_type FROM product_views
-UNION ALL SELECT DISTINCT app_id, user_id, {_ms('created_at')}, 1, NULL FROM {_CURRENT} c WHERE {_PAID}
+UNION ALL SELECT DISTINCT app_id, user_id, {_ms('created_at')}, 1, NULL FROM {CURRENT_ORDERS_SQL} c WHERE {PAID_RULE_SQL}
 """
 FIRST_PURCHASES_SQL = f"""
-SELECT app_id, user_id, product_id, min({_ms('created_at')}) AS ms FROM {_CURRENT} c WHERE {_PAID} AND product_id IS NOT NULL
+SELECT app_id, user_id, product_id, min({_ms('created_at')}) AS ms FROM {CURRENT_ORDERS_SQL} c WHERE {PAID_RULE_SQL} AND product_id IS NOT NULL
 GROUP BY ALL HAVING ms IS NOT NULL
 """

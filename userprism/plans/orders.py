@@ -162,7 +162,7 @@ def approx_order_price_quantiles(spark: SparkSession, root: str, accuracy: int =
 
 # -- expected results as DuckDB SQL, used by the tests ----------------------------------------------
 
-_PAID = (
+PAID_RULE_SQL = (
     "(coalesce(order_state,0)=1 AND (coalesce(settle_status,0)=2 OR "
     "(coalesce(use_collection,0)=0 AND (coalesce(goods_type,0)<>1 OR coalesce(ship_state,0)<=0))))"
 )
@@ -173,7 +173,7 @@ _ORDER = (
     "created_at DESC NULLS LAST, app_id DESC NULLS LAST, user_id DESC NULLS LAST, "
     "updated_at DESC NULLS LAST"
 )
-_CURRENT = f"""(SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY {_ORDER}) AS rn
+CURRENT_ORDERS_SQL = f"""(SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY {_ORDER}) AS rn
    FROM shop_orders) WHERE rn = 1)"""
 
 CONFORM_SHOP_ORDERS_SQL = f"""
@@ -184,16 +184,16 @@ SELECT order_id, app_id, user_id, product_id, try_cast(trim(price) AS DECIMAL(38
 FROM shop_orders
 """
 
-FILTER_PAID_ORDERS_SQL = f"SELECT * FROM shop_orders WHERE {_PAID}"
+FILTER_PAID_ORDERS_SQL = f"SELECT * FROM shop_orders WHERE {PAID_RULE_SQL}"
 
-ORDER_VERSIONS_LATEST_SQL = f"SELECT * FROM {_CURRENT} c"
+ORDER_VERSIONS_LATEST_SQL = f"SELECT * FROM {CURRENT_ORDERS_SQL} c"
 
 PAID_ORDER_TOTALS_SQL = f"""
 SELECT app_id, user_id, count(*) AS paid_orders,
        sum(try_cast(trim(price) AS DECIMAL(38,6)))::DECIMAL(38,6) AS paid_amount,
        make_timestamp(min({_ms('created_at')}) * 1000) AS first_paid_at,
        make_timestamp(max({_ms('created_at')}) * 1000) AS last_paid_at
-FROM {_CURRENT} c WHERE {_PAID} GROUP BY app_id, user_id
+FROM {CURRENT_ORDERS_SQL} c WHERE {PAID_RULE_SQL} GROUP BY app_id, user_id
 """
 
 RFM_PROFILE_SQL = f"""
@@ -201,7 +201,7 @@ SELECT app_id, user_id,
        date_diff('day', make_timestamp(max(ms) * 1000)::DATE, DATE '2020-01-01')::INT AS recency_days,
        count(*) AS frequency,
        coalesce(sum(try_cast(trim(price) AS DECIMAL(38,6))), 0)::DECIMAL(38,6) AS monetary
-FROM (SELECT *, {_ms('created_at')} AS ms FROM {_CURRENT} c WHERE {_PAID}) p
+FROM (SELECT *, {_ms('created_at')} AS ms FROM {CURRENT_ORDERS_SQL} c WHERE {PAID_RULE_SQL}) p
 WHERE ms IS NOT NULL GROUP BY app_id, user_id
 """
 
@@ -209,12 +209,12 @@ TENANT_DAILY_REVENUE_SQL = f"""
 SELECT app_id, make_timestamp(ms * 1000)::DATE AS day, count(*) AS paid_orders,
        count(DISTINCT user_id) AS buyers,
        coalesce(sum(try_cast(trim(price) AS DECIMAL(38,6))), 0)::DECIMAL(38,6) AS revenue
-FROM (SELECT *, {_ms('created_at')} AS ms FROM {_CURRENT} c WHERE {_PAID}) p
+FROM (SELECT *, {_ms('created_at')} AS ms FROM {CURRENT_ORDERS_SQL} c WHERE {PAID_RULE_SQL}) p
 WHERE ms IS NOT NULL GROUP BY app_id, day
 """
 
 NEWLY_PAID_ORDERS_SQL = f"""
-WITH r AS (SELECT *, {_PAID} AS paid,
+WITH r AS (SELECT *, {PAID_RULE_SQL} AS paid,
                   row_number() OVER (PARTITION BY order_id ORDER BY {_ORDER}) AS rn_last,
                   count(*) OVER (PARTITION BY order_id) AS n FROM shop_orders)
 SELECT l.order_id, l.app_id, l.user_id, f.updated_at AS first_updated_at,
@@ -249,7 +249,7 @@ def order_view_attribution(spark: SparkSession, root: str) -> DataFrame:
 
 
 ORDER_VIEW_ATTRIBUTION_SQL = f"""
-WITH o AS (SELECT order_id, app_id, user_id, product_id, {_ms('created_at')} AS ms FROM {_CURRENT} c WHERE {_PAID}),
+WITH o AS (SELECT order_id, app_id, user_id, product_id, {_ms('created_at')} AS ms FROM {CURRENT_ORDERS_SQL} c WHERE {PAID_RULE_SQL}),
 v AS (SELECT app_id, user_id, product_id, {_ms('visited_at')} AS ms, max(client_type) AS client_type
       FROM product_views GROUP BY ALL),
 m AS (SELECT o.order_id, max(v.ms) AS seen FROM o JOIN v ON o.app_id = v.app_id AND o.user_id = v.user_id

@@ -13,7 +13,7 @@ from userprism.operators.filters import filter_occurred_since
 from userprism.operators.ranking import top_k_with_ties
 from userprism.operators.sessions import SESSION_START, session_summaries
 from userprism.operators.versions import ordered_row
-from userprism.plans.orders import _CURRENT, _PAID, order_version_keys, paid_current_orders
+from userprism.plans.orders import CURRENT_ORDERS_SQL, PAID_RULE_SQL, order_version_keys, paid_current_orders
 from userprism.sources.exports import read_export
 
 SESSION_GAP_MS = 1_800_000
@@ -143,7 +143,7 @@ PRODUCT_FUNNEL_SQL = f"""
 WITH v AS (SELECT app_id, product_id, count(*) AS views, count(DISTINCT user_id) AS viewers
            FROM product_views WHERE app_id IS NOT NULL AND product_id IS NOT NULL GROUP BY ALL),
      b AS (SELECT app_id, product_id, count(DISTINCT user_id) AS buyers, count(*) AS paid_orders
-           FROM {_CURRENT} c WHERE {_PAID} AND app_id IS NOT NULL AND product_id IS NOT NULL
+           FROM {CURRENT_ORDERS_SQL} c WHERE {PAID_RULE_SQL} AND app_id IS NOT NULL AND product_id IS NOT NULL
            GROUP BY ALL),
      k AS (SELECT app_id, product_id FROM product_views WHERE app_id IS NOT NULL AND product_id IS NOT NULL
            UNION
@@ -214,7 +214,7 @@ VIEWED_NOT_BOUGHT_SQL = f"""
 SELECT app_id, user_id, product_id, count(*) AS recent_views, make_timestamp(max(ms) * 1000) AS last_viewed_at
 FROM (SELECT *, {_ms('visited_at')} AS ms FROM product_views) v
 WHERE ms > 1575158400000 AND app_id IS NOT NULL AND user_id IS NOT NULL AND product_id IS NOT NULL
-  AND NOT EXISTS (SELECT 1 FROM {_CURRENT} c WHERE {_PAID} AND c.app_id = v.app_id
+  AND NOT EXISTS (SELECT 1 FROM {CURRENT_ORDERS_SQL} c WHERE {PAID_RULE_SQL} AND c.app_id = v.app_id
                   AND c.user_id = v.user_id AND c.product_id = v.product_id)
 GROUP BY ALL
 """
