@@ -13,6 +13,7 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import Row
 from pyspark.sql import functions as F
 
+from userprism.operators.linked_items import best_linked
 from userprism.plans import models
 from userprism.sources.exports import read_content_products, read_export
 
@@ -106,3 +107,28 @@ def test_favourites_count_for_the_products_that_hold_them(spark, data_root):
     pairs = {(r.app_id, r.user_id, r.product_id) for r in liked.collect()}
     found = {(r.app_id, r.user_id, r.item): r for r in models.interactions(spark, root).collect()}
     assert pairs and all(found[pair].is_product and found[pair].weight >= 2 for pair in pairs)
+
+
+def test_recommendations_store_no_row_per_user_and_product(spark, monkeypatch):
+    # Made-up interactions: 300 users hold 3 of 40 products each, so nearly all users are linked to nearly all products.
+    rng = random.Random(3)
+    rows = [("t", f"u{u}", f"p{p:02}", 1.0, True) for u in range(300) for p in rng.sample(range(40), 3)]
+    stored = []
+
+    def counted(df, name, write=models.materialize):
+        stored.append((out := write(df, name)).count())
+        return out
+
+    monkeypatch.setattr(models, "materialize", counted)
+    held = spark.createDataFrame(rows, "app_id string, user_id string, item string, weight double, is_product boolean")
+    assert models.recommend_from_interactions(held, n=5).count() == 1500
+    assert max(stored) <= 40 * 40
+
+
+def test_best_linked_items_do_not_depend_on_blocks(spark):
+    rng = random.Random(4)
+    held = spark.createDataFrame([("t", f"u{u}", s, 1.0 + s % 3) for u in range(30) for s in rng.sample(range(1, 25), 4)], "t string, u string, source int, weight double")
+    links = spark.createDataFrame([("t", s, q, rng.randint(1, 4)) for s in range(1, 25) for q in range(1, 25) if s != q], "t string, source int, target int, count int")
+    whole = best_linked(held, links, "t", ["u"], 3).collect()
+    parts = best_linked(held, links, "t", ["u"], 3, holdings_at_once=50, links_at_once=100).collect()
+    assert len(whole) == 90 and sorted(whole) == sorted(parts)

@@ -48,8 +48,11 @@ def co_occurrence_parts(
     lists = held.where(~F.col("_heavy")).groupBy(tenant, owner).agg(F.collect_list(item).alias("_items"))
     pairs = lists.select(tenant, "_items", F.explode("_items").alias("p")).select(
         tenant, "p", F.explode("_items").alias("q")
-    ).where(F.col("p") != F.col("q"))
-    light = pairs.groupBy(tenant, "p", "q").agg(F.count("*").alias("light"))
+    ).where(F.col("p") < F.col("q"))
+    # Each pair is counted in one order and then given in both.
+    counted = pairs.groupBy(tenant, "p", "q").agg(F.count("*").alias("light"))
+    both = F.array(F.struct("p", "q"), F.struct(F.col("q").alias("p"), F.col("p").alias("q")))
+    light = counted.select(tenant, F.explode(both).alias("_pair"), "light").select(tenant, "_pair.p", "_pair.q", "light")
 
     # The class of every item; null when no heavy owner holds it.
     heavy = held.where(F.col("_heavy")).select(tenant, owner, item)

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from userprism.functions.orders import is_paid, numeric_price
 from userprism.functions.times import MS_PER_DAY, epoch_ms, parse_cutoff_ms
 from userprism.operators.coviews import co_occurrence_parts
+from userprism.operators.linked_items import best_linked
 from userprism.plans.orders import order_version_keys
 from userprism.session import materialize
 from userprism.sources.exports import read_content_products, read_export
@@ -269,52 +270,34 @@ def recommend_from_interactions(held: DataFrame, n: int = 10, max_items: int = 1
     weight(u, p) * co(p, q), over every product q that shares a user with p; products the
     user already holds are excluded; the top ``n`` products per user.
 
-    Products held by the same heavy users (see ``userprism.operators.coviews``) and linked
-    to a user through these alone have one score. Such a class is scored as one candidate
-    and expanded to its products only if fewer than ``n`` of the user's others score higher.
+    Items are numbered within their tenant, in order. Light users' shared items link two
+    items, heavy users' link a class of items (see ``userprism.operators.coviews``) with a
+    product. A class has the negative number of its first item, and a user holds it with
+    the weight of all their items in it.
     """
     held = materialize(held, "interactions")
+    in_order = Window.partitionBy("app_id").orderBy("item")
+    numbers = held.groupBy("app_id", "item").agg(F.max("is_product").alias("sold")).withColumn("number", F.row_number().over(in_order))
+    numbers = materialize(numbers, "item-numbers")
+    owned = materialize(held.join(numbers, ["app_id", "item"]).select(*KEY, "number", "weight"), "numbered-interactions")
     light, items, overlaps = co_occurrence_parts(
-        held.select("app_id", F.concat_ws("|", *KEY).alias("_owner"), "item"), "app_id", "_owner", "item", max_items
-    )
-    sold = held.groupBy("app_id", "item").agg(F.max("is_product").alias("sold"))
-    items = materialize(items.join(sold, ["app_id", "item"]), "interaction-items")
-    products = items.where("sold").select("app_id", F.col("item").alias("product_id"), "class")
-    seen = held.select(*KEY, F.col("item").alias("product_id"))
-
-    # Products that share a light user with one of the user's items.
-    linked = held.join(light.withColumnsRenamed({"p": "item", "q": "product_id"}), ["app_id", "item"])
-    linked = linked.groupBy(*KEY, "product_id").agg(F.sum(F.col("weight") * F.col("light")).alias("light"))
-    linked = materialize(linked.join(seen, [*KEY, "product_id"], "left_anti").join(products, ["app_id", "product_id"]), "linked-products")
-
-    # One score for all that heavy users add to a class.
-    own = held.join(items.where("class is not null"), ["app_id", "item"]).groupBy(*KEY, "class").agg(
-        F.sum("weight").alias("weight"), F.count_if("sold").alias("held")
-    )
-    scored = own.withColumnRenamed("class", "class_p").join(overlaps, ["app_id", "class_p"]).groupBy(
-        *KEY, F.col("class_q").alias("class")
-    ).agg(F.sum(F.col("weight") * F.col("shared")).alias("heavy"))
-    scored = materialize(scored, "scored-classes")
-    known = linked.join(scored, [*KEY, "class"], "left").select(
-        *KEY, "product_id", (F.col("light") + F.coalesce("heavy", F.lit(0.0))).alias("score")
-    )
-
-    # How many products of each class are left for the user besides held and linked ones.
-    sizes = products.where("class is not null").groupBy("app_id", "class").agg(F.count("*").alias("size"))
-    others = linked.where("class is not null").groupBy(*KEY, "class").agg(F.count("*").alias("linked"))
-    left = scored.join(sizes, ["app_id", "class"]).join(own.select(*KEY, "class", "held"), [*KEY, "class"], "left").join(
-        others, [*KEY, "class"], "left"
-    ).withColumn("left", F.col("size") - F.coalesce("held", F.lit(0)) - F.coalesce("linked", F.lit(0))).where(F.col("left") > 0)
-    higher = Window.partitionBy(*KEY).orderBy(F.desc("heavy")).rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    level = Window.partitionBy(*KEY, "heavy")
-    reaching = left.withColumn("higher", F.sum("left").over(higher) - F.sum("left").over(level)).where(F.col("higher") < n)
-    expanded = reaching.select(*KEY, "class", F.col("heavy").alias("score")).join(products, ["app_id", "class"]).select(*KEY, "product_id", "score")
-    fresh = expanded.join(seen.unionByName(linked.select(*KEY, "product_id")), [*KEY, "product_id"], "left_anti")
-
-    w = Window.partitionBy(*KEY).orderBy(F.desc("score"), F.asc("product_id"))
-    return known.unionByName(fresh).withColumn("position", F.row_number().over(w)).where(F.col("position") <= n).select(
-        *KEY, "product_id", "score", "position"
+        owned.select("app_id", F.concat_ws("|", *KEY).alias("_owner"), "number"), "app_id", "_owner", "number", max_items
     )
+    products = numbers.where("sold").select("app_id", F.col("number").alias("target"), F.col("item").alias("product_id"))
+    classed = items.where("class is not null")
+    classes = classed.groupBy("app_id", "class").agg((-F.min("number")).alias("source"))
+
+    between = light.select("app_id", F.col("p").alias("source"), F.col("q").alias("target"), F.col("light").alias("count"))
+    shared = overlaps.join(classes.withColumnRenamed("class", "class_p"), ["app_id", "class_p"]).join(
+        classed.withColumnsRenamed({"class": "class_q", "number": "target"}), ["app_id", "class_q"]
+    ).select("app_id", "source", "target", F.col("shared").alias("count"))
+    links = between.unionByName(shared).join(products.select("app_id", "target"), ["app_id", "target"], "left_semi")
+    links = materialize(links.select("app_id", "source", "target", F.col("count").cast("int")), "item-links")
+
+    of_classes = owned.join(classed, ["app_id", "number"]).join(classes, ["app_id", "class"]).groupBy(*KEY, "source").agg(F.sum("weight").alias("weight"))
+    holdings = owned.withColumnRenamed("number", "source").unionByName(of_classes)
+    best = best_linked(holdings, links, "app_id", ["user_id"], n)
+    return best.join(products, ["app_id", "target"]).select(*KEY, "product_id", "score", "position")
 
 
 def product_recommendations(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
