@@ -65,3 +65,14 @@ def test_session_summaries_match_sequential_scan(spark, chunk):
         end, n, items = want.get((k, start), (t, 0, set()))
         want[(k, start)] = (max(end, t), n + 1, items | ({item} if item else set()))
     assert got == {k: (e, n, len(i)) for k, (e, n, i) in want.items()}
+
+
+def test_sessions_across_midnight(spark):
+    day, gap = 86_400_000, 1_800_000
+    times = {"on": [day - gap, day, day + gap], "apart": [day - gap - 1, day], "whole": [day + gap, day + gap + 5]}
+    df = spark.createDataFrame([(k, t, "a") for k, ts in times.items() for t in ts], "k string, ts long, item string")
+    got = sorted(tuple(r) for r in session_summaries(df, ["k"], "ts", "item", gap).collect())
+    assert got == [
+        ("apart", day - gap - 1, day - gap - 1, 1, 1), ("apart", day, day, 1, 1),
+        ("on", day - gap, day + gap, 3, 1), ("whole", day + gap, day + gap + 5, 2, 1),
+    ]

@@ -81,20 +81,20 @@ def session_summaries(
     ts_ms: str,
     item: str,
     gap_ms: int,
-    chunk_ms: int = 3_600_000,
+    chunk_ms: int = 86_400_000,
 ) -> DataFrame:
     """One row per session: key, ``session_start_ms``, ``session_end_ms``, ``events``
-    and ``distinct_items`` (distinct non-null ``item``), in one pass over the events.
+    and ``distinct_items`` (distinct non-null ``item``).
 
     1. Events are shuffled once by (key, chunk); a window marks gaps inside a chunk
        and the rows collapse, in the same stage, to *local sessions* (first and last
        moment, event count, the set of items seen in that stretch of the chunk).
-    2. Local sessions are disjoint in time, so a session starts at a local session
-       whose first moment is more than ``gap_ms`` after the previous local session's
-       last. That window runs over local sessions: at most a few per active chunk of a
-       key, however many events the key has.
-    3. Item sets are exploded and counted distinct per session, so no session's items
-       are gathered into one row.
+    2. A local session further than ``gap_ms`` from both ends of its chunk is a whole
+       session. With chunks of a day these are nearly all, and they go no further.
+    3. The others may continue in the next chunk. They are disjoint in time, so a session
+       starts at one whose first moment is more than ``gap_ms`` after the previous one's
+       last. That window runs over at most two local sessions per active chunk of a key.
+    4. The item sets of these are exploded and counted distinct per session.
     Key parts must be non-null.
     """
     key = list(key)
@@ -114,18 +114,25 @@ def session_summaries(
             F.collect_set(item).alias("_items"),
         )
     )
+    begin = F.col("_chunk") * F.lit(chunk_ms)
+    apart = (F.col("_lmin") - begin >= F.lit(gap_ms)) & (begin + F.lit(chunk_ms) - F.col("_lmax") > F.lit(gap_ms))
+    whole = local.where(apart).select(
+        *key, F.col("_lmin").alias(SESSION_START), F.col("_lmax").alias("session_end_ms"),
+        F.col("_n").alias("events"), F.size("_items").cast("bigint").alias("distinct_items"),
+    )
+
     by_time = Window.partitionBy(*key).orderBy("_lmin")
     prev_end = F.lag("_lmax").over(by_time)
     starts = F.when(prev_end.isNull() | (F.col("_lmin") - prev_end > F.lit(gap_ms)), F.col("_lmin"))
-    labelled = local.withColumn("_start", starts).withColumn(
+    labelled = local.where(~apart).withColumn("_start", starts).withColumn(
         SESSION_START, F.max("_start").over(by_time.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     )
     exploded = labelled.select(
         *key, SESSION_START, "_lmax", "_n", F.posexplode_outer("_items").alias("_pos", "_item")
     )
     first = F.col("_pos").isNull() | (F.col("_pos") == 0)
-    return exploded.groupBy(*key, SESSION_START).agg(
+    return whole.unionByName(exploded.groupBy(*key, SESSION_START).agg(
         F.max("_lmax").alias("session_end_ms"),
         F.sum(F.when(first, F.col("_n"))).alias("events"),
         F.countDistinct("_item").alias("distinct_items"),
-    )
+    ))
