@@ -71,3 +71,9 @@ def test_nothing_to_learn_from(spark):
     for some in (docs, docs.limit(0)):
         rows = personal_data.find_personal_data(some, personal_data.learn_spans(some)).collect()
         assert sum(len(r.sure) for r in rows) == some.where("text like '%@%'").count() and not any(r.added for r in rows)
+
+
+def test_every_proposal_counts(spark):
+    # Two made-up card numbers, one with a wrong check digit, are enough to tell them apart.
+    docs = spark.createDataFrame([("pay 4111111111111111",), ("pay 4111111111111112",)], "text string")
+    assert list(personal_data.learn_spans(docs).thresholds) == [personal_data.KINDS.index("card")]

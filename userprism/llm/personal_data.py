@@ -19,7 +19,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from userprism.llm.columns import replace_spans, uniform, whole_text
+from userprism.llm.columns import replace_spans, whole_text
 from userprism.session import materialize
 
 KINDS = ("email", "ip", "card", "phone")
@@ -140,45 +140,39 @@ def _place(x: Column) -> Column:
     return x["start"].cast("long") * (1 << 31) + x["end"]
 
 
-def learn_spans(docs: DataFrame, text: str = "text", examples: int = 4000, precision: float = 0.97, rounds: int = 12) -> SpanJudge:
-    """Trees trained on up to about ``examples`` proposals that a rule confirms and as many others.
+def learn_spans(docs: DataFrame, text: str = "text", precision: float = 0.97, rounds: int = 12) -> SpanJudge:
+    """Trees trained on all proposals, those that a rule confirms and the others.
 
-    A proposal is confirmed if its kind's rule fits it when it stands alone. The examples
-    are drawn by hashes of their texts and places, so reruns agree. Half of them fit the
-    trees; on the other half, each kind's threshold is the lowest at which ``precision`` of
-    the accepted are confirmed. Without examples of both sides nothing is learnt and
-    nothing accepted.
+    A proposal is confirmed if its kind's rule fits it when it stands alone. Proposals that
+    look the same to the trees are counted and weigh as many; both sides weigh the same in
+    all. Each kind's threshold is the lowest at which ``precision`` of all accepted proposals
+    are confirmed. Without proposals of both sides nothing is learnt and nothing accepted.
     """
 
     def of_kind(i: int, kind: str) -> Column:
         alone = lambda v: v.rlike(f"^(?:{RULES[kind]})$") & confirmed(kind, v)
         return F.transform(places(F.col("text"), PROPOSALS[kind]), lambda x: F.struct(
-            F.lit(i).alias("kind"), x["start"].alias("start"), alone(x["value"]).cast("int").alias("label"), features(i, x["value"], x["before"]).alias("features"),
+            F.lit(i).alias("kind"), alone(x["value"]).cast("int").alias("label"), features(i, x["value"], x["before"]).alias("features"),
         ))
 
     whole = docs.select(whole_text(text).alias("text")).where(F.col("text").rlike("[0-9@]"))
-    each = whole.select(F.xxhash64("text").alias("of"), F.explode(F.concat(*(of_kind(i, kind) for i, kind in enumerate(KINDS)))).alias("x"))
-    stored = materialize(each.select("x.*", uniform("of", "x.start", "x.kind").alias("draw")), "span-proposals")
-    counts = {row["label"]: row["count"] for row in stored.groupBy("label").count().collect()}
+    each = whole.select(F.explode(F.concat(*(of_kind(i, kind) for i, kind in enumerate(KINDS)))).alias("x"))
+    alike = materialize(each.groupBy("x.kind", "x.label", "x.features").agg(F.count("*").alias("n")), "span-proposals")
+    counts = {row["label"]: row["n"] for row in alike.groupBy("label").agg(F.sum("n").alias("n")).collect()}
     if len(counts) < 2:
         return SpanJudge([], [], {})
-    share = F.when(F.col("label") == 1, examples / counts[1]).otherwise(examples / counts[0])
-    drawn = stored.where(F.col("draw") < share).withColumn("fit", F.xxhash64("draw") % 2 == 0)
-    fitted = drawn.where("fit").select("label", array_to_vector("features").alias("features"))
-    if fitted.select("label").distinct().count() < 2:
-        return SpanJudge([], [], {})
-    model = GBTClassifier(labelCol="label", maxIter=rounds, maxDepth=3, seed=1).fit(fitted)
+    weight = F.col("n") * F.when(F.col("label") == 1, sum(counts.values()) / counts[1]).otherwise(sum(counts.values()) / counts[0])
+    fitted = alike.select("label", weight.alias("weight"), array_to_vector("features").alias("features"))
+    model = GBTClassifier(labelCol="label", weightCol="weight", maxIter=rounds, maxDepth=3, seed=1).fit(fitted)
     judge = SpanJudge([t._call_java("rootNode") for t in model.trees], list(model.treeWeights), {})
-    checked = drawn.where("not fit").select("kind", "label", F.round(judge.score(F.col("features")), 3).alias("score"))
-    by_score = checked.groupBy("kind", "score").agg(F.sum("label").alias("right"), F.count("*").alias("all")).collect()
-    # A drawn example stands for as many proposals as its side's share tells.
-    weight = {side: max(1.0, n / examples) for side, n in counts.items()}
+    scored = alike.select("kind", "label", "n", F.round(judge.score(F.col("features")), 3).alias("score"))
+    by_score = scored.groupBy("kind", "score").agg(F.sum(F.col("label") * F.col("n")).alias("right"), F.sum("n").alias("all")).collect()
     for kind in range(len(KINDS)):
-        right = wrong = 0.0
+        right = total = 0
         for row in sorted((r for r in by_score if r["kind"] == kind), key=lambda r: -r["score"]):
-            right += row["right"] * weight[1]
-            wrong += (row["all"] - row["right"]) * weight[0]
-            if right and right >= precision * (right + wrong):
+            right += row["right"]
+            total += row["all"]
+            if right and right >= precision * total:
                 judge.thresholds[kind] = row["score"] - 0.0005
     return judge
 
