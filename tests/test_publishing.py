@@ -131,3 +131,13 @@ def test_a_stopped_replacement_is_finished_later(spark, scratch, monkeypatch, ki
     assert write(rows).where("v = 1").count() == 40
     if kind == "table":
         spark.sql(f"DROP TABLE {target}")
+
+
+def test_first_merge_writes_the_target_alone(spark, scratch, monkeypatch):
+    def no_copy(*_):
+        raise AssertionError("a new target needs no copy of its rows")
+
+    monkeypatch.setattr(tables, "scratch_path", no_copy)
+    monkeypatch.setattr(replacement, "scratch_path", no_copy)
+    rows = spark.createDataFrame([("t", "u", 1), ("t", None, 2)], "app_id string, user_id string, n int")
+    assert sorted(r.n for r in tables.merge_by_key(spark, f"{scratch}/new", rows).collect()) == [1, 2]
