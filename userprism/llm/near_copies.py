@@ -29,6 +29,8 @@ WIDTHS = (13, 13, 13, 13, 12)
 SHIFTS = (0, 13, 26, 39, 52)
 HASH_SEED = 42
 LOW_BITS = np.uint64(0x0101010101010101)
+# Fingerprints whose keys one task makes; each has 64 of them.
+PART_PRINTS = 1 << 14
 
 
 def majority_bits(hashes: np.ndarray) -> int:
@@ -75,6 +77,11 @@ def ring_keys(prints: np.ndarray) -> np.ndarray:
     return np.stack(columns, axis=1)
 
 
+def in_small_parts(prints: DataFrame) -> DataFrame:
+    """The fingerprints in partitions of about ``PART_PRINTS``, however small the files are that hold them."""
+    return prints.repartition(prints.count() // PART_PRINTS + 1, "print")
+
+
 def within_budget(a: np.ndarray, b: np.ndarray, first: np.ndarray, distance: int) -> np.ndarray:
     """Which pairs keep every chain budget from their first segment on, and the full distance."""
     masks = np.array([((1 << w) - 1) << s for s, w in zip(SHIFTS, WIDTHS)], np.uint64)
@@ -128,7 +135,7 @@ def print_links(prints: DataFrame, distance: int, crowd: int = 4096) -> DataFram
                 columns = (np.repeat(part.column(i).to_numpy(), keys.shape[1]) for i in (0, 1))
                 yield pa.RecordBatch.from_arrays([pa.array(keys.ravel()), *map(pa.array, columns)], ["key", "print", "node"])
 
-    rows = prints.select("print", "node").mapInArrow(keyed, "key long, print long, node long")
+    rows = in_small_parts(prints.select("print", "node")).mapInArrow(keyed, "key long, print long, node long")
     crowded = materialize(rows.groupBy("key").count().where(F.col("count") > crowd), "crowded-keys")
     blocks = F.ceil(F.col("count") / crowd).cast("int")
     own = F.pmod(F.xxhash64("print"), F.coalesce(blocks, F.lit(1)))
