@@ -30,6 +30,17 @@ PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id lon
 STRONGEST = 12
 
 
+def stored_ids(ids: np.ndarray) -> bytes:
+    """Ids as two bytes each if all of them fit, else as four; a last byte says which."""
+    width = 2 if ids.max(initial=0) < 1 << 16 else 4
+    return ids.astype(f"<u{width}").tobytes() + bytes([width])
+
+
+def read_ids(stored: bytes) -> np.ndarray:
+    """The ids that ``stored_ids`` was given."""
+    return np.frombuffer(stored, f"<u{stored[-1]}", len(stored) // stored[-1])
+
+
 def term_counts(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """A document's distinct terms and how often it has each."""
     ordered = np.sort(ids)
@@ -122,7 +133,7 @@ class Packer:
         return self.filled > 0
 
     def _close(self) -> None:
-        self.rows += [(*row[:6], row[6].tobytes()) for row in self.open]
+        self.rows += [(*row[:6], row[6].astype("<u4").tobytes()) for row in self.open]
         self.open, self.filled, self.sequence = [], 0, self.sequence + 1
 
     def finish(self) -> None:
@@ -161,13 +172,13 @@ def pack_block(packer: Packer, doc_ids: list, documents: list[np.ndarray], corpu
 
 
 def corpus_weights(tokenized: DataFrame) -> TermWeights:
-    """Weights by all documents' ``ids``; one number for each term of the vocabulary is collected."""
+    """Weights by all documents' stored ``ids``; one number for each term of the vocabulary is collected."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         spread, documents, tokens = np.zeros(0, np.int64), 0, 0
         for batch in batches:
             for start in range(0, len(batch), SLICE):
-                rows = [np.frombuffer(x, "<u4") for x in batch.column(0).slice(start, SLICE).to_pylist()]
+                rows = [*map(read_ids, batch.column(0).slice(start, SLICE).to_pylist())]
                 fresh = np.bincount(np.concatenate([term_counts(ids)[0] for ids in rows]), minlength=len(spread))
                 fresh[: len(spread)] += spread
                 spread, documents, tokens = fresh, documents + len(rows), tokens + sum(map(len, rows))
@@ -203,7 +214,7 @@ def pack_documents(
         for batch in batches:
             # Many texts are tokenized at a time, since they share most of their words.
             for part in (batch.slice(start, SLICE) for start in range(0, len(batch), SLICE)):
-                ids = [np.append(x, np.uint32(end_id)).astype("<u4").tobytes() for x in worker.ids(part.column(1))]
+                ids = [stored_ids(np.append(x, np.uint32(end_id))) for x in worker.ids(part.column(1))]
                 yield pa.RecordBatch.from_arrays([part.column(0).cast(pa.int64()), pa.array(ids, pa.binary())], ["doc_id", "ids"])
 
     named = docs.select("doc_id", whole_text(text).alias("text"))
@@ -212,7 +223,7 @@ def pack_documents(
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            terms = [shared.value.strongest(np.frombuffer(x, "<u4")) for x in batch.column(1).to_pylist()]
+            terms = [shared.value.strongest(read_ids(x)) for x in batch.column(1).to_pylist()]
             # Documents without such terms have no neighbours and are spread evenly.
             terms = [x or [-1 - i % 1024] for i, x in enumerate(terms)]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array([x[0] for x in terms]), pa.array(terms, pa.list_(pa.int64()))], ["doc_id", "ids", "term", "terms"])
@@ -229,7 +240,7 @@ def pack_documents(
 
         for batch in batches:
             doc_ids += batch.column(0).to_pylist()
-            ids += [np.frombuffer(x, "<u4") for x in batch.column(1).to_pylist()]
+            ids += map(read_ids, batch.column(1).to_pylist())
             while len(ids) >= block:
                 pack_block(packer, doc_ids[:block], ids[:block], shared.value)
                 doc_ids, ids = doc_ids[block:], ids[block:]

@@ -24,7 +24,7 @@ import pyarrow.compute as pc
 
 # Marks that the tokenizer splits from a letter before them, and how many are looked up apart.
 CLOSING = string.punctuation
-MOST_CLOSING = 3
+MOST_CLOSING = 4
 LONGEST_KEPT = 64
 # Texts looked up at a time, which bounds the memory that their pieces take.
 SLICE = 2000
@@ -46,7 +46,9 @@ def without_marks(pieces: pa.Array) -> tuple[pa.Array, pa.Array]:
     """
     words = pc.utf8_rtrim(pieces, CLOSING)
     closing = pc.subtract(pc.binary_length(pieces), pc.binary_length(words))
-    cut = pc.and_(pc.ascii_is_alpha(pc.utf8_slice_codeunits(words, -1)), pc.less_equal(closing, MOST_CLOSING))
+    last = pc.utf8_slice_codeunits(words, -1)
+    latin = pc.and_(pc.utf8_is_alpha(last), pc.less(last, "Ā"))
+    cut = pc.and_(latin, pc.less_equal(closing, MOST_CLOSING))
     marks = pc.utf8_slice_codeunits(pieces, 0, 0)
     for n in range(1, MOST_CLOSING + 1):
         marks = pc.if_else(pc.and_(cut, pc.equal(closing, n)), pc.utf8_slice_codeunits(pieces, -n), marks)
@@ -70,6 +72,7 @@ class PieceTokenizer:
         self.bytes = byte_characters()
         self.before = "" if self.drops_space else self.bytes[ord(" ")]
         self.counts = counts
+        self.line_end = self._value(self._encode("\n"))
         self.room = room
         self.young: dict = {}
         self.old: dict = {}
@@ -106,6 +109,9 @@ class PieceTokenizer:
         """Value of a new piece; None if it shows that its text must stay whole."""
         if piece.isalpha() and piece.isascii():
             return self._value([t.id for t in self.model.tokenize(self.before + (piece.lower() if self.drops_space else piece))])
+        if piece[:1] == "\n" and piece[1:].isalpha() and not self.drops_space:
+            # A line end is cut off before a letter.
+            return self.line_end + self._learn(FIRST + piece[1:])
         text = self._source(piece)
         word = text.removeprefix(" ")
         if not self.drops_space and text and text != "\n" and (rest := word.removeprefix("\n")).split() != [rest]:
