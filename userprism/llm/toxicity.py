@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 import re
+from array import array
 from collections import Counter
 from collections.abc import Iterator
 
@@ -36,6 +37,11 @@ def token_words(token: str) -> list[str]:
     return WORD.findall(token.lower())
 
 
+def token_features(token: str) -> list[str]:
+    """The features of all words in a run without blanks."""
+    return [f for w in token_words(token) for f in features(w)]
+
+
 def telling_features(texts: list[str], labels: np.ndarray, chance: float = 1e-4) -> set[str]:
     """Features of toxic documents that chance would hardly gather there.
 
@@ -121,34 +127,39 @@ class ToxicSpans:
             codes.append(np.array([number.setdefault(t, len(number)) for t in words], np.int32))
             toxic.append(np.full(len(words), bool(label)))
             starts.append(np.arange(len(words)) == 0)
-        owned = [[f for w in token_words(t) for f in features(w)] for t in number]
         if telling and number:
             codes = np.concatenate(codes)
-            told = np.array([any(f in telling for f in fs) for fs in owned])
-            self._fit_field(owned, codes, np.concatenate(toxic) & told[codes], np.concatenate(starts), rounds, strength)
+            told = np.array([any(f in telling for f in token_features(t)) for t in number])
+            self._fit_field(list(number), codes, np.concatenate(toxic) & told[codes], np.concatenate(starts), rounds, strength)
         self._fit_document(texts, labels)
 
-    def _fit_field(self, owned: list[list[str]], codes: np.ndarray, toxic: np.ndarray, starts: np.ndarray, rounds: int, strength: float) -> None:
+    def _fit_field(self, tokens: list[str], codes: np.ndarray, toxic: np.ndarray, starts: np.ndarray, rounds: int, strength: float) -> None:
         """Gradient ascent on the tokens' conditional log likelihood, for features and transitions alike.
 
-        ``owned`` has the features of each different token, ``codes`` the number of each token
-        in its place. Transitions stay within 2, so that the chain forgets within the reach
+        ``tokens`` has each different token, ``codes`` the number of each token in its place. Transitions stay within 2, so that the chain forgets within the reach
         of ``odds_around``.
         """
         counts = Counter()
-        for fs, n in zip(owned, np.bincount(codes, minlength=len(owned)).tolist()):
-            counts.update(dict.fromkeys(fs, n))
+        for token, n in zip(tokens, np.bincount(codes, minlength=len(tokens)).tolist()):
+            counts.update(dict.fromkeys(token_features(token), n))
         names = [f for f, n in counts.items() if n > 2]
         number = {f: i for i, f in enumerate(names)}
-        where, which = (np.array(x, np.int64) for x in zip(*((i, number[f]) for i, fs in enumerate(owned) for f in fs if f in number)))
+        del counts
+        # Features are made again instead of held for every token, since most tokens are rare.
+        where, which = array("q"), array("q")
+        for i, token in enumerate(tokens):
+            known = [number[f] for f in token_features(token) if f in number]
+            where.extend([i] * len(known))
+            which.extend(known)
+        where, which = np.array(where, np.int64), np.array(which, np.int64)
         weights, bias, sums, bias_sum = np.zeros(len(names)), self.bias, np.full(len(names), 1e-6), 1e-6
         follows = ~starts[1:]
         pairs = np.bincount(2 * toxic[:-1][follows] + toxic[1:][follows], minlength=4).reshape(2, 2)
         step_sums = np.full((2, 2), 1e-6)
         for _ in range(rounds):
-            scores = bias + np.bincount(where, weights[which], len(owned))[codes]
+            scores = bias + np.bincount(where, weights[which], len(tokens))[codes]
             around = odds_around(scores, starts, self.steps)
-            error = np.bincount(codes, toxic - marginals(scores, *around), len(owned))
+            error = np.bincount(codes, toxic - marginals(scores, *around), len(tokens))
             slope = np.bincount(which, error[where], len(names)) - strength * weights
             step_slope = pairs - expected_steps(scores, *around, follows, self.steps)
             sums += slope**2
