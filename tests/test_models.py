@@ -59,6 +59,55 @@ def test_propensity_counts_match_brute_force(spark):
     assert (second.views_30, second.views_90, second.orders_90, second.paid_90, second.label) == (0, 3, 2, 2, 0)
 
 
+ORDER_FIELDS = (
+    "order_id string, app_id string, user_id string, product_id string, price string, order_state int, settle_status int, "
+    "use_collection int, goods_type int, ship_state int, created_at string, updated_at string, statdate string"
+)
+EVENT_FIELDS = "app_id string, user_id string, kind string, ms long, statdate string"
+
+
+def test_propensity_follows_changed_orders(spark):
+    # Made-up orders with up to four versions each, some delivered late or twice, some handed to another user.
+    rng = random.Random(8)
+    day = lambda n: dt.date(2019, 3, 1) + dt.timedelta(days=n)
+    rows = []
+    for order in range(150):
+        created = rng.randrange(150)
+        for _ in range(rng.randint(1, 4)):
+            updated = created + rng.randrange(60)
+            row = (f"o{order}", "t", f"u{rng.randrange(8)}", "p", "5", rng.randint(0, 1), 2, 0, 0, 0, f"{day(created)} 10:00:00",
+                   f"{day(updated)} 10:00:00", f"{day(updated + rng.choice([1, 1, 40])):%Y%m%d}")
+            rows += [row] * rng.choice([1, 1, 2])
+    cutoffs = [dt.date(2019, m, 1) for m in (5, 6, 7)]
+    got = models.propensity_features(spark.createDataFrame([], EVENT_FIELDS), spark.createDataFrame(rows, ORDER_FIELDS), tuple(cutoffs)).collect()
+
+    def latest(known_by):
+        best = {}
+        for r in rows:
+            version = (r[11], r[12], r[5], r[2])
+            if (known_by is None or r[12] < f"{known_by:%Y%m%d}") and (r[0] not in best or version > best[r[0]][0]):
+                best[r[0]] = (version, r[2], dt.date.fromisoformat(r[10][:10]), r[5] == 1)
+        return [state[1:] for state in best.values()]
+
+    want = {}
+    for cut in cutoffs:
+        later = latest(None if cut == cutoffs[-1] else cutoffs[-1])
+        for user in {u for u, at, _ in latest(cut) if at < cut}:
+            own = [(at, paid) for u, at, paid in latest(cut) if u == user and at < cut]
+            label = any(u == user and paid and cut <= at < cut + dt.timedelta(days=30) for u, at, paid in later)
+            recent = [paid for at, paid in own if at >= cut - dt.timedelta(days=90)]
+            want[user, cut] = (len(recent), sum(recent), sum(paid for _, paid in own), label)
+    assert len(want) > 20 and {w[3] for w in want.values()} == {True, False}
+    assert {(r.user_id, r.as_of): (r.orders_90, r.paid_90, r.paid_all, r.label == 1) for r in got} == want
+
+
+def test_propensity_copies_rows_to_cutoffs_after_the_last_shuffle(spark):
+    events, orders = spark.createDataFrame([], EVENT_FIELDS), spark.createDataFrame([], ORDER_FIELDS)
+    features = models.propensity_features(events, orders, (dt.date(2019, 6, 1), dt.date(2019, 7, 1)))
+    plan = features._jdf.queryExecution().executedPlan().toString()
+    assert "Generate explode" in plan.split("Exchange")[0]
+
+
 def test_segments_assign_nearest_centre(spark, data_root):
     root = os.path.join(data_root, "sf0.001")
     rows = models.user_segments(spark, root, k=3).collect()

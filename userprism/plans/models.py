@@ -60,70 +60,87 @@ def _loaded_before(cutoff: _dt.date) -> Column:
     return F.col("statdate") < F.lit(f"{cutoff:%Y%m%d}")
 
 
-def activity_before(events: DataFrame, cutoffs: tuple[_dt.date, ...]) -> DataFrame:
-    """Per user key, cutoff and kind: event counts before the cutoff, from rows loaded by then.
+# Later than every cutoff.
+LATER = 1 << 60
+NEVER = LATER + 1
 
-    The start of every 30- and 90-day window cuts time into spans. Events are counted per
-    span first and only these few counts are copied to the cutoffs, not the events.
-    """
-    cuts = {parse_cutoff_ms(c): c for c in sorted(cutoffs)}
-    starts = sorted({c - days * MS_PER_DAY for c in cuts for days in (0, 30, 90)}, reverse=True)
-    span = F.coalesce(*[F.when(F.col("ms") >= s, F.lit(s)) for s in starts], F.lit(-(1 << 60)))
-    known = F.coalesce(*[F.when(_loaded_before(day), F.lit(ms)) for ms, day in cuts.items()])
-    counts = (
-        events.select(*KEY, "kind", "ms", span.alias("since"), known.alias("known"))
-        .where(F.col("known").isNotNull())
-        .groupBy(*KEY, "kind", "since", "known")
-        .agg(F.count("*").alias("n"), F.max("ms").alias("last"))
-    )
-    after = F.filter(F.array(*map(F.lit, cuts)), lambda c: (c >= F.col("known")) & (c > F.col("since")))
-    return counts.select(*KEY, F.explode(after).alias("cut"), "kind", "since", "n", "last")
 
+def _known(cutoffs: tuple[_dt.date, ...]) -> Column:
+    """The first cutoff before which a row was loaded, else ``LATER``."""
+    return F.coalesce(*[F.when(_loaded_before(day), F.lit(parse_cutoff_ms(day))) for day in sorted(cutoffs)], F.lit(LATER))
 
-def orders_around(orders: DataFrame, cutoffs: tuple[_dt.date, ...]) -> DataFrame:
-    """Orders before each cutoff as they were known then, and paid ones soon after it.
 
-    An order counts once, in its latest version loaded before the cutoff. Outcomes (kind
-    ``outcome``) use what was known at the last cutoff, so a model trained for that day
-    sees nothing later; the outcome of the last cutoff itself uses every row.
+def order_states(orders: DataFrame, cutoffs: tuple[_dt.date, ...]) -> DataFrame:
+    """The states of each order that cutoffs can see: a state counts from the cutoff
+    ``known`` on, and no longer from the cutoff ``until``, when a later version was known.
+
+    Each version belongs to one cutoff, so an order is held once per change, not once for
+    every cutoff that sees it.
     """
-    days = sorted(cutoffs)
-    typed = orders.select(
-        "order_id", "statdate", F.struct(*order_version_keys()).alias("version"),
-        F.struct(*KEY, epoch_ms("created_at").alias("ms"), is_paid().alias("paid"),
-                 numeric_price("price").alias("amount")).alias("state"),
-    )
+    times = [*map(parse_cutoff_ms, sorted(cutoffs)), LATER]
+    typed = orders.select("order_id", _known(cutoffs).alias("known"), F.struct(*order_version_keys()).alias("version"))
     per_order = typed.groupBy("order_id").agg(
-        *[F.max_by("state", F.when(_loaded_before(day), F.col("version"))).alias(f"at_{i}") for i, day in enumerate(days)],
-        F.max_by("state", "version").alias("now"),
+        *[F.max(F.when(F.col("known") == t, F.col("version"))).alias(f"at_{i}") for i, t in enumerate(times)]
+    )
+    found = F.array(*[F.struct(F.lit(t).alias("known"), F.col(f"at_{i}").alias("version")) for i, t in enumerate(times)])
+    versions = per_order.select(F.filter(found, lambda v: v["version"].isNotNull()).alias("versions"))
+
+    def with_end(v: Column) -> Column:
+        newer = F.array_min(F.filter("versions", lambda x: x["version"] > v["version"]))
+        return F.struct(v["known"].alias("known"), F.coalesce(newer["known"], F.lit(NEVER)).alias("until"), v["version"].alias("version"))
+
+    return versions.select(F.inline(F.transform("versions", with_end))).where("until > known").select("known", "until", "version.*").select(
+        *KEY, F.lit("order").alias("kind"), epoch_ms("created_at").alias("ms"), "known", "until",
+        is_paid().alias("paid"), numeric_price("price").alias("amount"),
     )
 
-    def entry(i: int, kind: str, state: str) -> Column:
-        return F.struct(F.lit(parse_cutoff_ms(days[i])).alias("cut"), F.lit(kind).alias("kind"), F.col(state).alias("state"))
-
-    last = len(days) - 1
-    entries = [entry(i, "order", f"at_{i}") for i in range(len(days))]
-    entries += [entry(i, "outcome", "now" if i == last else f"at_{last}") for i in range(len(days))]
-    rows = per_order.select(F.explode(F.array(*entries)).alias("e")).select("e.cut", "e.kind", "e.state.*")
-    soon = F.col("paid") & (F.col("ms") >= F.col("cut")) & (F.col("ms") < F.col("cut") + LABEL_DAYS * MS_PER_DAY)
-    kept = F.when(F.col("kind") == "order", F.col("ms") < F.col("cut")).otherwise(soon)
-    return rows.where(kept & F.col("app_id").isNotNull() & F.col("user_id").isNotNull()).select(
-        *KEY, "cut", "kind", F.col("ms").alias("since"), F.lit(1).cast("bigint").alias("n"), F.col("ms").alias("last"),
-        "paid", "amount",
+
+def behaviour_counts(events: DataFrame, orders: DataFrame, cutoffs: tuple[_dt.date, ...]) -> DataFrame:
+    """Events and orders counted per user key, kind, span of time and the cutoffs that know them.
+
+    The start and end of every window that a cutoff looks at cut time into spans, so each
+    span lies wholly inside or outside a window.
+    """
+    days = (-90, -30, 0, LABEL_DAYS)
+    starts = sorted({parse_cutoff_ms(c) + d * MS_PER_DAY for c in cutoffs for d in days}, reverse=True)
+    span = F.coalesce(*[F.when(F.col("ms") >= s, F.lit(s)) for s in starts], F.lit(-LATER))
+    seen = events.select(
+        *KEY, "kind", "ms", _known(cutoffs).alias("known"), F.lit(NEVER).alias("until"), F.lit(False).alias("paid"),
+        F.lit(None).cast("decimal(38,6)").alias("amount"),
+    ).where(F.col("known") < LATER)
+    rows = seen.unionByName(order_states(orders, cutoffs)).where(
+        F.col("ms").isNotNull() & F.col("app_id").isNotNull() & F.col("user_id").isNotNull()
+    )
+    return rows.groupBy(*KEY, "kind", "paid", span.alias("since"), "known", "until").agg(
+        F.count("*").alias("n"), F.max("ms").alias("last"), F.sum(F.when(F.col("paid"), F.abs("amount"))).alias("amount")
     )
 
 
 def propensity_features(events: DataFrame, orders: DataFrame, cutoffs: tuple[_dt.date, ...]) -> DataFrame:
     """Per (user key, cutoff): behaviour known at the cutoff and the label (a paid order
-    in the ``LABEL_DAYS`` days from the cutoff)."""
-    rows = activity_before(events, cutoffs).unionByName(orders_around(orders, cutoffs), allowMissingColumns=True)
-    kind, cut = F.col("kind"), F.col("cut")
-    before = kind != "outcome"
+    in the ``LABEL_DAYS`` days from the cutoff).
+
+    An order counts once, in its latest version loaded before the cutoff. Labels use what
+    was known at the last cutoff, so a model trained for that day sees nothing later; the
+    label of the last cutoff itself uses every row.
+    """
+    cuts = sorted(map(parse_cutoff_ms, cutoffs))
+    kind, cut, since = F.col("kind"), F.col("cut"), F.col("since")
+    before = since < cut
+    judged = F.when(before, cut).when(cut < cuts[-1], F.lit(cuts[-1])).otherwise(F.lit(LATER))
+    outcome = F.col("paid") & (since >= cut) & (since < cut + LABEL_DAYS * MS_PER_DAY)
+
+    # A user's few counts come together before they are copied to the cutoffs, so the
+    # copies aren't shuffled and a task holds one row for each of its users and cutoffs.
+    counts = behaviour_counts(events, orders, cutoffs).repartition(*KEY)
+    rows = counts.withColumn("cut", F.explode(F.array(*map(F.lit, cuts)))).where(
+        (before | outcome) & (F.col("known") <= judged) & (F.col("until") > judged)
+    )
 
     def n(of: str, days: int | None = None, paid: bool = False) -> Column:
-        cond = kind == of
+        cond = before & (kind == of)
         if days is not None:
-            cond = cond & (F.col("since") >= cut - days * MS_PER_DAY)
+            cond = cond & (since >= cut - days * MS_PER_DAY)
         if paid:
             cond = cond & F.col("paid")
         return F.coalesce(F.sum(F.when(cond, F.col("n"))), F.lit(0)).cast("double")
@@ -141,11 +158,11 @@ def propensity_features(events: DataFrame, orders: DataFrame, cutoffs: tuple[_dt
         n("order", 90).alias("orders_90"),
         n("order", 90, paid=True).alias("paid_90"),
         n("order", None, paid=True).alias("paid_all"),
-        F.log1p(F.coalesce(F.sum(F.when(bought, F.abs("amount"))), F.lit(0))).cast("double").alias("log_paid_amount"),
+        F.log1p(F.coalesce(F.sum(F.when(bought, F.col("amount"))), F.lit(0))).cast("double").alias("log_paid_amount"),
         ago(before).alias("days_since_last"),
         ago(bought).alias("days_since_paid"),
         F.max(F.when(kind == "membership", 1.0).otherwise(0.0)).alias("has_membership"),
-        F.max(F.when(kind == "outcome", 1.0).otherwise(0.0)).alias("label"),
+        F.max(F.when(outcome, 1.0).otherwise(0.0)).alias("label"),
     )
     return agg.where(F.col("days_since_last").isNotNull()).select(
         *KEY,
