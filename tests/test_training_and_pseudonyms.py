@@ -47,6 +47,25 @@ def test_an_orders_own_earlier_rows_do_not_count(spark):
     assert rows == {"x": (0, "None"), "y": (1, "2019-01-01 00:00:00"), "z": (2, "2019-01-02 08:00:00")}
 
 
+def test_repeated_views_and_missing_products(spark):
+    """Made-up rows: each repeated view counts, one without a product only for its user, one without a user nowhere."""
+    order = dict.fromkeys(EXPORT_SCHEMAS["shop_orders"].names) | {"app_id": "a", "user_id": "u", "created_at": "2019-01-02 00:00:10", "statdate": "1"}
+    bought = [tuple((order | {"order_id": i, "product_id": p}).values()) for i, p in (("x", "p"), ("y", None))]
+    seen = [("u", "p", "2019-01-02 00:00:09")] * 3 + [("u", None, "2019-01-01 00:00:00")] * 2 + [("u", "p", "2019-01-02 00:00:10"), (None, "p", "2019-01-01 00:00:00")]
+    views = [("a", user, product, at, 1, None, "1") for user, product, at in seen]
+    exports = {"shop_orders": bought, "product_views": views, "page_visits": [], "favorites": []}
+    found = features_before_orders(*(spark.createDataFrame(rows, EXPORT_SCHEMAS[table]) for table, rows in exports.items()))
+    assert {r.order_id: (r.views_before, r.product_views_before, str(r.last_seen_at)) for r in found.collect()} == {
+        "x": (5, 3, "2019-01-02 00:00:09"), "y": (5, 0, "2019-01-02 00:00:09"),
+    }
+
+
+def test_views_are_shuffled_only_to_be_searched(spark, sf):
+    plan = order_training_features(spark, sf)._jdf.queryExecution().optimizedPlan().toString()
+    grouped = [line for line in plan.splitlines() if "Aggregate [" in line]
+    assert grouped and not any("product_id" in line.split("Aggregate [")[1].split("]")[0] for line in grouped)
+
+
 def test_token_is_a_keyed_hash(spark):
     pairs = [("a", "bc"), ("ab", "c"), (None, "c"), ("", "c"), ("é", "ü"), ("a", None), ("a", "")]
     got = spark.createDataFrame(pairs, "app_id string, user_id string").select("*", user_token("s").alias("t")).collect()

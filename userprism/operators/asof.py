@@ -58,16 +58,17 @@ def totals_before(
 
     in_day = Window.partitionBy(*keys, "_day").orderBy(ms)
     earlier_today = in_day.rangeBetween(Window.unboundedPreceding, -1)
+    closes = F.lead(F.lit(True)).over(in_day).isNull()
+    # Only asked rows and the last of each day need totals; the others stay out of the next shuffle.
     within = both.withColumns({
-        **{f"_today_{c}": total(c).over(earlier_today) for c, total in found.items()},
-        **{f"_all_{c}": total(c).over(in_day) for c, total in found.items()},
-        "_closes": F.lead(F.lit(True)).over(in_day).isNull(),
+        **{f"_today_{c}": F.when(F.col("_row").isNotNull(), total(c).over(earlier_today)) for c, total in found.items()},
+        **{f"_all_{c}": F.when(closes, total(c).over(in_day)) for c, total in found.items()},
+        "_closes": closes,
     }).where(F.col("_row").isNotNull() | F.col("_closes"))
 
     earlier_days = Window.partitionBy(*keys).orderBy("_day").rangeBetween(Window.unboundedPreceding, -1)
-    before = within.withColumns({
-        f"_days_{c}": total(F.when(F.col("_closes"), F.col(f"_all_{c}"))).over(earlier_days) for c, total in found.items()
-    }).where(F.col("_row").isNotNull())
+    before = within.withColumns({f"_days_{c}": total(f"_all_{c}").over(earlier_days) for c, total in found.items()})
+    before = before.where(F.col("_row").isNotNull())
     none = F.lit(0).cast("bigint")
     return before.select(
         "_row.*",

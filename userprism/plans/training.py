@@ -51,13 +51,14 @@ def features_before_orders(orders: DataFrame, views: DataFrame, visits: DataFram
     """
     ordered = _timed(orders, "created_at", "order_id")
     first_rows = ordered.groupBy(*USER, "order_id").agg(F.min("ms").alias("first_ms"))
-    viewed = _timed(views, "visited_at", "product_id").groupBy(*USER, "product_id", "ms").agg(F.count("*").alias("views"))
+    viewed = _timed(views, "visited_at", "product_id")
     liked = _timed(favorites, "created_at", "id")
 
+    seen_ms = F.col("ms").alias("seen_ms")
     seen = [
-        viewed.select(*USER, "ms", "views", F.col("ms").alias("seen_ms")),
-        _timed(visits, "visited_at").groupBy(*USER, "ms").agg(F.count("*").alias("visits"), F.max("ms").alias("seen_ms")),
-        liked.groupBy(*USER, "ms").agg(F.max("ms").alias("seen_ms")),
+        viewed.select(*USER, "ms", F.lit(1).alias("views"), seen_ms),
+        _timed(visits, "visited_at").select(*USER, "ms", F.lit(1).alias("visits"), seen_ms),
+        liked.select(*USER, "ms", seen_ms),
         liked.groupBy(*USER, "id").agg(F.min("ms").alias("ms")).select(*USER, "ms", F.lit(1).alias("favorites")),
         first_rows.select(*USER, F.col("first_ms").alias("ms"), F.lit(1).alias("orders")),
         _order_moments(ordered),
@@ -67,7 +68,7 @@ def features_before_orders(orders: DataFrame, views: DataFrame, visits: DataFram
     asked = current_orders(orders).select("order_id", *USER, "product_id", epoch_ms("created_at").alias("ms"), is_paid().alias("paid"))
     asked = asked.where("ms is not null").join(first_rows, [*USER, "order_id"], "left")
     by_user = totals_before(asked, events, USER, "ms", ["orders", "views", "visits", "favorites"], ["seen_ms", "order_mark"])
-    of_product = viewed.where("product_id is not null").withColumnRenamed("views", "product_views")
+    of_product = viewed.where("product_id is not null").withColumn("product_views", F.lit(1))
     found = totals_before(by_user, of_product, [*USER, "product_id"], "ms", ["product_views"])
 
     own_before = F.coalesce(F.col("first_ms") < F.col("ms"), F.lit(False)).cast("bigint")
