@@ -8,7 +8,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from userprism.plans import features, products, refresh
+from userprism.plans import activity, features, products, refresh
 from userprism.sources.exports import read_export
 
 
@@ -34,6 +34,12 @@ def test_wide_profile_is_one_shuffle_and_no_join(spark, sf):
     assert "Join" not in plan
 
 
+def test_last_activity_is_grouped_by_hashing(spark, sf):
+    plan = _plan(activity.user_last_activity(spark, sf))
+    assert _hash_shuffles(plan) == 1
+    assert "HashAggregate" in plan and "Sort" not in plan
+
+
 def test_partition_read_pushes_the_day_to_the_scan(spark, sf):
     plan = _plan(refresh.scan_catalog_partition(spark, sf, "20190110"))
     assert "PushedFilters: [IsNotNull(statdate), EqualTo(statdate,20190110)]" in plan

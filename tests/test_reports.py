@@ -8,6 +8,7 @@ import unicodedata
 import pytest
 
 from userprism.plans import activity, members, orders, products, quality
+from userprism.sources.exports import ACTIVITY_TABLES, EXPORT_SCHEMAS, export_path
 from tests.conftest import assert_matches_sql, duck
 
 CASES = [
@@ -51,6 +52,23 @@ def test_report_matches_expected_sql(spark, data_root, folder, job, sql):
     assert_matches_sql(job(spark, root), root, sql)
 
 
+def test_last_activity_of_ties_unknown_users_and_invalid_times(spark, scratch):
+    """Made-up events: (user, time) in the export named."""
+    events = {
+        "page_visits": [("tie", "2019-01-02 00:00:00"), ("tie", "2019-01-02 00:00:00"), (None, "2019-01-01 00:00:00"), ("bad", "NULL")],
+        "favorites": [("tie", "2019-01-02 00:00:00"), ("old", "1960-01-01 00:00:00"), ("bad", None)],
+        "exam_entries": [("tie", "2019-01-01 00:00:00"), ("old", "not a time")],
+    }
+    for table, (user, time) in ACTIVITY_TABLES.items():
+        empty = dict.fromkeys(EXPORT_SCHEMAS[table].names)
+        rows = [tuple((empty | {"app_id": "a", user: who, time: at}).values()) for who, at in events.get(table, [])]
+        spark.createDataFrame(rows, EXPORT_SCHEMAS[table]).write.parquet(export_path(scratch, table))
+    found = {r.user_id: (r.last_activity_ms, r.last_source) for r in activity.user_last_activity(spark, scratch).collect()}
+    assert found == {
+        "tie": (1546387200000, "favorites"), None: (1546300800000, "page_visits"), "old": (-315619200000, "favorites"), "bad": (None, None),
+    }
+
+
 def _blank(s):
     return s is None or s == "NULL" or not s.strip(activity.WHITE_SPACE_CHARS)
 

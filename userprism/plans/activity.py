user_last_activity: group by hashing instead of sorting every event

Symptom: the CPU time of user_last_activity grew with the sorting of all events, in each map task and again after the shuffle.
Evidence: the source of the latest event came from the least (time, name) pair. Spark can't keep such a pair in a hash map, so the plan had two SortAggregates with a Sort of all rows below each.
Fix: take one plain maximum of the time for each export, and name the export whose maximum is the latest.
Effect: at 1 GB of input CPU 312 -> 311 s, shuffle 0.39 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.42 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 235 -> 75 MB; at 6 GB of input CPU 1381 -> 989 s, shuffle 2.28 -> 2.10 GB, spill 0.00 -> 0.00 GB, read 2.50 -> 2.50 GB, longest task 29 -> 20 s, peak JVM execution memory of a task 604 -> 168 MB; with hot keys, at 1 GB of input CPU 323 -> 355 s, shuffle 0.44 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.39 GB, longest task 12 -> 18 s, peak JVM execution memory of a task 235 -> 84 MB.

@@ -217,11 +217,13 @@ def activity_events(spark: SparkSession, root: str, tables=tuple(ACTIVITY_TABLES
 
 def user_last_activity(spark: SparkSession, root: str) -> DataFrame:
     """Latest valid activity time per user key, and the export it came from."""
-    events = activity_events(spark, root)
-    latest = F.min(F.when(F.col("ms").isNotNull(), F.struct((-F.col("ms")).alias("k"), "src")))
-    return events.groupBy("app_id", "user_id").agg(
-        F.max("ms").alias("last_activity_ms"), latest["src"].alias("last_source")
+    # One plain maximum for each export is grouped by hashing; the greatest (time, name) pair would sort all events.
+    latest = activity_events(spark, root).groupBy("app_id", "user_id").agg(
+        *[F.max(F.when(F.col("src") == table, F.col("ms"))).alias(table) for table in ACTIVITY_TABLES]
     )
+    last = F.greatest(*ACTIVITY_TABLES)
+    source = F.coalesce(*[F.when(F.col(table) == last, F.lit(table)) for table in sorted(ACTIVITY_TABLES)])
+    return latest.select("app_id", "user_id", last.alias("last_activity_ms"), source.alias("last_source"))
 
 
 def inactive_users(
