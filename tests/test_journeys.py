@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import os
+import re
 
 import pytest
 
 from tests.conftest import assert_matches_sql
 from tests.test_streaming import _land, _stage
 from userprism.plans.orders import ORDER_VIEW_ATTRIBUTION_SQL
+from userprism.sinks.tables import merge_by_key
 from userprism.streaming import journeys
 
 
@@ -36,6 +38,18 @@ def test_streams_with_a_restart(spark, sf, scratch, monkeypatch):
     assert assert_matches_sql(journeys.finish_sessions(spark, views, at("idle"), at("idle-log")), sf, journeys.IDLE_SESSIONS_SQL) > 100
 
 
+def test_credits_read_stored_views_once_and_stored_orders_not_again(spark, sf, monkeypatch):
+    scans = []
+
+    def merge(spark, target, updates, *args, **options):
+        scans.extend(re.findall(r"(?<!InMemory)Relation \[([^\]]*)", updates._jdf.queryExecution().optimizedPlan().toString()))
+        return merge_by_key(spark, target, updates, *args, **options)
+
+    monkeypatch.setattr(journeys, "merge_by_key", merge)
+    assert_matches_sql(journeys.stream_order_attribution(spark, sf), sf, ORDER_VIEW_ATTRIBUTION_SQL)
+    assert len(scans) == 1 and "visited_at" in scans[0]
+
+
 def test_streams_over_odd_rows(spark, data_root):
     root = os.path.join(data_root, "odd")
     assert_matches_sql(journeys.stream_order_attribution(spark, root), root, ORDER_VIEW_ATTRIBUTION_SQL)

@@ -63,11 +63,14 @@ class RowStore:
         bucketed.hint("rebalance", "bucket").write.mode("overwrite").partitionBy("bucket").parquet(own)
         return self._read(rows, own)
 
-    def rows_of(self, wanted: DataFrame, like: DataFrame) -> DataFrame:
-        """All stored rows whose key is in ``wanted``, read from their buckets alone; ``like`` has their columns."""
+    def rows_of(self, wanted: DataFrame, like: DataFrame, keys: tuple[str, ...] | None = None) -> DataFrame:
+        """All stored rows whose key is in ``wanted``, read from their buckets alone; ``like`` has their columns.
+
+        ``keys`` can name more columns to match besides the store's own.
+        """
         numbers = [row[0] for row in wanted.select(key_bucket(self.keys, self.buckets)).distinct().collect()]
         stored = self._read(like, self.path).where(F.col("bucket").isin(numbers))
-        return rows_of_keys(stored, wanted, self.keys).select(like.columns)
+        return rows_of_keys(stored, wanted, keys or self.keys).select(like.columns)
 
     def _read(self, like: DataFrame, path: str) -> DataFrame:
         schema = T.StructType([*like.schema.fields, T.StructField("bucket", T.IntegerType())])

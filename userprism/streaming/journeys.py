@@ -41,15 +41,18 @@ def attribute_orders(
     def apply(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         versions, visits = (batch.where(F.col("is_order") == flag).select(columns) for flag, columns in ((True, order_columns), (False, VIEW_COLUMNS)))
-        new_orders, new_views = by_order.add(versions, batch_id), seen.add(visits, batch_id)
+        by_order.add(versions, batch_id)
+        seen.add(visits, batch_id)
         buyers = versions.select("order_id", *VIEW_KEY).distinct()
         by_buyer.add(buyers, batch_id)
         # Orders of products that their buyer has now been seen to view.
-        viewed = rows_of_keys(by_buyer.rows_of(new_views, buyers), new_views, tuple(VIEW_KEY)).select("order_id")
-        touched = materialize(new_orders.select("order_id").unionByName(viewed).distinct(), "touched-orders")
-        orders = by_order.rows_of(touched, versions)
-        merge_by_key(spark, target, credit_views(orders, seen.rows_of(orders, visits)), ("order_id",), touched=touched)
-        batch.unpersist()
+        new_views = visits.select(*VIEW_KEY).distinct().persist()
+        viewed = by_buyer.rows_of(new_views, buyers, tuple(VIEW_KEY)).select("order_id")
+        touched = materialize(versions.select("order_id").unionByName(viewed).distinct(), "touched-orders")
+        orders = by_order.rows_of(touched, versions).persist()
+        merge_by_key(spark, target, credit_views(orders, seen.rows_of(orders, visits, tuple(VIEW_KEY))), ("order_id",), touched=touched)
+        for kept in (orders, new_views, batch):
+            kept.unpersist()
 
     sources = [read_export_stream(spark, path, table, max_files).withColumn("is_order", F.lit(table == "shop_orders")) for path, table in ((orders, "shop_orders"), (views, "product_views"))]
     both = sources[0].unionByName(sources[1], allowMissingColumns=True)
